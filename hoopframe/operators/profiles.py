@@ -113,3 +113,10 @@ def mergeable_profiles(profiles: DataFrame) -> DataFrame:
     """Profiles without length rejects, ready for the players merge."""
     bad = profile_length_rejects(profiles).select("personId").distinct()
     return profiles.join(bad, "personId", "left_anti").select(names(PLAYERS_COLUMNS))
+
+
+DUPLICATE_BIOGRAPHIES_SQL = """
+WITH d AS (SELECT person_id, count(*) AS n FROM (SELECT DISTINCT * FROM player_info) GROUP BY person_id)
+SELECT i.person_id, count(*) AS rowCount, any_value(d.n) AS distinctRows, any_value(d.n) > 1 AS conflicting
+FROM player_info i JOIN d USING (person_id) GROUP BY i.person_id HAVING count(*) >= 2
+"""

@@ -190,3 +190,72 @@ def table_row_counts(tables: dict[str, DataFrame]) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+GAME_TEAMS_SQL = """
+SELECT g.gameId, g.gameDate, g.hometeamId, g.awayteamId, g.homeScore, g.awayScore, g.winner,
+       h.teamCity AS hometeamCity, h.teamName AS hometeamName, a.teamCity AS awayteamCity, a.teamName AS awayteamName
+FROM games g
+JOIN team_histories h ON h.teamId = g.hometeamId AND year(g.gameDate) BETWEEN h.yearFounded AND h.yearActiveTill
+JOIN team_histories a ON a.teamId = g.awayteamId AND year(g.gameDate) BETWEEN a.yearFounded AND a.yearActiveTill
+"""
+
+DETAILED_GAMES_SQL = f"""
+WITH gt AS ({GAME_TEAMS_SQL})
+SELECT gt.gameId, gt.gameDate, hometeamCity, hometeamName, gt.hometeamId, awayteamCity, awayteamName, gt.awayteamId,
+       gt.homeScore, gt.awayScore, gt.winner, g.arenaId, g.attendance, g.gameType, g.tournamentRound
+FROM gt JOIN games g ON g.gameId = gt.gameId
+"""
+
+_LINE_SQL = ", ".join(f"t.{c}" for c in LINE_FIELDS)
+
+DETAILED_TEAM_STATS_SQL = f"""
+WITH gt AS ({GAME_TEAMS_SQL})
+SELECT gt.gameId, gt.gameDate,
+  CASE WHEN t.home THEN hometeamCity ELSE awayteamCity END AS teamCity,
+  CASE WHEN t.home THEN hometeamName ELSE awayteamName END AS teamName, t.teamId,
+  CASE WHEN t.home THEN awayteamCity ELSE hometeamCity END AS opponentTeamCity,
+  CASE WHEN t.home THEN awayteamName ELSE hometeamName END AS opponentTeamName,
+  CASE WHEN t.home THEN gt.awayteamId ELSE gt.hometeamId END AS opponentTeamId,
+  t.home, t.win,
+  CASE WHEN t.home THEN gt.homeScore ELSE gt.awayScore END AS teamScore,
+  CASE WHEN t.home THEN gt.awayScore ELSE gt.homeScore END AS opponentScore,
+  {_LINE_SQL}, t.plusMinusPoints, t.numMinutes, t.q1Points, t.q2Points, t.q3Points, t.q4Points,
+  {", ".join(f"t.{c}" for c in CHART_FIELDS)}, t.timeoutsRemaining, t.seasonWins, t.seasonLosses, t.coachId
+FROM gt JOIN team_box t ON t.gameId = gt.gameId
+"""
+
+DETAILED_PLAYER_STATS_SQL = f"""
+WITH gt AS ({GAME_TEAMS_SQL})
+SELECT p.firstName, p.lastName, t.personId, gt.gameId, gt.gameDate,
+  CASE WHEN t.teamId = gt.hometeamId THEN hometeamCity ELSE awayteamCity END AS playerteamCity,
+  CASE WHEN t.teamId = gt.hometeamId THEN hometeamName ELSE awayteamName END AS playerteamName,
+  CASE WHEN t.teamId = gt.hometeamId THEN awayteamCity ELSE hometeamCity END AS opponentteamCity,
+  CASE WHEN t.teamId = gt.hometeamId THEN awayteamName ELSE hometeamName END AS opponentteamName,
+  CAST(CASE WHEN t.teamId = gt.winner THEN 1 ELSE 0 END AS INT) AS win,
+  CAST(CASE WHEN t.teamId = gt.hometeamId THEN 1 ELSE 0 END AS INT) AS home,
+  t.numMinutes, t.points, {_LINE_SQL}, t.plusMinusPoints
+FROM gt JOIN player_box t ON t.gameId = gt.gameId JOIN players p ON p.personId = t.personId
+"""
+
+DATE_BOUNDS_SQL = f"""
+WITH gt AS ({GAME_TEAMS_SQL})
+SELECT min(gameDate) AS minDate, max(gameDate) AS maxDate FROM gt
+"""
+
+DATE_SLICES_SQL = f"""
+WITH gt AS ({GAME_TEAMS_SQL}),
+b AS (SELECT min(gameDate) AS lo, max(gameDate) AS hi FROM gt),
+k AS (SELECT CAST(i AS INT) AS sliceIndex, hi - to_years(CAST(14 * (i + 1) AS INT)) AS sliceStart,
+             hi - to_years(CAST(14 * i AS INT)) AS sliceEnd
+      FROM b, range(0, 100) r(i) WHERE hi IS NOT NULL AND lo <= hi - to_years(CAST(14 * i AS INT)))
+SELECT k.sliceIndex, k.sliceStart, k.sliceEnd, count(gt.gameId) AS rowCount
+FROM k LEFT JOIN gt ON gt.gameDate > k.sliceStart AND gt.gameDate <= k.sliceEnd
+GROUP BY k.sliceIndex, k.sliceStart, k.sliceEnd
+"""
+
+TABLE_PAGE_SQL = "SELECT * FROM players ORDER BY personId LIMIT 50 OFFSET 100"
+
+TABLE_ROW_COUNTS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS tableName, count(*) AS rowCount FROM {t}"
+    for t in ["players", "player_info", "team_histories", "league_schedule", "arenas", "coaches"])
