@@ -16,6 +16,7 @@ from hoopframe.operators import flatten as FL
 from hoopframe.operators import merge as M
 from hoopframe.operators import profiles as PR
 from hoopframe.operators import quality as Q
+from hoopframe.operators import ratings as R
 from hoopframe.operators import schedule as S
 from hoopframe.operators import views as V
 from hoopframe.sources import pages as P
@@ -275,3 +276,11 @@ def comeback_wins(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def player_team_stints(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.player_team_stints(_t(spark, data_dir, "player_box"), _t(spark, data_dir, "games"))
+
+
+def elo_team_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.elo_team_ratings(_t(spark, data_dir, "games"))
+
+
+def win_probability_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.win_probability_model(_t(spark, data_dir, "games"), _t(spark, data_dir, "team_box"))
