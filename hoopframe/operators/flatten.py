@@ -34,12 +34,11 @@ def _game_time(doc: Column) -> Column:
     return t.try_cast("timestamp_ntz")
 
 
-def _with_facts(docs: DataFrame) -> DataFrame:
-    d = F.col("doc")
+def fact_columns(d: Column) -> list[Column]:
+    """The game-fact columns read from a document column ``d``."""
     home_id, away_id = jlong(d, "$.homeTeam.teamId"), jlong(d, "$.awayTeam.teamId")
     home_score, away_score = jint(d, "$.homeTeam.score"), jint(d, "$.awayTeam.score")
-    return docs.select(
-        "fetchId",
+    return [
         _game_id(d).alias("gameId"),
         _game_time(d).alias("gameDate"),
         game_duration(jtext(d, "$.homeTeam.statistics.minutes"), jtext(d, "$.duration")).alias("gameDuration"),
@@ -47,21 +46,30 @@ def _with_facts(docs: DataFrame) -> DataFrame:
         home_score.alias("homeScore"), away_score.alias("awayScore"),
         winner_id(home_id, away_id, home_score, away_score).alias("winner"),
         zero_to_null(jint(d, "$.attendance")).alias("attendance"),
-    )
+    ]
+
+
+def _with_facts(docs: DataFrame) -> DataFrame:
+    return docs.select("fetchId", *fact_columns(F.col("doc")))
 
 
 _REQUIRED_FACTS = ["gameId", "hometeamId", "awayteamId", "homeScore", "awayScore"]
 
 
+def facts_complete() -> Column:
+    """True for a fact row that has an id, both team ids and both scores."""
+    ok = F.lit(True)
+    for c in _REQUIRED_FACTS:
+        ok = ok & F.col(c).isNotNull()
+    return ok
+
+
 def game_facts(docs: DataFrame) -> DataFrame:
     """One row per game: id, Eastern start time, duration in minutes, team
     ids, scores, winner (the away team on a tie) and attendance (0 becomes
     NULL). Games lacking an id, a team id or a score go to
     ``game_fact_rejects``."""
-    ok = F.lit(True)
-    for c in _REQUIRED_FACTS:
-        ok = ok & F.col(c).isNotNull()
-    return _with_facts(docs).filter(ok).select(names(GAME_FACT_COLUMNS))
+    return _with_facts(docs).filter(facts_complete()).select(names(GAME_FACT_COLUMNS))
 
 
 def game_fact_rejects(docs: DataFrame) -> DataFrame:

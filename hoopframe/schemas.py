@@ -78,3 +78,9 @@ def names(columns: list[tuple[str, str]]) -> list[str]:
 def ddl(columns: list[tuple[str, str]]) -> str:
     """A Spark DDL schema string such as ``a bigint, b string``."""
     return ", ".join(f"{c} {t}" for c, t in columns)
+
+# Landed page fetches, as the fetcher writes them.
+GAME_PAGES_COLUMNS = [
+    ("fetchId", "bigint"), ("gameId", "bigint"), ("attempt", "int"), ("status", "int"),
+    ("fetchedAt", "timestamp"), ("url", "string"), ("html", "string"),
+]

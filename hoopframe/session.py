@@ -16,7 +16,8 @@ def build_session(master: str = "local[*]", app: str = "hoopframe",
 
     AQE re-plans joins and coalesces small shuffle partitions at run time and
     splits skewed join partitions; the session time zone is UTC so that fetch
-    instants fall on UTC calendar days.
+    instants fall on UTC calendar days. Streaming state lives in RocksDB, so
+    per-game state does not have to fit in executor heap.
     """
     spark = (
         SparkSession.builder.master(master).appName(app)
@@ -28,6 +29,8 @@ def build_session(master: str = "local[*]", app: str = "hoopframe",
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+        .config("spark.sql.streaming.stateStore.providerClass",
+                "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
         .getOrCreate()
     )
     spark.sparkContext.setLogLevel("ERROR")
