@@ -15,32 +15,52 @@ planner falls back to shuffled joins on the key.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 # Batches up to this many keys are broadcast into the merge joins.
 BROADCAST_BATCH_ROWS = 5_000_000
 
 
+def key_groups(batch: DataFrame, keys: list[str]) -> DataFrame:
+    """One row per batch key: ``keys``, ``rowCount``, ``identical`` (all its
+    rows are equal) and, in ``_lo``, its smallest row.
+
+    One hash aggregate with map-side combine does it, so a hot key costs one
+    partial row per task rather than a skewed shuffle."""
+    rest = [c for c in batch.columns if c not in keys]
+    row = F.struct(*rest)
+    return (batch.groupBy(*keys)
+            .agg(F.count(F.lit(1)).alias("rowCount"), F.min(row).alias("_lo"), F.max(row).alias("_hi"))
+            .withColumn("identical", F.col("_lo").eqNullSafe(F.col("_hi")))
+            .drop("_hi"))
+
+
+def clean_rows(groups: DataFrame, columns: list[str], keys: list[str]) -> DataFrame:
+    """The mergeable batch from ``key_groups``: one row per key whose rows
+    are all identical."""
+    rest = [c for c in columns if c not in keys]
+    return groups.filter(F.col("identical")).select(*keys, *[F.col(f"_lo.{c}").alias(c) for c in rest]) \
+        .select(columns)
+
+
+def violation_rows(groups: DataFrame, keys: list[str]) -> DataFrame:
+    """Keys seen more than once, with their row count and whether the rows
+    are identical (identical repeats collapse; differing ones are kept out)."""
+    return groups.filter(F.col("rowCount") > 1).select(*keys, "rowCount", "identical")
+
+
 def resolve_batch(batch: DataFrame, keys: list[str]) -> tuple[DataFrame, DataFrame]:
     """Split a batch into rows safe to merge and its key violations.
 
     Rows repeated identically collapse to one. Keys whose rows differ are
-    quarantined: left out of the merge, so the target keeps its row. One
-    hash aggregate with map-side combine finds both, so a hot key costs one
-    partial row per task rather than a skewed shuffle.
+    quarantined: left out of the merge, so the target keeps its row.
 
     Returns ``(clean, violations)`` where violations has ``keys + rowCount,
     identical`` for every key seen more than once.
     """
-    rest = [c for c in batch.columns if c not in keys]
-    row = F.struct(*rest)
-    agg = (batch.groupBy(*keys)
-           .agg(F.count(F.lit(1)).alias("rowCount"), F.min(row).alias("_lo"), F.max(row).alias("_hi"))
-           .withColumn("identical", F.col("_lo").eqNullSafe(F.col("_hi"))))
-    clean = agg.filter(F.col("identical")).select(*keys, *[F.col(f"_lo.{c}").alias(c) for c in rest])
-    violations = agg.filter(F.col("rowCount") > 1).select(*keys, "rowCount", "identical")
-    return clean.select(batch.columns), violations
+    groups = key_groups(batch, keys)
+    return clean_rows(groups, batch.columns, keys), violation_rows(groups, keys)
 
 
 def null_key_rows(batch: DataFrame, keys: list[str]) -> DataFrame:
@@ -94,3 +114,45 @@ def insert_new(target: DataFrame, ids: DataFrame, keys: list[str]) -> DataFrame:
     rows are never updated."""
     new = ids.select(*keys).distinct().join(target.select(*keys), keys, "left_anti")
     return target.unionByName(new, allowMissingColumns=True).select(target.columns)
+
+
+def write_merge(target: DataFrame, batch: DataFrame, keys: list[str], path: str,
+                keep: list[str] | None = None, batch_rows: int | None = None,
+                insert_only: bool = False) -> dict[str, int]:
+    """Merges ``batch`` into ``target`` (``upsert``, or ``insert_new`` when
+    ``insert_only``), writes the result to ``path`` and returns
+    ``inserted`` (batch keys absent from the target), ``updated`` (batch
+    keys present in it) and ``rowsAfter``.
+
+    The counts are observed on the written rows in the write's final stage,
+    where each task's figures are taken once even when tasks are retried,
+    so no extra pass over the target or the batch is needed. Batch keys
+    must be unique."""
+    keep = keep or []
+    n = batch.count() if batch_rows is None else batch_rows
+    batch_keys = _maybe_broadcast(batch.select(*keys), n)
+    src = F.col("_src")
+    if insert_only:
+        new = batch.select(*keys).distinct().join(target.select(*keys), keys, "left_anti")
+        old = target.withColumn("_src", F.lit(0))
+        merged = old.unionByName(new.withColumn("_src", F.lit(1)), allowMissingColumns=True)
+        hit = F.lit(False)
+    else:
+        untouched = target.join(batch_keys, keys, "left_anti").withColumn("_src", F.lit(0))
+        present = target.select(*keys, *keep).join(batch_keys, keys, "left_semi").withColumn("_hit", F.lit(True))
+        updated = batch.join(_maybe_broadcast(present, n), keys, "left").withColumn("_src", F.lit(1))
+        for c in target.columns:
+            if c not in updated.columns:
+                updated = updated.withColumn(c, F.lit(None).cast(target.schema[c].dataType))
+        merged = untouched.withColumn("_hit", F.lit(None).cast("boolean")).unionByName(
+            updated.select(*target.columns, "_src", "_hit"))
+        hit = F.coalesce(F.col("_hit"), F.lit(False))
+    obs = Observation()
+    merged = merged.observe(obs, F.count(F.lit(1)).alias("rows"),
+                            F.count_if((src == 1) & ~hit).alias("inserted"),
+                            F.count_if((src == 1) & hit).alias("updated"))
+    merged.select(target.columns).write.parquet(path)
+    m = obs.get
+    inserted = int(m["inserted"])
+    updated_keys = (n - inserted) if insert_only else int(m["updated"])
+    return {"inserted": inserted, "updated": updated_keys, "rowsAfter": int(m["rows"])}

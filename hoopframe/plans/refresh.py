@@ -22,7 +22,8 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from hoopframe.operators import flatten as FL
 from hoopframe.operators import merge as M
@@ -31,8 +32,9 @@ from hoopframe.operators.schedule import selected_games
 from hoopframe.schemas import (
     GAMES_COLUMNS, PLAYER_BOX_COLUMNS, PLAYERS_COLUMNS, TEAM_BOX_COLUMNS, TEAMS_COLUMNS, names,
 )
-from hoopframe.session import new_output_dir, reliable_checkpoint
+from hoopframe.session import materialize, new_output_dir, reliable_checkpoint
 from hoopframe.sources import pages as P
+from hoopframe.sources.pages import classify_pages
 from hoopframe.sources.tables import bounded_broadcast, read_table
 
 # Stored tables in merge order, with their keys and the columns a merge keeps.
@@ -46,48 +48,77 @@ TARGETS = [
 REPORT_SCHEMA = "tableName string, inserted bigint, updated bigint, rowsAfter bigint"
 
 
+@dataclass
+class Batch:
+    """A checked batch: unique keys, with its row count and key violations."""
+    rows: DataFrame
+    count: int
+    violations: DataFrame | None = None
+
+
 @dataclass
 class Batches:
-    """Checked batches, each with unique keys, plus what was kept out."""
-    players: DataFrame
-    teams: DataFrame
-    games: DataFrame
-    team_box: DataFrame
-    player_box: DataFrame
+    """The five checked batches, plus what was kept out of them."""
+    players: Batch
+    teams: Batch
+    games: Batch
+    team_box: Batch
+    player_box: Batch
     page_rejects: DataFrame
     game_rejects: DataFrame
     player_rejects: DataFrame
-    key_violations: dict[str, DataFrame]
     length_rejects: DataFrame
 
 
+def parse_pages(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Classifies every page once and returns ``(docs, rejects)``: the
+    newest usable document per game, and the pages that cannot supply one
+    with the reason. Both the classified pages and the documents are
+    written to the work folder, so the parse runs once and every batch
+    reuses it; the rejects read only the small columns back."""
+    classified = reliable_checkpoint(
+        classify_pages(pages.select("fetchId", "gameId", "fetchedAt", "status", "html"))
+        .select("fetchId", "gameId", "fetchedAt", "outcome", "doc"), "pages")
+    docs = reliable_checkpoint(P.latest_docs(classified), "docs")
+    rejects = classified.filter(F.col("outcome") != P.OK).select("fetchId", "gameId", "outcome")
+    return docs, rejects
+
+
 def parse_documents(pages: DataFrame) -> DataFrame:
-    """Newest usable document per game, checkpointed for reuse."""
-    return reliable_checkpoint(P.latest_usable_docs(pages))
+    """Newest usable document per game, written once for reuse."""
+    return reliable_checkpoint(P.latest_usable_docs(pages), "docs")
 
 
-def build_batches(docs: DataFrame, player_info: DataFrame, pages: DataFrame) -> Batches:
+def checked_batch(rows: DataFrame, keys: list[str], name: str) -> Batch:
+    """Collapses identical repeats and quarantines keys whose rows differ.
+    The per-key groups are written once; the clean rows and the violations
+    are both read from them, and the clean count is observed on that write."""
+    spark = rows.sparkSession
+    groups = M.key_groups(rows, keys)
+    path = new_output_dir(spark, f"{name}-keys")
+    obs = Observation()
+    groups.observe(obs, F.count_if("identical").alias("clean")).write.parquet(path)
+    stored = spark.read.parquet(path)
+    clean = M.clean_rows(stored, rows.columns, keys)
+    return Batch(clean, int(obs.get["clean"]), M.violation_rows(stored, keys))
+
+
+def build_batches(docs: DataFrame, player_info: DataFrame, page_rejects: DataFrame) -> Batches:
     """Builds and checks the five batches from the parsed documents."""
     first_seen = FL.first_seen_players(FL.roster_union(docs))
-    profiles = reliable_checkpoint(PR.player_profiles(first_seen, player_info))
-    length_rejects = PR.profile_length_rejects(profiles)
-    players = PR.mergeable_profiles(profiles)
-
-    violations = {}
-    games, violations["games"] = M.resolve_batch(FL.game_facts(docs), ["gameId"])
-    team_box, violations["team_box"] = M.resolve_batch(FL.team_box_scores(docs), ["teamId", "gameId"])
-    player_box, violations["player_box"] = M.resolve_batch(FL.player_box_scores(docs), ["personId", "gameId"])
+    profiles = reliable_checkpoint(PR.player_profiles(first_seen, player_info), "profiles")
+    players, n_players = materialize(PR.mergeable_profiles(profiles), "players-batch")
+    teams, n_teams = materialize(FL.distinct_teams(docs), "teams-batch")
     return Batches(
-        players=reliable_checkpoint(players),
-        teams=reliable_checkpoint(FL.distinct_teams(docs)),
-        games=reliable_checkpoint(games),
-        team_box=reliable_checkpoint(team_box),
-        player_box=reliable_checkpoint(player_box),
-        page_rejects=P.page_rejects(pages),
+        players=Batch(players, n_players),
+        teams=Batch(teams, n_teams),
+        games=checked_batch(FL.game_facts(docs), ["gameId"], "games-batch"),
+        team_box=checked_batch(FL.team_box_scores(docs), ["teamId", "gameId"], "team-box-batch"),
+        player_box=checked_batch(FL.player_box_scores(docs), ["personId", "gameId"], "player-box-batch"),
+        page_rejects=page_rejects,
         game_rejects=FL.game_fact_rejects(docs),
         player_rejects=FL.player_rejects(docs),
-        key_violations=violations,
-        length_rejects=length_rejects,
+        length_rejects=PR.profile_length_rejects(profiles),
     )
 
 
@@ -102,18 +133,10 @@ def merge_batches(spark: SparkSession, tables: dict[str, DataFrame], batches: Ba
     ``out_dir/<table>.parquet`` and returns the per-table report."""
     report = []
     for name, keys, keep in TARGETS:
-        target = tables[name].select(_columns(name))
         batch = getattr(batches, name)
-        n = batch.count()
-        counts = M.merge_counts(target, batch, keys).first()
-        if keep is None:
-            merged = M.insert_new(target, batch, keys)
-        else:
-            merged = M.upsert(target, batch, keys, keep, batch_rows=n)
-        path = f"{out_dir}/{name}.parquet"
-        merged.write.parquet(path)
-        rows_after = spark.read.parquet(path).count()
-        report.append((name, counts["inserted"], counts["updated"], rows_after))
+        counts = M.write_merge(tables[name].select(_columns(name)), batch.rows, keys, f"{out_dir}/{name}.parquet",
+                               keep=keep, batch_rows=batch.count, insert_only=keep is None)
+        report.append((name, counts["inserted"], counts["updated"], counts["rowsAfter"]))
     return spark.createDataFrame(report, REPORT_SCHEMA)
 
 
@@ -121,7 +144,7 @@ def _write_side_outputs(batches: Batches, out_dir: str, pending: DataFrame | Non
     side = {
         "page_rejects": batches.page_rejects, "game_rejects": batches.game_rejects,
         "player_rejects": batches.player_rejects, "profile_length_rejects": batches.length_rejects,
-        **{f"key_violations_{k}": v for k, v in batches.key_violations.items()},
+        **{f"key_violations_{k}": getattr(batches, k).violations for k in ("games", "team_box", "player_box")},
     }
     if pending is not None:
         side["pending_games"] = pending
@@ -141,8 +164,8 @@ def refresh(spark: SparkSession, pages: DataFrame, player_info: DataFrame,
     if wanted is not None:
         wanted = bounded_broadcast(wanted.select("gameId").distinct())
         pages = pages.join(wanted, "gameId", "left_semi")
-    docs = parse_documents(pages)
-    batches = build_batches(docs, player_info, pages)
+    docs, rejects = parse_pages(pages)
+    batches = build_batches(docs, player_info, rejects)
     pending = wanted.join(docs.select("gameId"), "gameId", "left_anti") if wanted is not None else None
     _write_side_outputs(batches, out_dir, pending)
     return merge_batches(spark, tables, batches, out_dir)
@@ -174,9 +197,11 @@ def page_backfill(spark: SparkSession, data_dir: str, tables_dir: str | None = N
 
 # ---- single-table merges --------------------------------------------------------
 
-def _write_and_read(spark: SparkSession, df: DataFrame, job: str, name: str) -> DataFrame:
+def _merge_one(spark: SparkSession, job: str, name: str, target: DataFrame, batch: Batch,
+               keys: list[str], keep: list[str] | None = None, insert_only: bool = False) -> DataFrame:
     path = f"{new_output_dir(spark, job)}/{name}.parquet"
-    df.write.parquet(path)
+    M.write_merge(target.select(_columns(name)), batch.rows, keys, path, keep=keep,
+                  batch_rows=batch.count, insert_only=insert_only)
     return spark.read.parquet(path)
 
 
@@ -187,30 +212,25 @@ def _all_docs(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_games(spark: SparkSession, data_dir: str) -> DataFrame:
     """Game facts of every newest usable page merged into the games table;
     arena, game type and round survive."""
-    batch, _ = M.resolve_batch(FL.game_facts(_all_docs(spark, data_dir)), ["gameId"])
-    batch = reliable_checkpoint(batch)
-    merged = M.upsert(read_table(spark, data_dir, "games").select(names(GAMES_COLUMNS)), batch, ["gameId"],
-                      ["arenaId", "gameType", "tournamentRound"])
-    return _write_and_read(spark, merged, "upsert_games", "games")
+    batch = checked_batch(FL.game_facts(_all_docs(spark, data_dir)), ["gameId"], "games-batch")
+    return _merge_one(spark, "upsert_games", "games", read_table(spark, data_dir, "games"), batch,
+                      ["gameId"], ["arenaId", "gameType", "tournamentRound"])
 
 
 def upsert_team_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Team lines merged on (teamId, gameId); the coach column survives."""
-    batch, _ = M.resolve_batch(FL.team_box_scores(_all_docs(spark, data_dir)), ["teamId", "gameId"])
-    batch = reliable_checkpoint(batch)
-    merged = M.upsert(read_table(spark, data_dir, "team_box").select(names(TEAM_BOX_COLUMNS)), batch,
+    batch = checked_batch(FL.team_box_scores(_all_docs(spark, data_dir)), ["teamId", "gameId"], "team-box-batch")
+    return _merge_one(spark, "upsert_team_stats", "team_box", read_table(spark, data_dir, "team_box"), batch,
                       ["teamId", "gameId"], ["coachId"])
-    return _write_and_read(spark, merged, "upsert_team_stats", "team_box")
 
 
 def upsert_player_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Player lines merged on (personId, gameId), whole rows replacing older
     ones; keys whose batch rows disagree are quarantined."""
-    batch, _ = M.resolve_batch(FL.player_box_scores(_all_docs(spark, data_dir)), ["personId", "gameId"])
-    batch = reliable_checkpoint(batch)
-    merged = M.upsert(read_table(spark, data_dir, "player_box").select(names(PLAYER_BOX_COLUMNS)), batch,
-                      ["personId", "gameId"])
-    return _write_and_read(spark, merged, "upsert_player_stats", "player_box")
+    batch = checked_batch(FL.player_box_scores(_all_docs(spark, data_dir)), ["personId", "gameId"],
+                          "player-box-batch")
+    return _merge_one(spark, "upsert_player_stats", "player_box", read_table(spark, data_dir, "player_box"),
+                      batch, ["personId", "gameId"])
 
 
 def upsert_players(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -219,16 +239,14 @@ def upsert_players(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = _all_docs(spark, data_dir)
     profiles = PR.player_profiles(FL.first_seen_players(FL.roster_union(docs)),
                                   read_table(spark, data_dir, "player_info"))
-    batch = reliable_checkpoint(PR.mergeable_profiles(profiles))
-    merged = M.upsert(read_table(spark, data_dir, "players").select(names(PLAYERS_COLUMNS)), batch, ["personId"])
-    return _write_and_read(spark, merged, "upsert_players", "players")
+    rows, n = materialize(PR.mergeable_profiles(profiles), "players-batch")
+    return _merge_one(spark, "upsert_players", "players", read_table(spark, data_dir, "players"), Batch(rows, n),
+                      ["personId"])
 
 
 def insert_new_teams(spark: SparkSession, data_dir: str) -> DataFrame:
     """Team ids seen in documents but not registered are added with their
     other columns NULL; registered teams are never changed."""
-    ids = FL.distinct_teams(_all_docs(spark, data_dir))
-    merged = M.insert_new(read_table(spark, data_dir, "teams").select(names(TEAMS_COLUMNS)), ids, ["teamId"])
-    return _write_and_read(spark, merged, "insert_new_teams", "teams")
-
-
+    rows, n = materialize(FL.distinct_teams(_all_docs(spark, data_dir)), "teams-batch")
+    return _merge_one(spark, "insert_new_teams", "teams", read_table(spark, data_dir, "teams"), Batch(rows, n),
+                      ["teamId"], insert_only=True)

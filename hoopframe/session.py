@@ -5,7 +5,8 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -37,21 +38,28 @@ def build_session(master: str = "local[*]", app: str = "hoopframe",
     return spark
 
 
+# Fallback work folders of local sessions without a checkpoint setting, by
+# application id.
+_LOCAL_WORK_DIRS: dict[str, str] = {}
+
+
 def work_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and written tables.
 
-    It is the session's ``spark.checkpoint.dir``. Only a local-mode session
-    without that setting gets a fresh folder of its own; on a cluster the
-    setting must name storage that every executor can reach.
+    It is the session's ``spark.checkpoint.dir`` (a static setting, given
+    when the cluster or session starts). Only a local-mode session without
+    that setting gets a fresh folder of its own; on a cluster the setting
+    must name storage that every executor can reach.
     """
+    sc = spark.sparkContext
     conf = spark.conf.get(CHECKPOINT_CONF, None)
     if not conf:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
+        if not sc.master.startswith("local"):
             raise RuntimeError(f"set {CHECKPOINT_CONF} to a shared folder before running jobs")
-        conf = tempfile.mkdtemp(prefix="hoopframe-")
-        spark.conf.set(CHECKPOINT_CONF, conf)
-    sc = spark.sparkContext
+        conf = _LOCAL_WORK_DIRS.get(sc.applicationId)
+        if conf is None:
+            conf = tempfile.mkdtemp(prefix="hoopframe-")
+            _LOCAL_WORK_DIRS[sc.applicationId] = conf
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(conf)
     return conf.rstrip("/")
@@ -62,8 +70,22 @@ def new_output_dir(spark: SparkSession, job: str) -> str:
     return f"{work_dir(spark)}/{job}-{uuid.uuid4().hex[:12]}"
 
 
-def reliable_checkpoint(df):
-    """Materialise ``df`` in the shared checkpoint folder and cut its lineage,
-    so that a lost executor does not force the upstream parse to rerun."""
-    work_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+def materialize(df: DataFrame, name: str = "stage") -> tuple[DataFrame, int]:
+    """Writes ``df`` once as Parquet under the shared work folder and returns
+    the written table and its row count.
+
+    This cuts the lineage like a reliable checkpoint, so a lost executor
+    never forces the upstream parse or joins to rerun. Unlike an RDD
+    checkpoint it computes the frame only once, stores it columnar and
+    compressed, and later reads prune columns and push filters into the
+    scan. The row count is observed during the write itself."""
+    spark = df.sparkSession
+    path = new_output_dir(spark, name)
+    obs = Observation()
+    df.observe(obs, F.count(F.lit(1)).alias("rows")).write.parquet(path)
+    return spark.read.parquet(path), int(obs.get["rows"])
+
+
+def reliable_checkpoint(df: DataFrame, name: str = "stage") -> DataFrame:
+    """``materialize`` without the row count."""
+    return materialize(df, name)[0]

@@ -30,10 +30,20 @@ _JSON_SCRIPT = (
 )
 
 
+def script_match(html: Column) -> Column:
+    """The first JSON script element's body behind its leading ``>``, or
+    an empty string when there is none."""
+    return F.regexp_extract(F.regexp_replace(html, _COMMENT, ""), _JSON_SCRIPT, 1)
+
+
+def script_body(match: Column) -> Column:
+    """The body from a ``script_match`` result; NULL when there is none."""
+    return F.when(match != "", F.substring(match, 2, 1 << 30))
+
+
 def script_text(html: Column) -> Column:
     """Body of the first JSON script element, or NULL when there is none."""
-    found = F.regexp_extract(F.regexp_replace(html, _COMMENT, ""), _JSON_SCRIPT, 1)
-    return F.when(found != "", F.substring(found, 2, 1 << 30))
+    return script_body(script_match(html))
 
 
 def spread_for_parse(pages: DataFrame) -> DataFrame:
@@ -54,14 +64,25 @@ def _non_empty_object(v: Column) -> Column:
     return F.coalesce(F.size(fields) > 0, F.lit(False))
 
 
+def _once(df: DataFrame, name: str, expr: Column) -> DataFrame:
+    """Adds column ``name`` computed by ``expr`` exactly once per row.
+
+    The value is produced by a one-element generator. A filter on a plain
+    projected column would have its defining expression copied into the
+    filter when pushed down, running the regular expression or the JSON
+    parse twice; a generator's output is a barrier to that copy."""
+    return df.select("*", F.inline(F.array(F.struct(expr.alias(name)))))
+
+
 def classify_pages(pages: DataFrame) -> DataFrame:
     """Adds ``outcome`` and ``doc`` (the game document as VARIANT, only for
     usable pages) to every page row. The first failing rule names the
     outcome: bad_status, no_script, bad_json, no_game; otherwise ok."""
-    staged = (spread_for_parse(pages)
-              .withColumn("_body", F.when(F.col("status") == 200, script_text(F.col("html"))))
-              .withColumn("_parsed", F.try_parse_json(F.col("_body")))
-              .withColumn("_game", F.try_variant_get(F.col("_parsed"), "$.props.pageProps.game", "variant")))
+    staged = _once(spread_for_parse(pages), "_match",
+                   F.when(F.col("status") == 200, script_match(F.col("html"))))
+    staged = _once(staged, "_body", script_body(F.col("_match")))
+    staged = _once(staged, "_parsed", F.try_parse_json(F.col("_body")))
+    staged = staged.withColumn("_game", F.try_variant_get(F.col("_parsed"), "$.props.pageProps.game", "variant"))
     outcome = (
         F.when(F.col("status") != 200, F.lit(BAD_STATUS))
         .when(F.col("_body").isNull(), F.lit(NO_SCRIPT))
@@ -71,7 +92,7 @@ def classify_pages(pages: DataFrame) -> DataFrame:
     )
     return (staged.withColumn("outcome", outcome)
             .withColumn("doc", F.when(F.col("outcome") == OK, F.col("_game")))
-            .drop("_body", "_parsed", "_game"))
+            .drop("_match", "_body", "_parsed", "_game"))
 
 
 def page_outcomes(pages: DataFrame) -> DataFrame:
@@ -90,25 +111,30 @@ def _latest_key() -> Column:
     return F.struct(F.col("fetchedAt"), F.col("fetchId"))
 
 
-def latest_usable_docs(pages: DataFrame) -> DataFrame:
-    """One row per game with at least one usable page: the document of its
-    newest usable page (greatest ``fetchedAt``, then greatest ``fetchId``),
-    plus ``usablePages`` and ``totalPages``.
+def latest_docs(classified: DataFrame) -> DataFrame:
+    """From classified pages (``classify_pages``), one row per game with at
+    least one usable page: the document of its newest usable page
+    (greatest ``fetchedAt``, then greatest ``fetchId``), plus
+    ``usablePages`` and ``totalPages``.
 
     A single hash-partitioned aggregate does the pick. Its map-side partial
     aggregation keeps one candidate per game and task before the shuffle, so
     a game polled thousands of times (live games) does not pile its pages
     onto one reducer.
     """
-    c = classify_pages(pages.select("fetchId", "gameId", "fetchedAt", "status", "html"))
     ok = F.col("outcome") == OK
     picked = F.max_by(F.struct("fetchId", "fetchedAt", "doc"), F.when(ok, _latest_key()))
-    return (c.groupBy("gameId")
+    return (classified.groupBy("gameId")
             .agg(picked.alias("p"), F.count_if(ok).alias("usablePages"), F.count(F.lit(1)).alias("totalPages"))
             .filter(F.col("usablePages") > 0)
             .select("gameId", "p.fetchId", "p.fetchedAt", "usablePages", "totalPages", "p.doc"))
 
 
+def latest_usable_docs(pages: DataFrame) -> DataFrame:
+    """``latest_docs`` of the landed pages."""
+    return latest_docs(classify_pages(pages.select("fetchId", "gameId", "fetchedAt", "status", "html")))
+
+
 def latest_usable_pages(pages: DataFrame) -> DataFrame:
     """``gameId, fetchId, fetchedAt, usablePages, totalPages`` of each game's
     newest usable page."""

@@ -8,7 +8,6 @@ from __future__ import annotations
 
 import os
 import sys
-import tempfile
 
 import pytest
 
@@ -23,11 +22,12 @@ def data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    from hoopframe.session import build_session
+    from hoopframe.session import build_session, work_dir
 
     s = build_session("local[4]", app="hoopframe-tests", shuffle_partitions=4)
-    if not s.conf.get("spark.checkpoint.dir", None):
-        s.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="hoopframe-test-"))
+    # Uses spark.checkpoint.dir when the installation sets it, else a fresh
+    # local folder of this session.
+    work_dir(s)
     yield s
     s.stop()
 
