@@ -3,7 +3,7 @@
 Spark's CSV writer trims white space and escapes quotes with a backslash by
 default; here values are written as they are, quotes are doubled and text
 holding commas, quotes or line breaks is quoted, so a standard CSV reader
-gets the stored values back. NULL is an empty field.
+gets the stored values back. NULL is an empty field; empty text is ``""``.
 """
 
 from __future__ import annotations
@@ -40,5 +40,9 @@ def write_csv(df: DataFrame, path: str, order: list | None = None) -> int:
 
 
 def read_csv(spark, path: str, schema) -> DataFrame:
-    """Reads an export back with the source schema."""
-    return spark.read.options(**CSV_OPTIONS).option("multiLine", "true").schema(schema).csv(path)
+    """Reads an export back with the source schema. An unquoted empty field
+    is NULL and a quoted one (``""``) is empty text: the reader maps the
+    former to a marker no field holds and that marker to NULL."""
+    return (spark.read.options(**CSV_OPTIONS).option("multiLine", "true")
+            .option("nullValue", "\u0000").option("emptyValue", "")
+            .schema(schema).csv(path))
