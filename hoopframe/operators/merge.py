@@ -15,9 +15,11 @@ planner falls back to shuffled joins on the key.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hoopframe.session import materialize
+
 # Batches up to this many keys are broadcast into the merge joins.
 BROADCAST_BATCH_ROWS = 5_000_000
 
@@ -124,35 +126,29 @@ def write_merge(target: DataFrame, batch: DataFrame, keys: list[str], path: str,
     ``inserted`` (batch keys absent from the target), ``updated`` (batch
     keys present in it) and ``rowsAfter``.
 
-    The counts are observed on the written rows in the write's final stage,
-    where each task's figures are taken once even when tasks are retried,
-    so no extra pass over the target or the batch is needed. Batch keys
+    The target keys matching the batch (with the kept columns), or for an
+    insert the new keys, are written first; they are at most as many as the
+    batch, give the counts, and feed the merge without being computed
+    twice. ``rowsAfter`` is read from the written files' footers. Batch keys
     must be unique."""
+    spark = target.sparkSession
     keep = keep or []
     n = batch.count() if batch_rows is None else batch_rows
     batch_keys = _maybe_broadcast(batch.select(*keys), n)
-    src = F.col("_src")
     if insert_only:
-        new = batch.select(*keys).distinct().join(target.select(*keys), keys, "left_anti")
-        old = target.withColumn("_src", F.lit(0))
-        merged = old.unionByName(new.withColumn("_src", F.lit(1)), allowMissingColumns=True)
-        hit = F.lit(False)
+        new, inserted = materialize(
+            batch.select(*keys).distinct().join(target.select(*keys), keys, "left_anti"), "merge-new")
+        merged = target.unionByName(new, allowMissingColumns=True).select(target.columns)
+        updated = n - inserted
     else:
-        untouched = target.join(batch_keys, keys, "left_anti").withColumn("_src", F.lit(0))
-        present = target.select(*keys, *keep).join(batch_keys, keys, "left_semi").withColumn("_hit", F.lit(True))
-        updated = batch.join(_maybe_broadcast(present, n), keys, "left").withColumn("_src", F.lit(1))
+        present, updated = materialize(target.select(*keys, *keep).join(batch_keys, keys, "left_semi"),
+                                       "merge-present")
+        untouched = target.join(batch_keys, keys, "left_anti")
+        rows = batch.join(_maybe_broadcast(present, updated), keys, "left") if keep else batch
         for c in target.columns:
-            if c not in updated.columns:
-                updated = updated.withColumn(c, F.lit(None).cast(target.schema[c].dataType))
-        merged = untouched.withColumn("_hit", F.lit(None).cast("boolean")).unionByName(
-            updated.select(*target.columns, "_src", "_hit"))
-        hit = F.coalesce(F.col("_hit"), F.lit(False))
-    obs = Observation()
-    merged = merged.observe(obs, F.count(F.lit(1)).alias("rows"),
-                            F.count_if((src == 1) & ~hit).alias("inserted"),
-                            F.count_if((src == 1) & hit).alias("updated"))
-    merged.select(target.columns).write.parquet(path)
-    m = obs.get
-    inserted = int(m["inserted"])
-    updated_keys = (n - inserted) if insert_only else int(m["updated"])
-    return {"inserted": inserted, "updated": updated_keys, "rowsAfter": int(m["rows"])}
+            if c not in rows.columns:
+                rows = rows.withColumn(c, F.lit(None).cast(target.schema[c].dataType))
+        merged = untouched.unionByName(rows.select(target.columns))
+        inserted = n - updated
+    merged.write.parquet(path)
+    return {"inserted": inserted, "updated": updated, "rowsAfter": spark.read.parquet(path).count()}

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hoopframe.functions.seasons import season_of
-from hoopframe.session import new_output_dir
+from hoopframe.session import reliable_checkpoint
 
 # Elo settings: every team starts at 1500, the K factor is 20 and the home
 # side gets a 100-point bonus in the expected score.
@@ -86,20 +86,24 @@ def elo_team_ratings(games: DataFrame, max_chunk_games: int = ELO_CHUNK_GAMES) -
     in (gameDate, gameId) order.
 
     Each game's update depends on both teams' ratings after their previous
-    games, so the replay is sequential by nature. The games are projected
-    once and written by season; the seasons are cut into chunks of bounded
-    size, and each chunk is sorted and replayed in one task that starts from
-    the ratings the previous chunk handed on. Only the rating table, one row
-    per team, moves between chunks.
+    games, so the replay is sequential by nature. The seasons are cut into
+    chunks of bounded size (when there is more than one, the projected games
+    are first written sorted by season), and each chunk is sorted and
+    replayed in one task that starts from the ratings the previous chunk
+    handed on. Only the rating table, one row per team, moves between
+    chunks.
     """
     spark = games.sparkSession
-    path = f"{new_output_dir(spark, 'elo')}/games"
-    rated_games(games).write.partitionBy("season").parquet(path)
-    stored = spark.read.parquet(path)
-    counts = [(r["season"], r["n"]) for r in stored.groupBy("season").agg(F.count(F.lit(1)).alias("n")).collect()]
+    rated = rated_games(games)
+    counts = [(r["season"], r["n"]) for r in rated.groupBy("season").agg(F.count(F.lit(1)).alias("n")).collect()]
+    chunks = _season_chunks(counts, max_chunk_games)
+    if len(chunks) > 1:
+        # Written once sorted by season, so each chunk's season filter skips
+        # the files and row groups of other seasons by their statistics.
+        rated = reliable_checkpoint(rated.orderBy("season", "gameDate", "gameId"), "elo-games")
     state: dict[int, tuple[float, int]] = {}
-    for first, last in _season_chunks(counts, max_chunk_games):
-        chunk = (stored.filter(F.col("season").between(first, last))
+    for first, last in chunks:
+        chunk = (rated.filter(F.col("season").between(first, last))
                  .select("gameId", "gameDate", "hometeamId", "awayteamId", "homeScore", "awayScore")
                  .repartition(1).sortWithinPartitions("gameDate", "gameId"))
         rows = chunk.mapInPandas(_replay(state), RATING_SCHEMA).collect()

@@ -65,14 +65,15 @@ def insert_lines(df: DataFrame, table: str) -> DataFrame:
 
 
 def sql_insert_dump(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Writes one text file set of INSERT statements per table to
-    ``out_dir/<table>.sql`` and returns ``tableName, line`` for all of them."""
+    """Writes one folder of INSERT statements per table to
+    ``out_dir/<table>.sql`` and returns ``tableName, line`` for all of them,
+    read back from what was written so the lines are not rendered twice."""
     out_dir = out_dir or new_output_dir(spark, "sql_insert_dump")
     parts = []
     for table in DUMP_TABLES:
-        lines = insert_lines(read_table(spark, data_dir, table), table)
-        lines.write.text(f"{out_dir}/{table}.sql")
-        parts.append(lines.select(F.lit(table).alias("tableName"), "line"))
+        path = f"{out_dir}/{table}.sql"
+        insert_lines(read_table(spark, data_dir, table), table).write.text(path)
+        parts.append(spark.read.text(path).select(F.lit(table).alias("tableName"), F.col("value").alias("line")))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

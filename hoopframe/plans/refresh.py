@@ -22,7 +22,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hoopframe.operators import flatten as FL
@@ -92,15 +92,10 @@ def parse_documents(pages: DataFrame) -> DataFrame:
 def checked_batch(rows: DataFrame, keys: list[str], name: str) -> Batch:
     """Collapses identical repeats and quarantines keys whose rows differ.
     The per-key groups are written once; the clean rows and the violations
-    are both read from them, and the clean count is observed on that write."""
-    spark = rows.sparkSession
-    groups = M.key_groups(rows, keys)
-    path = new_output_dir(spark, f"{name}-keys")
-    obs = Observation()
-    groups.observe(obs, F.count_if("identical").alias("clean")).write.parquet(path)
-    stored = spark.read.parquet(path)
+    are both read from them."""
+    stored = reliable_checkpoint(M.key_groups(rows, keys), f"{name}-keys")
     clean = M.clean_rows(stored, rows.columns, keys)
-    return Batch(clean, int(obs.get["clean"]), M.violation_rows(stored, keys))
+    return Batch(clean, clean.count(), M.violation_rows(stored, keys))
 
 
 def build_batches(docs: DataFrame, player_info: DataFrame, page_rejects: DataFrame) -> Batches:

@@ -5,8 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -78,12 +77,12 @@ def materialize(df: DataFrame, name: str = "stage") -> tuple[DataFrame, int]:
     never forces the upstream parse or joins to rerun. Unlike an RDD
     checkpoint it computes the frame only once, stores it columnar and
     compressed, and later reads prune columns and push filters into the
-    scan. The row count is observed during the write itself."""
+    scan. The row count is read back from the written files' footers."""
     spark = df.sparkSession
     path = new_output_dir(spark, name)
-    obs = Observation()
-    df.observe(obs, F.count(F.lit(1)).alias("rows")).write.parquet(path)
-    return spark.read.parquet(path), int(obs.get["rows"])
+    df.write.parquet(path)
+    written = spark.read.parquet(path)
+    return written, written.count()
 
 
 def reliable_checkpoint(df: DataFrame, name: str = "stage") -> DataFrame:

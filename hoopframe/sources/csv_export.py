@@ -8,8 +8,9 @@ gets the stored values back. NULL is an empty field; empty text is ``""``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
+
+from hoopframe.session import materialize
 
 CSV_OPTIONS = {
     "header": "true",
@@ -25,18 +26,23 @@ CSV_OPTIONS = {
 
 def write_csv(df: DataFrame, path: str, order: list | None = None) -> int:
     """Writes ``df`` as a folder of CSV part files with one header each and
-    returns the number of data rows written. With ``order`` the rows are
-    range-partitioned and sorted, so reading the parts in name order gives
-    the global order. An empty frame writes nothing and returns 0.
-
-    The row count is observed during the write itself, so the data is not
-    read a second time to count it."""
-    if df.isEmpty():
-        return 0
-    out = df.orderBy(*order) if order else df
-    obs = Observation("csv_rows")
-    out.observe(obs, F.count(F.lit(1)).alias("rows")).write.options(**CSV_OPTIONS).csv(path)
-    return int(obs.get["rows"])
+    returns the number of data rows written. An empty frame writes nothing
+    and returns 0.
+
+    With ``order`` the frame is first written once as a Parquet stage (its
+    joins run once and its row count comes from the stage's footers), then
+    range-partitioned and sorted into the CSV parts, so reading the parts in
+    name order gives the global order. Without ``order`` the rows are
+    counted from the source and written as they are."""
+    if order:
+        stage, n = materialize(df, "csv-stage")
+        if n:
+            stage.orderBy(*order).write.options(**CSV_OPTIONS).csv(path)
+        return n
+    n = df.count()
+    if n:
+        df.write.options(**CSV_OPTIONS).csv(path)
+    return n
 
 
 def read_csv(spark, path: str, schema) -> DataFrame:

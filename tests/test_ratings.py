@@ -83,3 +83,10 @@ def test_win_probability_rises_with_third_quarter_margin(spark, sf001):
         .filter(ex["gameId"] % 5 != 0)
     model = LogisticRegression(labelCol="label", regParam=0.0, maxIter=100).fit(train)
     assert model.coefficients[2] > 0
+
+
+def test_model_trains_after_other_jobs_wrote_stages(spark, sf001):
+    from hoopframe.plans import refresh
+
+    refresh.upsert_games(spark, sf001).count()
+    assert jobs.win_probability_model(spark, sf001).count() > 0
