@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hoopframe.sources.pages import OK, classify_pages
-from hoopframe.sources.tables import bounded_broadcast
+from hoopframe.sources.tables import bounded_broadcast, restrict_to_keys
 
 MODES = ["yesterday", "today", "tomorrow", "last_three_days"]
 
@@ -46,10 +46,10 @@ def selected_games(schedule: DataFrame, as_of: dt.date, mode: str = "last_three_
 def pending_games(schedule: DataFrame, pages: DataFrame, as_of: dt.date,
                   mode: str = "last_three_days") -> DataFrame:
     """Wanted games with no usable landed page yet. Only the pages of wanted
-    games are parsed: the wanted ids (a few days of games, size checked) are
-    broadcast into a semi-join ahead of the parse."""
+    games are read and parsed: the wanted ids (a few days of games) are
+    pushed into the page scan as a filter ahead of the parse."""
     wanted = bounded_broadcast(selected_games(schedule, as_of, mode))
-    mine = pages.join(wanted, "gameId", "left_semi")
+    mine = restrict_to_keys(pages, wanted, "gameId")
     found = classify_pages(mine).filter(F.col("outcome") == OK).select("gameId")
     return wanted.join(found, "gameId", "left_anti")
 

@@ -35,7 +35,7 @@ from hoopframe.schemas import (
 from hoopframe.session import materialize, new_output_dir, reliable_checkpoint
 from hoopframe.sources import pages as P
 from hoopframe.sources.pages import classify_pages
-from hoopframe.sources.tables import bounded_broadcast, read_table
+from hoopframe.sources.tables import bounded_broadcast, read_table, restrict_to_keys
 
 # Stored tables in merge order, with their keys and the columns a merge keeps.
 TARGETS = [
@@ -158,7 +158,7 @@ def refresh(spark: SparkSession, pages: DataFrame, player_info: DataFrame,
     violations and still-pending games are written under ``out_dir/_reports``."""
     if wanted is not None:
         wanted = bounded_broadcast(wanted.select("gameId").distinct())
-        pages = pages.join(wanted, "gameId", "left_semi")
+        pages = restrict_to_keys(pages, wanted, "gameId")
     docs, rejects = parse_pages(pages)
     batches = build_batches(docs, player_info, rejects)
     pending = wanted.join(docs.select("gameId"), "gameId", "left_anti") if wanted is not None else None

@@ -31,3 +31,20 @@ def bounded_broadcast(df: DataFrame, max_rows: int = 2_000_000) -> DataFrame:
     """
     n = df.count()
     return F.broadcast(df) if n <= max_rows else df
+
+
+def restrict_to_keys(df: DataFrame, keys: DataFrame, column: str, max_literals: int = 10_000) -> DataFrame:
+    """Rows of ``df`` whose ``column`` is among the values of the one-column
+    frame ``keys``.
+
+    A small key set (a few nights of scheduled games) becomes an ``IN``
+    filter that reaches the Parquet scan, so row groups whose statistics
+    exclude every key are never read; that matters for the page table,
+    whose HTML column dwarfs the rest. A larger set is broadcast into a
+    semi-join after the usual size check."""
+    keys = keys.select(F.col(keys.columns[0]).alias(column)).filter(F.col(column).isNotNull()).distinct()
+    n = keys.count()
+    if n <= max_literals:
+        values = [r[0] for r in keys.collect()]
+        return df.filter(F.col(column).isin(values))
+    return df.join(bounded_broadcast(keys), column, "left_semi")
