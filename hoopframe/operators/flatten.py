@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from hoopframe.functions.cleaning import (
     game_duration, player_minutes, side_win, team_minutes, winner_id, zero_to_null,
 )
-from hoopframe.functions.json_fields import jarray, jdouble, jint, jlong, jtext
+from hoopframe.functions.json_fields import jarray, jint, jlong, jtext
 from hoopframe.schemas import (
     BOX_FIELDS, CHART_FIELDS, GAME_FACT_COLUMNS, PERCENT_FIELDS, PLAYER_BOX_COLUMNS,
     TEAM_LINE_COLUMNS, names,
@@ -81,15 +81,29 @@ def game_fact_rejects(docs: DataFrame) -> DataFrame:
     return f.select("fetchId", "gameId", missing.alias("missing")).filter(F.size("missing") > 0)
 
 
-def _box(v: Column, prefix: str, minutes: Column) -> list[Column]:
+# The statistics object read in one pass as text fields, converted after.
+_STAT_TEXT = "struct<" + ", ".join(
+    f"{f}: string" for f in [*[b for b in BOX_FIELDS if b != "numMinutes"], "minutes"]) + ">"
+
+
+def stats_text(v: Column, path: str) -> Column:
+    """The statistics object at ``path`` as a struct of text fields (one
+    traversal of the document instead of one per field); NULL fields when
+    the object or a key is missing."""
+    return F.try_variant_get(v, path, _STAT_TEXT)
+
+
+def _box(st: Column, minutes_rule) -> list[Column]:
+    """Box columns from a ``stats_text`` struct: integers truncated toward
+    zero, percentages as doubles, minutes by ``minutes_rule``."""
     out = []
     for f in BOX_FIELDS:
         if f == "numMinutes":
-            out.append(minutes.alias(f))
+            out.append(minutes_rule(st["minutes"]).alias(f))
         elif f in PERCENT_FIELDS:
-            out.append(jdouble(v, f"{prefix}.{f}").alias(f))
+            out.append(st[f].try_cast("double").alias(f))
         else:
-            out.append(jint(v, f"{prefix}.{f}").alias(f))
+            out.append(st[f].try_cast("double").try_cast("int").alias(f))
     return out
 
 
@@ -103,6 +117,8 @@ def team_box_scores(docs: DataFrame) -> DataFrame:
     """Two team lines per game, home then away: box score (team minutes are
     not divided by five), quarter points, postgame chart figures, timeouts
     and season record. Games without an id or a side's team id are left out."""
+    docs = docs.select("doc", *[stats_text(F.col("doc"), f"$.{key}.statistics").alias(f"_st_{side}")
+                                for side, key in SIDES.items()])
     d = F.col("doc")
     sides = []
     for side, key in SIDES.items():
@@ -114,7 +130,7 @@ def team_box_scores(docs: DataFrame) -> DataFrame:
             _game_id(d).alias("gameId"),
             F.lit(side == "home").alias("home"),
             side_win(own_score, other_score).alias("win"),
-            *_box(d, f"$.{key}.statistics", team_minutes(jtext(d, f"$.{key}.statistics.minutes"))),
+            *_box(F.col(f"_st_{side}"), team_minutes),
             *[_quarter(periods, n).alias(f"q{n}Points") for n in range(1, 5)],
             *[jint(d, f"$.postgameCharts.{key}.statistics.{c}").alias(c) for c in CHART_FIELDS],
             jint(d, f"$.{key}.timeoutsRemaining").alias("timeoutsRemaining"),
@@ -169,10 +185,9 @@ def player_box_scores(docs: DataFrame) -> DataFrame:
     Minutes are whole minutes of ``MM:SS`` or bare ``MM`` text."""
     e = F.col("entry")
     _, pid = _person_id(e)
-    stats = "$.statistics"
     return (roster_entries(docs)
-            .select(pid.alias("personId"), "gameId", "teamId",
-                    *_box(e, stats, player_minutes(jtext(e, f"{stats}.minutes"))))
+            .select(pid.alias("personId"), "gameId", "teamId", stats_text(e, "$.statistics").alias("_st"))
+            .select("personId", "gameId", "teamId", *_box(F.col("_st"), player_minutes))
             .filter(F.col("personId").isNotNull())
             .select(names(PLAYER_BOX_COLUMNS)))
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from hoopframe.functions.literals import insert_statement
 from hoopframe.operators import views as V
-from hoopframe.session import new_output_dir, reliable_checkpoint
+from hoopframe.session import new_output_dir, reliable_checkpoint, run_concurrently
 from hoopframe.sources.csv_export import write_csv
 from hoopframe.sources.layout import layout_summary, recency_layout_write
 from hoopframe.sources.tables import read_table
@@ -49,13 +49,15 @@ def publish_exports(spark: SparkSession, data_dir: str, out_dir: str | None = No
         ("PlayerStatistics", lambda: V.detailed_player_stats(gt, t("player_box"), t("players")),
          _newest("personId")),
     ] + [(name, (lambda n=table: t(n)), None) for name, table in PLAIN_EXPORTS]
-    results = []
-    for name, build, order in exports:
+    def export(name, build, order):
         try:
-            results.append((name, write_csv(build(), f"{out_dir}/{name}", order)))
+            return write_csv(build(), f"{out_dir}/{name}", order)
         except Exception:
             log.exception("export %s failed", name)
-            results.append((name, None))
+            return None
+
+    counts = run_concurrently({name: (lambda a=(name, build, order): export(*a)) for name, build, order in exports})
+    results = [(name, counts[name]) for name, _, _ in exports]
     return spark.createDataFrame(results, "exportName string, rowCount bigint")
 
 
@@ -69,11 +71,14 @@ def sql_insert_dump(spark: SparkSession, data_dir: str, out_dir: str | None = No
     ``out_dir/<table>.sql`` and returns ``tableName, line`` for all of them,
     read back from what was written so the lines are not rendered twice."""
     out_dir = out_dir or new_output_dir(spark, "sql_insert_dump")
-    parts = []
-    for table in DUMP_TABLES:
+
+    def dump(table):
         path = f"{out_dir}/{table}.sql"
         insert_lines(read_table(spark, data_dir, table), table).write.text(path)
-        parts.append(spark.read.text(path).select(F.lit(table).alias("tableName"), F.col("value").alias("line")))
+        return spark.read.text(path).select(F.lit(table).alias("tableName"), F.col("value").alias("line"))
+
+    done = run_concurrently({t: (lambda t=t: dump(t)) for t in DUMP_TABLES})
+    parts = [done[t] for t in DUMP_TABLES]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

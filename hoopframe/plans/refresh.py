@@ -32,7 +32,7 @@ from hoopframe.operators.schedule import selected_games
 from hoopframe.schemas import (
     GAMES_COLUMNS, PLAYER_BOX_COLUMNS, PLAYERS_COLUMNS, TEAM_BOX_COLUMNS, TEAMS_COLUMNS, names,
 )
-from hoopframe.session import materialize, new_output_dir, reliable_checkpoint
+from hoopframe.session import materialize, new_output_dir, reliable_checkpoint, run_concurrently
 from hoopframe.sources import pages as P
 from hoopframe.sources.pages import classify_pages
 from hoopframe.sources.tables import bounded_broadcast, read_table, restrict_to_keys
@@ -79,14 +79,15 @@ def parse_pages(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
     classified = reliable_checkpoint(
         classify_pages(pages.select("fetchId", "gameId", "fetchedAt", "status", "html"))
         .select("fetchId", "gameId", "fetchedAt", "outcome", "doc"), "pages")
-    docs = reliable_checkpoint(P.latest_docs(classified), "docs")
+    docs = P.spread_for_parse(reliable_checkpoint(P.latest_docs(classified), "docs"))
     rejects = classified.filter(F.col("outcome") != P.OK).select("fetchId", "gameId", "outcome")
     return docs, rejects
 
 
 def parse_documents(pages: DataFrame) -> DataFrame:
-    """Newest usable document per game, written once for reuse."""
-    return reliable_checkpoint(P.latest_usable_docs(pages), "docs")
+    """Newest usable document per game, written once for reuse and spread
+    over the cores for the flattening that follows."""
+    return P.spread_for_parse(reliable_checkpoint(P.latest_usable_docs(pages), "docs"))
 
 
 def checked_batch(rows: DataFrame, keys: list[str], name: str) -> Batch:
@@ -102,14 +103,16 @@ def build_batches(docs: DataFrame, player_info: DataFrame, page_rejects: DataFra
     """Builds and checks the five batches from the parsed documents."""
     first_seen = FL.first_seen_players(FL.roster_union(docs))
     profiles = reliable_checkpoint(PR.player_profiles(first_seen, player_info), "profiles")
-    players, n_players = materialize(PR.mergeable_profiles(profiles), "players-batch")
-    teams, n_teams = materialize(FL.distinct_teams(docs), "teams-batch")
+    built = run_concurrently({
+        "players": lambda: Batch(*materialize(PR.mergeable_profiles(profiles), "players-batch")),
+        "teams": lambda: Batch(*materialize(FL.distinct_teams(docs), "teams-batch")),
+        "games": lambda: checked_batch(FL.game_facts(docs), ["gameId"], "games-batch"),
+        "team_box": lambda: checked_batch(FL.team_box_scores(docs), ["teamId", "gameId"], "team-box-batch"),
+        "player_box": lambda: checked_batch(FL.player_box_scores(docs), ["personId", "gameId"],
+                                            "player-box-batch"),
+    })
     return Batches(
-        players=Batch(players, n_players),
-        teams=Batch(teams, n_teams),
-        games=checked_batch(FL.game_facts(docs), ["gameId"], "games-batch"),
-        team_box=checked_batch(FL.team_box_scores(docs), ["teamId", "gameId"], "team-box-batch"),
-        player_box=checked_batch(FL.player_box_scores(docs), ["personId", "gameId"], "player-box-batch"),
+        **built,
         page_rejects=page_rejects,
         game_rejects=FL.game_fact_rejects(docs),
         player_rejects=FL.player_rejects(docs),
@@ -143,8 +146,8 @@ def _write_side_outputs(batches: Batches, out_dir: str, pending: DataFrame | Non
     }
     if pending is not None:
         side["pending_games"] = pending
-    for name, df in side.items():
-        df.write.parquet(f"{out_dir}/_reports/{name}.parquet")
+    run_concurrently({name: (lambda name=name, df=df: df.write.parquet(f"{out_dir}/_reports/{name}.parquet"))
+                      for name, df in side.items()})
 
 
 def _stored(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:

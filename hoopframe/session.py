@@ -88,3 +88,18 @@ def materialize(df: DataFrame, name: str = "stage") -> tuple[DataFrame, int]:
 def reliable_checkpoint(df: DataFrame, name: str = "stage") -> DataFrame:
     """``materialize`` without the row count."""
     return materialize(df, name)[0]
+
+
+def run_concurrently(tasks: dict, max_workers: int = 4) -> dict:
+    """Runs independent Spark jobs from a few driver threads and returns
+    each task's result by name.
+
+    Small jobs (a report, one export) leave most executors idle while the
+    driver plans and commits them; submitting several at once lets the
+    scheduler fill those slots. A task's exception is raised when its
+    result is collected, after all tasks have finished."""
+    from concurrent.futures import ThreadPoolExecutor
+
+    with ThreadPoolExecutor(max_workers=max_workers) as pool:
+        futures = {name: pool.submit(fn) for name, fn in tasks.items()}
+    return {name: f.result() for name, f in futures.items()}

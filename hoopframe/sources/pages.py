@@ -47,10 +47,10 @@ def script_text(html: Column) -> Column:
 
 
 def spread_for_parse(pages: DataFrame) -> DataFrame:
-    """Parsing is CPU-heavy and narrow. When the input has fewer splits than
-    the cluster has cores (a few large files), spread the rows round-robin
-    first; a large input already has enough splits and is left alone. A
-    stream keeps its own splits."""
+    """Parsing and flattening are CPU-heavy and narrow. When the input has
+    fewer splits than the cluster has cores (a few large files), spread the
+    rows round-robin first; a large input already has enough splits and is
+    left alone. A stream keeps its own splits."""
     if pages.isStreaming:
         return pages
     cores = pages.sparkSession.sparkContext.defaultParallelism
