@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hoopframe.operators import analytics as A
 from hoopframe.operators import flatten as FL
+from hoopframe.operators import live as L
 from hoopframe.operators import merge as M
 from hoopframe.operators import profiles as PR
 from hoopframe.operators import quality as Q
@@ -284,3 +285,12 @@ def elo_team_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def win_probability_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.win_probability_model(_t(spark, data_dir, "games"), _t(spark, data_dir, "team_box"))
+
+
+def coach_season_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.coach_season_records(_t(spark, data_dir, "team_box"), _t(spark, data_dir, "games"),
+                                  _t(spark, data_dir, "coaches"))
+
+
+def live_game_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    return L.live_game_timeline(_t(spark, data_dir, "game_pages"))

@@ -186,6 +186,31 @@ WHERE t.coachId IS NOT NULL GROUP BY t.coachId, c.firstName, c.lastName
 # --------------------------------------------------------------------------
 # Player results
 
+def coach_season_records(team_box: DataFrame, games: DataFrame, coaches: DataFrame) -> DataFrame:
+    """Won-lost record per coach, season and team, over the team lines
+    credited to the coach whose game has a date."""
+    lines = team_box.filter(F.col("coachId").isNotNull()).select("coachId", "teamId", "gameId", "win") \
+        .join(_dated_games(games), "gameId")
+    rec = (lines.groupBy("coachId", "season", "teamId")
+           .agg(F.count(F.lit(1)).alias("games"), F.count_if(F.col("win")).alias("wins"),
+                F.count_if(~F.col("win")).alias("losses"), F.count_if(F.col("win").isNull()).alias("undecided")))
+    names = bounded_broadcast(coaches.select("coachId", "firstName", "lastName"))
+    return rec.join(names, "coachId", "left").select(
+        "coachId", "firstName", "lastName", "season", "teamId", "games", "wins", "losses", "undecided")
+
+
+COACH_SEASON_RECORDS_SQL = """
+SELECT t.coachId, c.firstName, c.lastName,
+       CAST(CASE WHEN month(g.gameDate) >= 7 THEN year(g.gameDate) ELSE year(g.gameDate) - 1 END AS INT) AS season,
+       t.teamId, count(*) AS games, count(*) FILTER (WHERE win) AS wins,
+       count(*) FILTER (WHERE NOT win) AS losses, count(*) FILTER (WHERE win IS NULL) AS undecided
+FROM team_box t JOIN games g ON g.gameId = t.gameId AND g.gameDate IS NOT NULL
+LEFT JOIN coaches c ON c.coachId = t.coachId
+WHERE t.coachId IS NOT NULL
+GROUP BY t.coachId, c.firstName, c.lastName, season, t.teamId
+"""
+
+
 def _player_games(player_box: DataFrame, games: DataFrame, *game_cols: str) -> DataFrame:
     return player_box.join(_dated_games(games, *game_cols), "gameId")
 

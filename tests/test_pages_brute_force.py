@@ -260,3 +260,22 @@ def test_player_lines_and_rejects(spark, where):
                 lines.append((pid, gid, tid, *_box(stats, _player_minutes(_get(stats, "minutes")))))
     assert rows(jobs.player_box_scores(spark, where).toPandas()) == _sorted(lines)
     assert rows(jobs.player_rejects(spark, where).toPandas()) == _sorted(rejects)
+
+
+def test_live_game_timeline(spark, where):
+    polls = {}
+    for p in _pages(spark, where):
+        outcome, doc = _classify(p["status"], p["html"])
+        if outcome == "ok":
+            polls.setdefault(p["gameId"], []).append(
+                (p["fetchedAt"], p["fetchId"], _int(doc.get("gameStatus")), _int(doc.get("period")),
+                 _int(_get(doc, "homeTeam", "score")), _int(_get(doc, "awayTeam", "score"))))
+    want = []
+    for gid, ps in polls.items():
+        prev = None
+        for t, fid, st, per, hs, as_ in sorted(ps, key=lambda x: (x[0], x[1])):
+            dh = None if prev is None or hs is None or prev[0] is None else hs - prev[0]
+            da = None if prev is None or as_ is None or prev[1] is None else as_ - prev[1]
+            want.append((gid, fid, t, st, per, hs, as_, dh, da))
+            prev = (hs, as_)
+    assert rows(jobs.live_game_timeline(spark, where).toPandas()) == _sorted(want)

@@ -20,6 +20,7 @@ CASES = {
     "overtime_by_season": A.OVERTIME_BY_SEASON_SQL,
     "arena_attendance": A.ARENA_ATTENDANCE_SQL,
     "coach_records": A.COACH_RECORDS_SQL,
+    "coach_season_records": A.COACH_SEASON_RECORDS_SQL,
     "player_season_averages": A.PLAYER_SEASON_AVERAGES_SQL,
     "player_career_totals": A.PLAYER_CAREER_TOTALS_SQL,
     "scoring_leaders": A.SCORING_LEADERS_SQL,
