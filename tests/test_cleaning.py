@@ -14,6 +14,10 @@ from hoopframe.functions import cleaning as C
 from hoopframe.functions.literals import insert_statement, sql_literal
 
 
+# All names and values below are made up for the tests: accent, spacing,
+# sentinel and malformed cases of the cleaning rules.
+
+
 def _one_col(spark, values, fn, dtype="string"):
     df = spark.createDataFrame([(v,) for v in values], f"v {dtype}")
     return [r[0] for r in df.select(fn(F.col("v"))).collect()]

@@ -19,6 +19,9 @@ def _fresh() -> str:
     return tempfile.mkdtemp(prefix="merge-", dir=os.environ.get("TMPDIR", "/tmp"))
 
 
+# The small tables in the merge tests are made up for the tests.
+
+
 def test_upsert_overwrites_with_nulls_and_keeps_unloaded_columns(spark):
     target = spark.createDataFrame([(1, "a", 10, "keep1"), (2, "b", 20, "keep2"), (3, "c", 30, None)],
                                    "k long, name string, score int, extra string")
