@@ -294,3 +294,7 @@ def coach_season_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def live_game_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     return L.live_game_timeline(_t(spark, data_dir, "game_pages"))
+
+
+def franchise_era_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Q.franchise_era_gaps(_t(spark, data_dir, "team_histories"), _t(spark, data_dir, "games"))

@@ -39,6 +39,37 @@ GROUP BY s.gameId, s.side, s.teamId, s.gameYear HAVING count(h.teamId) <> 1
 """
 
 
+def franchise_era_gaps(histories: DataFrame, games: DataFrame) -> DataFrame:
+    """Calendar years of each franchise's span covered by no name era, or by
+    several; games in those years are dropped or repeated by the published
+    views. The span runs from the first founding year to the last era end,
+    an open (NULL) end counting as the year of the newest game, and never
+    past that year. Only eras with both bounds cover a year."""
+    last = games.agg(F.max(F.year("gameDate"))).first()[0]
+    if last is None:
+        return histories.sparkSession.createDataFrame([], "teamId bigint, year int, eras bigint")
+    span = (histories.groupBy("teamId")
+            .agg(F.min("yearFounded").alias("_lo"), F.max(F.coalesce("yearActiveTill", F.lit(1 << 30))).alias("_hi"))
+            .select("teamId", F.explode(F.sequence("_lo", F.least("_hi", F.lit(last)))).alias("year")))
+    eras = bounded_broadcast(histories.filter(F.col("yearFounded").isNotNull() & F.col("yearActiveTill").isNotNull())
+                             .select(F.col("teamId").alias("_tid"), "yearFounded", "yearActiveTill"))
+    cond = (span["teamId"] == eras["_tid"]) & span["year"].between(eras["yearFounded"], eras["yearActiveTill"])
+    return (span.join(eras, cond, "left").groupBy("teamId", "year").agg(F.count("_tid").alias("eras"))
+            .filter(F.col("eras") != 1).select("teamId", F.col("year").cast("int"), "eras"))
+
+
+FRANCHISE_ERA_GAPS_SQL = """
+WITH last AS (SELECT max(year(gameDate)) AS y FROM games),
+span AS (SELECT teamId, min(yearFounded) AS lo, max(coalesce(yearActiveTill, 1073741824)) AS hi
+         FROM team_histories GROUP BY teamId),
+years AS (SELECT teamId, unnest(range(lo, least(hi, (SELECT y FROM last)) + 1)) AS year FROM span)
+SELECT y.teamId, CAST(y.year AS INT) AS year, count(h.teamId) AS eras
+FROM years y LEFT JOIN team_histories h ON h.teamId = y.teamId AND h.yearActiveTill IS NOT NULL
+  AND y.year BETWEEN h.yearFounded AND h.yearActiveTill
+GROUP BY y.teamId, y.year HAVING count(h.teamId) <> 1
+"""
+
+
 def box_score_consistency(team_box: DataFrame, player_box: DataFrame) -> DataFrame:
     """Team lines whose points disagree with their players' points, or (for
     a regulation-length game) with their quarter points. Player lines are

@@ -33,6 +33,7 @@ CASES = {
     "comeback_wins": A.COMEBACK_WINS_SQL,
     "player_team_stints": A.PLAYER_TEAM_STINTS_SQL,
     "team_history_coverage": Q.TEAM_HISTORY_COVERAGE_SQL,
+    "franchise_era_gaps": Q.FRANCHISE_ERA_GAPS_SQL,
     "box_score_consistency": Q.BOX_SCORE_CONSISTENCY_SQL,
     "stat_sanity_violations": Q.STAT_SANITY_VIOLATIONS_SQL,
     "orphan_references": Q.ORPHAN_REFERENCES_SQL,
