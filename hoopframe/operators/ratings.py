@@ -106,7 +106,7 @@ def elo_team_ratings(games: DataFrame, max_chunk_games: int = ELO_CHUNK_GAMES) -
         chunk = (rated.filter(F.col("season").between(first, last))
                  .select("gameId", "gameDate", "hometeamId", "awayteamId", "homeScore", "awayScore")
                  .repartition(1).sortWithinPartitions("gameDate", "gameId"))
-        rows = chunk.mapInPandas(_replay(state), RATING_SCHEMA).collect()
+        rows = chunk.mapInPandas(_replay(state), RATING_SCHEMA).limit(ELO_MAX_TEAMS + 1).collect()
         if len(rows) > ELO_MAX_TEAMS:
             raise ValueError(f"{len(rows)} teams exceed the rating table bound {ELO_MAX_TEAMS}")
         state = {r["teamId"]: (r["rating"], r["games"]) for r in rows}
