@@ -132,3 +132,18 @@ def test_newest_first_positions(spark, where):
     assert dated == sorted(dated, reverse=True)
     nulls = [pd.isna(d) for d in g["gameDate"]]
     assert nulls == sorted(nulls)
+
+
+def test_date_slices_cover_every_dated_row_once(spark, where):
+    from pyspark.sql import functions as F
+
+    from hoopframe.operators import views as V
+
+    gt = jobs.game_teams(spark, where)
+    slices = jobs.date_slices(spark, where).collect()
+    assert sum(r["rowCount"] for r in slices) == gt.filter(F.col("gameDate").isNotNull()).count()
+    indexed = V.slice_index(gt).filter(F.col("gameDate").isNotNull())
+    for r in slices:
+        inside = indexed.filter((F.col("gameDate") > F.lit(r["sliceStart"])) & (F.col("gameDate") <= F.lit(r["sliceEnd"])))
+        assert inside.count() == r["rowCount"]
+        assert inside.filter(F.col("sliceIndex") != r["sliceIndex"]).count() == 0
