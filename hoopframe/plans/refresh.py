@@ -120,7 +120,7 @@ def build_batches(docs: DataFrame, player_info: DataFrame, page_rejects: DataFra
     )
 
 
-def _columns(name: str) -> list[str]:
+def table_columns(name: str) -> list[str]:
     return names({"players": PLAYERS_COLUMNS, "teams": TEAMS_COLUMNS, "games": GAMES_COLUMNS,
                   "team_box": TEAM_BOX_COLUMNS, "player_box": PLAYER_BOX_COLUMNS}[name])
 
@@ -132,8 +132,9 @@ def merge_batches(spark: SparkSession, tables: dict[str, DataFrame], batches: Ba
     report = []
     for name, keys, keep in TARGETS:
         batch = getattr(batches, name)
-        counts = M.write_merge(tables[name].select(_columns(name)), batch.rows, keys, f"{out_dir}/{name}.parquet",
-                               keep=keep, batch_rows=batch.count, insert_only=keep is None)
+        counts = M.write_merge(tables[name].select(table_columns(name)), batch.rows, keys,
+                               f"{out_dir}/{name}.parquet", keep=keep, batch_rows=batch.count,
+                               insert_only=keep is None)
         report.append((name, counts["inserted"], counts["updated"], counts["rowsAfter"]))
     return spark.createDataFrame(report, REPORT_SCHEMA)
 
@@ -154,18 +155,27 @@ def _stored(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
     return {name: read_table(spark, tables_dir, name) for name, _, _ in TARGETS}
 
 
-def refresh(spark: SparkSession, pages: DataFrame, player_info: DataFrame,
-            tables: dict[str, DataFrame], out_dir: str, wanted: DataFrame | None = None) -> DataFrame:
-    """Parses ``pages`` (only those of ``wanted`` game ids when given),
-    checks the batches and merges them into ``tables``. Rejects, key
-    violations and still-pending games are written under ``out_dir/_reports``."""
+def prepare_batches(pages: DataFrame, player_info: DataFrame, reports_dir: str,
+                    wanted: DataFrame | None = None) -> Batches:
+    """Parses ``pages`` (only those of ``wanted`` game ids when given) and
+    builds and checks the five batches. Rejects, key violations and
+    still-pending games are written under ``reports_dir/_reports``."""
     if wanted is not None:
         wanted = bounded_broadcast(wanted.select("gameId").distinct())
         pages = restrict_to_keys(pages, wanted, "gameId")
     docs, rejects = parse_pages(pages)
     batches = build_batches(docs, player_info, rejects)
     pending = wanted.join(docs.select("gameId"), "gameId", "left_anti") if wanted is not None else None
-    _write_side_outputs(batches, out_dir, pending)
+    _write_side_outputs(batches, reports_dir, pending)
+    return batches
+
+
+def refresh(spark: SparkSession, pages: DataFrame, player_info: DataFrame,
+            tables: dict[str, DataFrame], out_dir: str, wanted: DataFrame | None = None) -> DataFrame:
+    """Parses ``pages`` (only those of ``wanted`` game ids when given),
+    checks the batches and merges them into ``tables``, writing the merged
+    tables and the reports to ``out_dir``."""
+    batches = prepare_batches(pages, player_info, out_dir, wanted)
     return merge_batches(spark, tables, batches, out_dir)
 
 
@@ -198,7 +208,7 @@ def page_backfill(spark: SparkSession, data_dir: str, tables_dir: str | None = N
 def _merge_one(spark: SparkSession, job: str, name: str, target: DataFrame, batch: Batch,
                keys: list[str], keep: list[str] | None = None, insert_only: bool = False) -> DataFrame:
     path = f"{new_output_dir(spark, job)}/{name}.parquet"
-    M.write_merge(target.select(_columns(name)), batch.rows, keys, path, keep=keep,
+    M.write_merge(target.select(table_columns(name)), batch.rows, keys, path, keep=keep,
                   batch_rows=batch.count, insert_only=insert_only)
     return spark.read.parquet(path)
 

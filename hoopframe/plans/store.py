@@ -1,0 +1,100 @@
+"""A stored-table layout that nightly merges update in place.
+
+Parquet files cannot be changed row by row, so a merge into a plain table
+writes a new copy of all of it; for a night's few games that means
+rewriting every stored player line. In this layout the game tables (games,
+team lines, player lines) are partitioned by ``gameBlock``, the game id
+without its last five digits (the id's game type and season digits). The
+block is a function of the key, so a key always lives in one partition, and
+the games of one night share a few blocks. A merge reads only the blocks its
+batch touches, stages their merged rows, and replaces just those partitions
+with a dynamic partition overwrite. The small dimensions (players, teams)
+are staged and rewritten whole.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from hoopframe.operators import merge as M
+from hoopframe.operators.schedule import selected_games
+from hoopframe.plans.refresh import REPORT_SCHEMA, TARGETS, Batch, prepare_batches, table_columns
+from hoopframe.session import new_output_dir
+from hoopframe.sources.tables import read_table, table_path
+
+BLOCK = "gameBlock"
+GAME_TABLES = {"games", "team_box", "player_box"}
+
+# Most game blocks one merge may touch; a full history touches one per game
+# type and season, far fewer than this.
+MAX_BLOCKS = 100_000
+
+
+def game_block(game_id: str = "gameId") -> Column:
+    """The partition of a game id: the id without its last five digits."""
+    return F.floor(F.col(game_id) / F.lit(100_000)).cast("bigint")
+
+
+def build_store(spark: SparkSession, data_dir: str, store_dir: str) -> DataFrame:
+    """Copies the five merge targets of ``data_dir`` into the store layout
+    and returns ``tableName, rowCount``."""
+    report = []
+    for name, _, _ in TARGETS:
+        df = read_table(spark, data_dir, name).select(table_columns(name))
+        path = table_path(store_dir, name)
+        if name in GAME_TABLES:
+            df.withColumn(BLOCK, game_block()).write.partitionBy(BLOCK).parquet(path)
+        else:
+            df.write.parquet(path)
+        report.append((name, spark.read.parquet(path).count()))
+    return spark.createDataFrame(report, "tableName string, rowCount bigint")
+
+
+def read_stored(spark: SparkSession, store_dir: str, name: str) -> DataFrame:
+    """A stored table with its columns in table order (no block column)."""
+    return spark.read.parquet(table_path(store_dir, name)).select(table_columns(name))
+
+
+def merge_in_place(spark: SparkSession, store_dir: str, name: str, batch: Batch, keys: list[str],
+                   keep: list[str] | None) -> dict[str, int]:
+    """Merges one checked batch into a stored table, replacing only the
+    partitions it touches; returns inserted, updated and rowsAfter."""
+    path = table_path(store_dir, name)
+    stage = f"{new_output_dir(spark, f'{name}-merge')}/{name}.parquet"
+    insert_only = keep is None
+    if name in GAME_TABLES:
+        blocks = [r[0] for r in batch.rows.select(game_block().alias("b")).distinct().limit(MAX_BLOCKS + 1).collect()]
+        if len(blocks) > MAX_BLOCKS:
+            raise ValueError(f"batch touches more than {MAX_BLOCKS} game blocks")
+        target = spark.read.parquet(path).filter(F.col(BLOCK).isin(blocks)).select(table_columns(name))
+        counts = M.write_merge(target, batch.rows, keys, stage, keep=keep, batch_rows=batch.count,
+                               insert_only=insert_only)
+        (spark.read.parquet(stage).withColumn(BLOCK, game_block())
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(BLOCK).parquet(path))
+    else:
+        target = read_stored(spark, store_dir, name)
+        counts = M.write_merge(target, batch.rows, keys, stage, keep=keep, batch_rows=batch.count,
+                               insert_only=insert_only)
+        spark.read.parquet(stage).write.mode("overwrite").parquet(path)
+    counts["rowsAfter"] = spark.read.parquet(path).count()
+    return counts
+
+
+def nightly_refresh_in_place(spark: SparkSession, data_dir: str, store_dir: str,
+                             as_of: dt.date = dt.date(2027, 1, 9), mode: str = "last_three_days",
+                             reports_dir: str | None = None) -> DataFrame:
+    """The nightly ingest merged into the store at ``store_dir`` in place:
+    same batches, checks, merge order and report as ``nightly_refresh``,
+    but only the touched partitions of the game tables are rewritten."""
+    reports_dir = reports_dir or new_output_dir(spark, "nightly_refresh_in_place")
+    wanted = selected_games(read_table(spark, data_dir, "league_schedule"), as_of, mode)
+    batches = prepare_batches(read_table(spark, data_dir, "game_pages"), read_table(spark, data_dir, "player_info"),
+                              reports_dir, wanted)
+    report = []
+    for name, keys, keep in TARGETS:
+        c = merge_in_place(spark, store_dir, name, getattr(batches, name), keys, keep)
+        report.append((name, c["inserted"], c["updated"], c["rowsAfter"]))
+    return spark.createDataFrame(report, REPORT_SCHEMA)

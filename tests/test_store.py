@@ -1,0 +1,45 @@
+"""The in-place store: a nightly merge that rewrites only touched game
+blocks ends in the same tables and report as the full-copy merge, and a
+rerun changes nothing."""
+
+from __future__ import annotations
+
+import os
+import tempfile
+
+import pytest
+
+from hoopframe.plans import refresh, store
+from hoopframe.sources.tables import read_table
+from tests.oracle import rows
+
+
+def _fresh() -> str:
+    return tempfile.mkdtemp(prefix="store-", dir=os.environ.get("TMPDIR", "/tmp"))
+
+
+@pytest.mark.parametrize("where", ["sf001", "odd_dir"])
+def test_in_place_nightly_equals_full_copy(spark, request, where):
+    d = request.getfixturevalue(where)
+    full_dir, store_dir = _fresh(), _fresh()
+    store.build_store(spark, d, store_dir)
+    want = {r["tableName"]: tuple(r) for r in refresh.nightly_refresh(spark, d, out_dir=full_dir).collect()}
+    got = {r["tableName"]: tuple(r) for r in store.nightly_refresh_in_place(spark, d, store_dir).collect()}
+    assert got == want
+    for name, _, _ in refresh.TARGETS:
+        assert rows(store.read_stored(spark, store_dir, name).toPandas()) == \
+            rows(read_table(spark, full_dir, name).toPandas()), name
+    again = {r["tableName"]: r for r in store.nightly_refresh_in_place(spark, d, store_dir).collect()}
+    for name, r in again.items():
+        assert r["inserted"] == 0 and r["rowsAfter"] == want[name][3], name
+
+
+def test_untouched_blocks_keep_their_files(spark, sf001):
+    store_dir = _fresh()
+    store.build_store(spark, sf001, store_dir)
+    path = os.path.join(store_dir, "player_box.parquet")
+    before = {b: sorted(os.listdir(os.path.join(path, b))) for b in os.listdir(path) if b.startswith("gameBlock=")}
+    store.nightly_refresh_in_place(spark, sf001, store_dir)
+    after = {b: sorted(os.listdir(os.path.join(path, b))) for b in os.listdir(path) if b.startswith("gameBlock=")}
+    unchanged = [b for b in before if after.get(b) == before[b]]
+    assert len(unchanged) >= len(before) - 3
