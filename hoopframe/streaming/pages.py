@@ -8,8 +8,8 @@ Both jobs keep, per game, the newest usable page seen so far in a streaming
 aggregation (state in the session's state store). The order is by
 ``(fetchedAt, fetchId)``, not by arrival, so a page that lands late with an
 older fetch time never moves a game back. Each micro-batch's output goes to
-a folder named by its batch id and is overwritten when the batch is
-replayed, which makes a replay change nothing.
+a folder named by its batch id; a replayed batch finds its output complete
+and writes nothing, so a replay changes nothing.
 """
 
 from __future__ import annotations
@@ -49,6 +49,20 @@ def usable_pages(pages: DataFrame) -> DataFrame:
             .filter(F.col("outcome") == OK).select("gameId", "fetchId", "fetchedAt", "doc"))
 
 
+def write_batch_once(df: DataFrame, path: str) -> None:
+    """Writes a micro-batch's output to its own folder unless a complete
+    output is already there (a replay after a restart), so a replay changes
+    nothing and no earlier file is ever removed. An attempt that failed
+    before its commit left only hidden temporary files, which readers
+    ignore; the new attempt is added beside them."""
+    try:
+        df.sparkSession.read.parquet(path)
+        return
+    except AnalysisException:
+        pass
+    df.write.mode("append").parquet(path)
+
+
 def _run(query_writer, checkpoint: str) -> None:
     q = query_writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     q.awaitTermination()
@@ -93,7 +107,7 @@ def live_score_stream(spark: SparkSession, pages_dir: str, out_dir: str | None =
     updates = f"{out_dir}/updates"
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{updates}/batch={batch_id}")
+        write_batch_once(batch, f"{updates}/batch={batch_id}")
 
     agg = live_scores(page_stream(spark, pages_dir, pattern, max_files_per_trigger))
     _run(agg.writeStream.outputMode("update").foreachBatch(write), f"{out_dir}/checkpoint")
@@ -133,7 +147,7 @@ def incremental_page_refresh(spark: SparkSession, data_dir: str, out_dir: str |
         clean, _ = M.resolve_batch(facts, ["gameId"])
         clean = clean.cache()
         merged = M.upsert(prev.select(names(GAMES_COLUMNS)), clean, ["gameId"], keep)
-        merged.write.mode("overwrite").parquet(f"{versions}/v={batch_id}")
+        write_batch_once(merged, f"{versions}/v={batch_id}")
         clean.unpersist()
 
     agg = latest_facts(page_stream(spark, pages_dir or data_dir, pattern, max_files_per_trigger))

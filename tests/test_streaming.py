@@ -91,3 +91,11 @@ def test_live_scores_ignore_batch_boundaries_and_restarts(spark, sf001):
         got = streams.live_score_stream(spark, staged, out_dir=out, max_files_per_trigger=1)
     _same(got, _live_by_batch(spark, sf001))
     assert jobs.latest_usable_pages(spark, sf001).count() == got.count()
+
+
+def test_a_replayed_batch_write_changes_nothing(spark):
+    path = f"{_fresh()}/batch=3"
+    first = spark.createDataFrame([(1, "a")], "gameId long, v string")
+    streams.write_batch_once(first, path)
+    streams.write_batch_once(spark.createDataFrame([(1, "b"), (2, "c")], "gameId long, v string"), path)
+    assert [tuple(r) for r in spark.read.parquet(path).collect()] == [(1, "a")]
