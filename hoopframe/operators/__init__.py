@@ -1,2 +1,3 @@
 """DataFrame operators: flattening game documents, keyed merges, published
-views, player profiles, data-quality checks and analytics."""
+views, player profiles, schedule selection, data-quality checks, analytics,
+ratings and live-game timelines."""

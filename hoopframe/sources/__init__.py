@@ -1 +1,2 @@
-"""Table reads, landed-page parsing and the CSV, SQL and layout sinks."""
+"""Table reads (Parquet, and JDBC landing), landed-page parsing and the CSV,
+SQL and layout sinks."""
