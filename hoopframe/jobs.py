@@ -298,3 +298,7 @@ def live_game_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def franchise_era_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return Q.franchise_era_gaps(_t(spark, data_dir, "team_histories"), _t(spark, data_dir, "games"))
+
+
+def player_rejects_by_game(spark: SparkSession, data_dir: str) -> DataFrame:
+    return FL.player_rejects_by_game(_docs(spark, data_dir))

@@ -204,6 +204,16 @@ def player_rejects(docs: DataFrame) -> DataFrame:
             .select("gameId", "side", "rosterIndex", "rawPersonId", F.lit("bad_person_id").alias("reason")))
 
 
+def player_rejects_by_game(docs: DataFrame) -> DataFrame:
+    """Per game document: roster entries on both sides and how many of them
+    cannot be loaded for a bad person id, to watch page quality night by
+    night. Games whose entries all load are listed with zero rejects."""
+    _, pid = _person_id(F.col("entry"))
+    entries = roster_entries(docs).select("gameId", pid.isNull().alias("_bad"))
+    return entries.groupBy("gameId").agg(
+        F.count(F.lit(1)).alias("entries"), F.count_if("_bad").alias("rejected"))
+
+
 def distinct_teams(docs: DataFrame) -> DataFrame:
     """Distinct team ids seen on either side of the documents."""
     d = F.col("doc")

@@ -279,3 +279,17 @@ def test_live_game_timeline(spark, where):
             want.append((gid, fid, t, st, per, hs, as_, dh, da))
             prev = (hs, as_)
     assert rows(jobs.live_game_timeline(spark, where).toPandas()) == _sorted(want)
+
+
+def test_player_rejects_by_game(spark, where):
+    want = []
+    for doc in _latest_docs(_pages(spark, where)):
+        entries = bad = 0
+        for key in ("homeTeam", "awayTeam"):
+            players = _get(doc, key, "players")
+            for e in players if isinstance(players, list) else []:
+                entries += 1
+                bad += _person(e)[1] is None
+        if entries:
+            want.append((_game_id(doc), entries, bad))
+    assert rows(jobs.player_rejects_by_game(spark, where).toPandas()) == _sorted(want)
