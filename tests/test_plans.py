@@ -54,7 +54,8 @@ READ_ONLY = [
     "player_box_scores", "player_rejects", "roster_union", "distinct_teams", "first_seen_players",
     "player_profiles", "player_match_split", "clean_player_info", "duplicate_biographies", "game_teams",
     "detailed_games", "detailed_team_stats", "detailed_player_stats", "date_bounds", "team_history_coverage",
-    "box_score_consistency", "stat_sanity_violations", "team_line_pairing",
+    "box_score_consistency", "stat_sanity_violations", "team_line_pairing", "franchise_era_gaps",
+    "player_rejects_by_game",
 ]
 USES_PYTHON = {"player_profiles", "clean_player_info"}
 
