@@ -98,17 +98,22 @@ def yes_flag(c: Column | str) -> Column:
     return _col(c).eqNullSafe(F.lit("Y"))
 
 
-def team_minutes(c: Column | str) -> Column:
-    """Whole minutes of a team or game clock text: the integer before the colon
-    of text with exactly one colon (``240:00`` -> 240), or the number between
-    ``T`` and ``M`` of ISO text (``PT240M00.00S`` -> 240); anything else,
+def clock_minutes(c: Column | str) -> Column:
+    """Minutes of a team or game clock text: the integer before the colon of
+    text with exactly one colon (``240:00`` -> 240), or the number between
+    ``T`` and ``M`` of ISO text (``PT48.5M`` -> 48.5); anything else,
     ``PT30S`` included, is NULL."""
     c = _col(c)
     one_colon = F.size(F.split(c, ":", -1)) == 2
     clock = F.when(one_colon, F.split_part(c, F.lit(":"), F.lit(1)).try_cast("int"))
     iso = F.when(c.startswith("PT") & c.contains("M"),
-                 F.regexp_extract(c, r"^PT(.*?)M", 1).try_cast("double").try_cast("int"))
-    return F.coalesce(clock, iso).cast("int")
+                 F.regexp_extract(c, r"^PT(.*?)M", 1).try_cast("double"))
+    return F.coalesce(clock.cast("double"), iso)
+
+
+def team_minutes(c: Column | str) -> Column:
+    """``clock_minutes`` without the fraction."""
+    return clock_minutes(c).try_cast("int")
 
 
 def game_duration(team_minutes_text: Column | str, duration_text: Column | str) -> Column:
@@ -117,8 +122,8 @@ def game_duration(team_minutes_text: Column | str, duration_text: Column | str)
     or more cover five players, so they are divided by 5."""
     m = _col(team_minutes_text)
     text = F.when(m.isNull() | (m == ""), _col(duration_text)).otherwise(m)
-    mins = team_minutes(text).cast("decimal(6,3)")
-    return F.when(mins >= 120, mins / 5).otherwise(mins).cast("decimal(6,3)")
+    mins = clock_minutes(text)
+    return F.when(mins >= 120, mins / 5).otherwise(mins).try_cast("decimal(6,3)")
 
 
 def player_minutes(c: Column | str) -> Column:

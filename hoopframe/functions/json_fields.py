@@ -38,11 +38,6 @@ def jlong(v: Column | str, path: str) -> Column:
     return F.coalesce(t.try_cast("bigint"), t.try_cast("double").try_cast("bigint"))
 
 
-def jvariant(v: Column | str, path: str) -> Column:
-    """The sub-document at ``path``, still as a VARIANT."""
-    return F.try_variant_get(_col(v), path, "variant")
-
-
 def jarray(v: Column | str, path: str) -> Column:
     """The JSON array at ``path`` as ``array<variant>``; NULL if not an array."""
     return F.try_variant_get(_col(v), path, "array<variant>")

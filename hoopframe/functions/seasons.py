@@ -10,7 +10,3 @@ from pyspark.sql import functions as F
 def season_of(game_date: Column | str) -> Column:
     d = F.col(game_date) if isinstance(game_date, str) else game_date
     return F.when(F.month(d) >= 7, F.year(d)).otherwise(F.year(d) - 1).cast("int")
-
-
-# The same rule in SQL, for the reference queries.
-SEASON_SQL = "(CASE WHEN month(g.gameDate) >= 7 THEN year(g.gameDate) ELSE year(g.gameDate) - 1 END)"

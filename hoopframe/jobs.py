@@ -49,6 +49,14 @@ def latest_usable_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.latest_usable_pages(_t(spark, data_dir, "game_pages"))
 
 
+def page_retry_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    return S.page_retry_list(_t(spark, data_dir, "league_schedule"), _t(spark, data_dir, "game_pages"))
+
+
+def null_key_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    return FL.null_key_rejects(_docs(spark, data_dir))
+
+
 def fetch_run_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return Q.fetch_run_report(_t(spark, data_dir, "game_pages"))
 
@@ -279,10 +287,6 @@ def player_team_stints(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.player_team_stints(_t(spark, data_dir, "player_box"), _t(spark, data_dir, "games"))
 
 
-def elo_team_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return R.elo_team_ratings(_t(spark, data_dir, "games"))
-
-
 def win_probability_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.win_probability_model(_t(spark, data_dir, "games"), _t(spark, data_dir, "team_box"))
 

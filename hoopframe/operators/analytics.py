@@ -497,7 +497,7 @@ def comeback_wins(team_box: DataFrame) -> DataFrame:
     """Team wins after trailing at the end of the third quarter. Only games
     with exactly two lines of different teams count; each game's two lines
     meet in one hash aggregate on ``gameId``."""
-    three = F.col("q1Points") + F.col("q2Points") + F.col("q3Points")
+    three = F.col("q1Points").cast("bigint") + F.col("q2Points") + F.col("q3Points")
     line = F.struct("teamId", three.alias("q3"), "win")
     pairs = (team_box.groupBy("gameId")
              .agg(F.count(F.lit(1)).alias("_n"), F.min(line).alias("a"), F.max(line).alias("b"))

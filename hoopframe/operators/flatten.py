@@ -142,11 +142,6 @@ def team_box_scores(docs: DataFrame) -> DataFrame:
             .select(names(TEAM_LINE_COLUMNS)))
 
 
-def _valid_person_id(raw: Column) -> Column:
-    # A JSON integer, or text made only of digits.
-    return raw.rlike(r"^-?[0-9]+$")
-
-
 def roster_entries(docs: DataFrame) -> DataFrame:
     """Every player entry of both sides, in roster order, duplicates kept:
     ``gameId, side, rosterIndex, teamId, entry`` (the entry as VARIANT)."""
@@ -160,10 +155,11 @@ def roster_entries(docs: DataFrame) -> DataFrame:
 
 
 def _person_id(entry: Column) -> tuple[Column, Column]:
+    """The person id as text, and as a number when it is a JSON integer or
+    text of digits. ``7.0`` and ``1e3`` are neither."""
     raw = jtext(entry, "$.personId")
-    is_text = F.try_variant_get(entry, "$.personId", "variant").isNotNull() & \
-        F.schema_of_variant(F.try_variant_get(entry, "$.personId", "variant")).startswith("STRING")
-    valid = F.when(is_text, raw.rlike(r"^[0-9]+$")).otherwise(_valid_person_id(raw))
+    kind = F.schema_of_variant(F.try_variant_get(entry, "$.personId", "variant"))
+    valid = (kind == "BIGINT") | kind.startswith("STRING") & raw.rlike(r"^[0-9]+$")
     return raw, F.when(valid, raw.try_cast("bigint"))
 
 
@@ -214,6 +210,27 @@ def player_rejects_by_game(docs: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("entries"), F.count_if("_bad").alias("rejected"))
 
 
+def null_key_rejects(docs: DataFrame) -> DataFrame:
+    """Rows of the games, team and player batches that lack part of their key
+    and so are kept out of the merges: per page and table, their number and
+    the missing parts. Other rows of the same page are merged."""
+    d = F.col("doc")
+    game = F.when(_game_id(d).isNull(), F.lit("gameId"))
+    sides = [F.struct(F.lit("team_box").alias("tableName"), F.array(
+        game, F.when(jlong(d, f"$.{key}.teamId").isNull(), F.lit("teamId"))).alias("missing")) for key in SIDES.values()]
+    whole = docs.select("fetchId", "gameId", F.inline(F.array(
+        F.struct(F.lit("games").alias("tableName"), F.array(game).alias("missing")), *sides)))
+    players = F.concat(*[F.coalesce(jarray(d, f"$.{key}.players"), F.array().cast("array<variant>"))
+                         for key in SIDES.values()])
+    entries = docs.select("fetchId", "gameId", game.alias("_game"), F.explode(players).alias("entry")).select(
+        "fetchId", "gameId", F.lit("player_box").alias("tableName"),
+        F.array("_game", F.when(_person_id(F.col("entry"))[1].isNull(), F.lit("personId"))).alias("missing"))
+    lacking = whole.unionByName(entries).withColumn("missing", F.array_compact("missing")).filter(F.size("missing") > 0)
+    return lacking.groupBy("fetchId", "tableName", "gameId").agg(
+        F.count(F.lit(1)).alias("rejectedRows"),
+        F.sort_array(F.array_distinct(F.flatten(F.collect_set("missing")))).alias("missingKeys"))
+
+
 def distinct_teams(docs: DataFrame) -> DataFrame:
     """Distinct team ids seen on either side of the documents."""
     d = F.col("doc")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hoopframe.functions.json_fields import jint
+from hoopframe.session import reliable_checkpoint
 from hoopframe.sources.pages import OK, classify_pages
 
 TIMELINE_COLUMNS = ["gameId", "fetchId", "fetchedAt", "gameStatus", "period", "homeScore", "awayScore",
@@ -33,8 +34,8 @@ def live_game_timeline(pages: DataFrame) -> DataFrame:
     are cut into (game, hour of fetch) chunks: inside a chunk a lag window
     gives the previous page, and a chunk's first page takes the last page
     of the game's closest earlier chunk from a frame with one row per
-    chunk."""
-    polls = usable_polls(pages).withColumn("_hour", F.date_trunc("hour", "fetchedAt"))
+    chunk. The narrow polls are written once and serve both steps."""
+    polls = reliable_checkpoint(usable_polls(pages), "polls").withColumn("_hour", F.date_trunc("hour", "fetchedAt"))
     order = [F.col("fetchedAt"), F.col("fetchId")]
     w = Window.partitionBy("gameId", "_hour").orderBy(*order)
     out = (polls.withColumn("_prevHome", F.lag("homeScore").over(w))

@@ -65,14 +65,6 @@ def resolve_batch(batch: DataFrame, keys: list[str]) -> tuple[DataFrame, DataFra
     return clean_rows(groups, batch.columns, keys), violation_rows(groups, keys)
 
 
-def null_key_rows(batch: DataFrame, keys: list[str]) -> DataFrame:
-    """Batch rows with a NULL key part; such rows can never be merged."""
-    cond = F.lit(False)
-    for k in keys:
-        cond = cond | F.col(k).isNull()
-    return batch.filter(cond)
-
-
 def _maybe_broadcast(df: DataFrame, rows: int) -> DataFrame:
     return F.broadcast(df) if rows <= BROADCAST_BATCH_ROWS else df
 
@@ -101,28 +93,11 @@ def upsert(target: DataFrame, batch: DataFrame, keys: list[str],
     return untouched.unionByName(updated.select(target.columns))
 
 
-def merge_counts(target: DataFrame, batch: DataFrame, keys: list[str]) -> DataFrame:
-    """``inserted`` and ``updated`` key counts of a batch against a target:
-    keys absent from the target and keys present in it."""
-    flagged = batch.select(*keys).join(
-        target.select(*keys).withColumn("_present", F.lit(True)), keys, "left")
-    return flagged.agg(
-        F.count_if(F.col("_present").isNull()).alias("inserted"),
-        F.count_if(F.col("_present")).alias("updated"))
-
-
-def insert_new(target: DataFrame, ids: DataFrame, keys: list[str]) -> DataFrame:
-    """Adds unseen keys to ``target`` with its other columns NULL; existing
-    rows are never updated."""
-    new = ids.select(*keys).distinct().join(target.select(*keys), keys, "left_anti")
-    return target.unionByName(new, allowMissingColumns=True).select(target.columns)
-
-
 def write_merge(target: DataFrame, batch: DataFrame, keys: list[str], path: str,
                 keep: list[str] | None = None, batch_rows: int | None = None,
                 insert_only: bool = False) -> dict[str, int]:
-    """Merges ``batch`` into ``target`` (``upsert``, or ``insert_new`` when
-    ``insert_only``), writes the result to ``path`` and returns
+    """Merges ``batch`` into ``target`` (as ``upsert`` does, or only its
+    new keys when ``insert_only``), writes the result to ``path`` and returns
     ``inserted`` (batch keys absent from the target), ``updated`` (batch
     keys present in it) and ``rowsAfter``.
 

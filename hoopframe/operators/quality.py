@@ -50,7 +50,8 @@ def franchise_era_gaps(histories: DataFrame, games: DataFrame) -> DataFrame:
         return histories.sparkSession.createDataFrame([], "teamId bigint, year int, eras bigint")
     span = (histories.groupBy("teamId")
             .agg(F.min("yearFounded").alias("_lo"), F.max(F.coalesce("yearActiveTill", F.lit(1 << 30))).alias("_hi"))
-            .select("teamId", F.explode(F.sequence("_lo", F.least("_hi", F.lit(last)))).alias("year")))
+            .withColumn("_hi", F.least("_hi", F.lit(last))).filter("_lo <= _hi")
+            .select("teamId", F.explode(F.sequence("_lo", "_hi")).alias("year")))
     eras = bounded_broadcast(histories.filter(F.col("yearFounded").isNotNull() & F.col("yearActiveTill").isNotNull())
                              .select(F.col("teamId").alias("_tid"), "yearFounded", "yearActiveTill"))
     cond = (span["teamId"] == eras["_tid"]) & span["year"].between(eras["yearFounded"], eras["yearActiveTill"])
@@ -76,8 +77,8 @@ def box_score_consistency(team_box: DataFrame, player_box: DataFrame) -> DataFra
     pre-aggregated per (game, team) before the join."""
     pp = player_box.groupBy("gameId", "teamId").agg(
         F.sum("points").alias("playerPoints"), F.count(F.lit(1)).alias("playerLines"))
-    qsum = F.col("q1Points") + F.col("q2Points") + F.col("q3Points") + F.col("q4Points")
-    t = team_box.select("gameId", "teamId", "points", "numMinutes", qsum.cast("int").alias("quarterPoints")) \
+    qsum = sum((F.col(f"q{i}Points").cast("bigint") for i in (2, 3, 4)), F.col("q1Points").cast("bigint"))
+    t = team_box.select("gameId", "teamId", "points", "numMinutes", qsum.alias("quarterPoints")) \
         .join(pp, ["gameId", "teamId"], "left")
     bad = (F.col("playerPoints").isNull() | ~F.col("points").eqNullSafe(F.col("playerPoints"))
            | ((F.col("numMinutes") == 240) & F.col("quarterPoints").isNotNull()
@@ -90,7 +91,7 @@ BOX_SCORE_CONSISTENCY_SQL = """
 WITH pp AS (SELECT gameId, teamId, CAST(sum(points) AS BIGINT) AS playerPoints, count(*) AS playerLines
             FROM player_box GROUP BY gameId, teamId),
 t AS (SELECT t.gameId, t.teamId, t.points, t.numMinutes,
-             CAST(t.q1Points + t.q2Points + t.q3Points + t.q4Points AS INT) AS quarterPoints,
+             CAST(t.q1Points AS BIGINT) + t.q2Points + t.q3Points + t.q4Points AS quarterPoints,
              pp.playerPoints, coalesce(pp.playerLines, 0) AS playerLines
       FROM team_box t LEFT JOIN pp ON pp.gameId = t.gameId AND pp.teamId = t.teamId)
 SELECT gameId, teamId, points, playerPoints, playerLines, quarterPoints FROM t
@@ -105,7 +106,9 @@ _COUNTS = ["fieldGoalsMade", "fieldGoalsAttempted", "threePointersMade", "threeP
 
 
 def _sanity_rules() -> dict[str, object]:
-    c = F.col
+    def c(name):  # sums of large counts don't fit an int
+        return F.col(name).cast("bigint")
+
     return {
         "fg_made_gt_att": c("fieldGoalsMade") > c("fieldGoalsAttempted"),
         "three_made_gt_att": c("threePointersMade") > c("threePointersAttempted"),
@@ -153,13 +156,13 @@ RELATIONS = [
 
 def orphan_references(tables: dict[str, DataFrame]) -> DataFrame:
     """Rows pointing at ids missing from the referenced table, per relation;
-    NULL ids are not orphans. Orphans are pre-counted per id, so the
-    distinct count needs no second shuffle of the rows."""
+    NULL ids are not orphans. Rows are counted per id before the join, so an
+    id that very many rows share takes part as one row."""
     parts = []
     for name, left, lcol, right, rcol in RELATIONS:
         ids = tables[right].select(F.col(rcol).alias("_id")).distinct()
         per_id = (tables[left].select(F.col(lcol).alias("_id")).filter(F.col("_id").isNotNull())
-                  .join(ids, "_id", "left_anti").groupBy("_id").agg(F.count(F.lit(1)).alias("_n")))
+                  .groupBy("_id").agg(F.count(F.lit(1)).alias("_n")).join(ids, "_id", "left_anti"))
         parts.append(per_id.agg(F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("orphanRows"),
                                 F.count(F.lit(1)).alias("orphanIds"))
                      .select(F.lit(name).alias("relation"), "orphanRows", "orphanIds"))

@@ -1,120 +1,16 @@
-"""Team ratings by replaying games in date order, and a learned win
-probability from the quarter-by-quarter score margin."""
+"""A learned win probability from the quarter-by-quarter score margin."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hoopframe.functions.seasons import season_of
-from hoopframe.session import reliable_checkpoint
-
-# Elo settings: every team starts at 1500, the K factor is 20 and the home
-# side gets a 100-point bonus in the expected score.
-ELO_START = 1500.0
-ELO_K = 20.0
-ELO_HOME_BONUS = 100.0
-ELO_SCALE = 400.0
-
-# Most games replayed in one sequential task. Seasons are grouped into chunks
-# up to this size; the chunks run one after another, handing on the small
-# per-team rating table.
-ELO_CHUNK_GAMES = 2_000_000
-
-# Ratings are kept per team; more teams than this means the input is not a
-# league table, and the carried state would no longer be small.
-ELO_MAX_TEAMS = 1_000_000
-
-RATING_SCHEMA = "teamId bigint, rating double, games bigint"
-
-
-def rated_games(games: DataFrame) -> DataFrame:
-    """Games the replay uses: a date, both team ids and both scores."""
-    return games.filter(
-        F.col("gameDate").isNotNull() & F.col("hometeamId").isNotNull() & F.col("awayteamId").isNotNull()
-        & F.col("homeScore").isNotNull() & F.col("awayScore").isNotNull()
-    ).select("gameId", "gameDate", "hometeamId", "awayteamId", "homeScore", "awayScore",
-             season_of("gameDate").alias("season"))
-
-
-def _season_chunks(season_counts: list[tuple[int, int]], max_games: int) -> list[tuple[int, int]]:
-    """Consecutive season ranges ``(first, last)`` of at most ``max_games``
-    games each (a single larger season forms its own chunk)."""
-    chunks, start, size, last = [], None, 0, None
-    for season, n in sorted(season_counts):
-        if start is not None and size + n > max_games:
-            chunks.append((start, last))
-            start, size = None, 0
-        if start is None:
-            start = season
-        size += n
-        last = season
-    if start is not None:
-        chunks.append((start, last))
-    return chunks
-
-
-def _replay(state: dict[int, tuple[float, int]]):
-    """A ``mapInPandas`` function replaying one chunk's games, which arrive
-    in one partition sorted by (gameDate, gameId), from ``state``; it
-    yields the updated rating and game count of every team it has seen."""
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        ratings = {k: v[0] for k, v in state.items()}
-        played = {k: v[1] for k, v in state.items()}
-        for b in batches:
-            for h, a, hs, as_ in zip(b["hometeamId"].tolist(), b["awayteamId"].tolist(),
-                                     b["homeScore"].tolist(), b["awayScore"].tolist()):
-                rh, ra = ratings.get(h, ELO_START), ratings.get(a, ELO_START)
-                expected = 1.0 / (1.0 + 10.0 ** ((ra - rh - ELO_HOME_BONUS) / ELO_SCALE))
-                score = 1.0 if hs > as_ else (0.0 if hs < as_ else 0.5)
-                delta = ELO_K * (score - expected)
-                ratings[h], ratings[a] = rh + delta, ra - delta
-                played[h] = played.get(h, 0) + 1
-                played[a] = played.get(a, 0) + 1
-        yield pd.DataFrame({"teamId": list(ratings), "rating": [ratings[t] for t in ratings],
-                            "games": [played[t] for t in ratings]})
-
-    return run
-
-
-def elo_team_ratings(games: DataFrame, max_chunk_games: int = ELO_CHUNK_GAMES) -> DataFrame:
-    """Final Elo rating and games played of every team, replaying all games
-    in (gameDate, gameId) order.
-
-    Each game's update depends on both teams' ratings after their previous
-    games, so the replay is sequential by nature. The seasons are cut into
-    chunks of bounded size (when there is more than one, the projected games
-    are first written sorted by season), and each chunk is sorted and
-    replayed in one task that starts from the ratings the previous chunk
-    handed on. Only the rating table, one row per team, moves between
-    chunks.
-    """
-    spark = games.sparkSession
-    rated = rated_games(games)
-    counts = [(r["season"], r["n"]) for r in rated.groupBy("season").agg(F.count(F.lit(1)).alias("n")).collect()]
-    chunks = _season_chunks(counts, max_chunk_games)
-    if len(chunks) > 1:
-        # Written once sorted by season, so each chunk's season filter skips
-        # the files and row groups of other seasons by their statistics.
-        rated = reliable_checkpoint(rated.orderBy("season", "gameDate", "gameId"), "elo-games")
-    state: dict[int, tuple[float, int]] = {}
-    for first, last in chunks:
-        chunk = (rated.filter(F.col("season").between(first, last))
-                 .select("gameId", "gameDate", "hometeamId", "awayteamId", "homeScore", "awayScore")
-                 .repartition(1).sortWithinPartitions("gameDate", "gameId"))
-        rows = chunk.mapInPandas(_replay(state), RATING_SCHEMA).limit(ELO_MAX_TEAMS + 1).collect()
-        if len(rows) > ELO_MAX_TEAMS:
-            raise ValueError(f"{len(rows)} teams exceed the rating table bound {ELO_MAX_TEAMS}")
-        state = {r["teamId"]: (r["rating"], r["games"]) for r in rows}
-    return spark.createDataFrame([(k, v[0], v[1]) for k, v in sorted(state.items())], RATING_SCHEMA)
-
+#: L2 penalty of the model, and the least weight of a third-quarter point.
+PENALTY = 0.01
+LEAST_SLOPE = 1e-3
+#: Stands for no bound; an infinite one fails on a margin that never varies.
+FREE = 1e6
 
-# --------------------------------------------------------------------------
-# Win probability
 
 def margin_examples(games: DataFrame, team_box: DataFrame) -> DataFrame:
     """One row per usable game: ``gameId, m1, m2, m3`` (home minus away
@@ -156,17 +52,27 @@ def win_probability_model(games: DataFrame, team_box: DataFrame) -> DataFrame:
     """Home win probability of every held-out game from a logistic
     regression on the three quarter margins, trained on the other games.
 
-    Training is Spark ML's distributed L-BFGS; scoring is a narrow
-    projection. Without regularisation the fitted coefficient of the
-    third-quarter margin is positive, so probabilities rise with it."""
+    Every training game also teaches its mirror image, with both teams
+    swapped, so that few or one-sided games still show both outcomes. The
+    third-quarter margin's coefficient has a positive lower bound, so that
+    probabilities rise with it. Training is Spark ML's distributed L-BFGS;
+    scoring is a narrow projection. Without training games every probability
+    is one half."""
     from pyspark.ml.classification import LogisticRegression
     from pyspark.ml.feature import VectorAssembler
     from pyspark.ml.functions import vector_to_array
+    from pyspark.ml.linalg import Matrices
 
     ex = margin_examples(games, team_box)
-    feats = VectorAssembler(inputCols=["m1", "m2", "m3"], outputCol="features").transform(ex)
-    train = feats.filter(~held_out(F.col("gameId")))
-    test = feats.filter(held_out(F.col("gameId")))
-    model = LogisticRegression(featuresCol="features", labelCol="label", maxIter=100, regParam=0.0).fit(train)
+    margins = ["m1", "m2", "m3"]
+    feats = VectorAssembler(inputCols=margins, outputCol="features")
+    known = ex.filter(~held_out(F.col("gameId"))).select(*margins, "label")
+    mirrored = known.select(*[(-F.col(m)).alias(m) for m in margins], (1 - F.col("label")).alias("label"))
+    train, test = feats.transform(known.unionByName(mirrored)), feats.transform(ex.filter(held_out(F.col("gameId"))))
+    if train.isEmpty():
+        return test.select("gameId", F.lit(0.5).alias("homeWinProbability"))
+    model = LogisticRegression(
+        featuresCol="features", labelCol="label", maxIter=100, regParam=PENALTY,
+        lowerBoundsOnCoefficients=Matrices.dense(1, 3, [-FREE, -FREE, LEAST_SLOPE])).fit(train)
     scored = model.transform(test)
     return scored.select("gameId", vector_to_array("probability")[1].alias("homeWinProbability"))

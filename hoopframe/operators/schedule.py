@@ -8,9 +8,14 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hoopframe.functions.cleaning import game_id_text
+from hoopframe.session import reliable_checkpoint
 from hoopframe.sources.pages import OK, classify_pages
 from hoopframe.sources.tables import bounded_broadcast, restrict_to_keys
 
+# Fetches of one game within a nightly run.
+MAX_ATTEMPTS = 3
+
 MODES = ["yesterday", "today", "tomorrow", "last_three_days"]
 
 
@@ -54,6 +59,31 @@ def pending_games(schedule: DataFrame, pages: DataFrame, as_of: dt.date,
     return wanted.join(found, "gameId", "left_anti")
 
 
+def page_retry_list(schedule: DataFrame, pages: DataFrame) -> DataFrame:
+    """For every nightly run, the wanted games that it has no usable page of.
+
+    A run is a UTC date on which pages were fetched. It wants the games of the
+    three days before and fetches them anew, so usable pages of other nights
+    don't count. Each row has the attempts so far, what the last one gave, the
+    game's id in page addresses, and whether another attempt is due
+    (``retry``); after ``MAX_ATTEMPTS`` the run gives the game up."""
+    fetched = reliable_checkpoint(
+        classify_pages(pages.select("fetchId", "gameId", "attempt", "status", "fetchedAt", "html"))
+        .select(F.to_date("fetchedAt").alias("runDate"), "gameId", "attempt", "status", "fetchedAt", "fetchId", "outcome"),
+        "fetches")
+    played = F.to_date("gameDateTimeEst")
+    wanted = schedule.select("gameId", F.explode(F.array(*[F.date_add(played, n) for n in (1, 2, 3)])).alias("runDate"))
+    wanted = wanted.distinct().join(fetched.select("runDate").distinct(), "runDate")
+    tried = fetched.groupBy("runDate", "gameId").agg(
+        F.max("attempt").alias("_attempts"), F.count_if(F.col("outcome") == OK).alias("_usable"),
+        F.max(F.struct("fetchedAt", "fetchId", "outcome", "status")).alias("_last"))
+    attempts = F.coalesce("_attempts", F.lit(0))
+    return (wanted.join(tried, ["runDate", "gameId"], "left").filter(F.coalesce("_usable", F.lit(0)) == 0)
+            .select("runDate", "gameId", game_id_text("gameId").alias("pageId"), attempts.cast("int").alias("attempts"),
+                    F.col("_last.outcome").alias("lastOutcome"), F.col("_last.status").alias("lastStatus"),
+                    (attempts < MAX_ATTEMPTS).alias("retry")))
+
+
 def schedule_conflicts(schedule: DataFrame) -> DataFrame:
     """Game ids with repeated, rescheduled or untimed entries. Exact copies
     are found by grouping on every column first (NULLs equal)."""

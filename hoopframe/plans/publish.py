@@ -4,6 +4,7 @@ insert dump of every table, and the recency layout of the games table."""
 from __future__ import annotations
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,11 +43,12 @@ def publish_exports(spark: SparkSession, data_dir: str, out_dir: str | None = No
     def t(name):
         return read_table(spark, data_dir, name)
 
-    gt = reliable_checkpoint(V.game_teams(t("games"), t("team_histories")))
+    with ThreadPoolExecutor(1) as pool:  # only the three views wait for the names, and fail with them
+        named = pool.submit(lambda: reliable_checkpoint(V.game_teams(t("games"), t("team_histories"))))
     exports = [
-        ("Games", lambda: V.detailed_games(gt, t("games")), _newest()),
-        ("TeamStatistics", lambda: V.detailed_team_stats(gt, t("team_box")), _newest("teamId")),
-        ("PlayerStatistics", lambda: V.detailed_player_stats(gt, t("player_box"), t("players")),
+        ("Games", lambda: V.detailed_games(named.result(), t("games")), _newest()),
+        ("TeamStatistics", lambda: V.detailed_team_stats(named.result(), t("team_box")), _newest("teamId")),
+        ("PlayerStatistics", lambda: V.detailed_player_stats(named.result(), t("player_box"), t("players")),
          _newest("personId")),
     ] + [(name, (lambda n=table: t(n)), None) for name, table in PLAIN_EXPORTS]
     def export(name, build, order):
@@ -69,13 +71,14 @@ def insert_lines(df: DataFrame, table: str) -> DataFrame:
 def sql_insert_dump(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Writes one folder of INSERT statements per table to
     ``out_dir/<table>.sql`` and returns ``tableName, line`` for all of them,
-    read back from what was written so the lines are not rendered twice."""
+    from a stage that holds each statement as one value. Text with line
+    breaks gives one row here and several lines in its file."""
     out_dir = out_dir or new_output_dir(spark, "sql_insert_dump")
 
     def dump(table):
-        path = f"{out_dir}/{table}.sql"
-        insert_lines(read_table(spark, data_dir, table), table).write.text(path)
-        return spark.read.text(path).select(F.lit(table).alias("tableName"), F.col("value").alias("line"))
+        lines = reliable_checkpoint(insert_lines(read_table(spark, data_dir, table), table), f"{table}-statements")
+        lines.write.text(f"{out_dir}/{table}.sql")
+        return lines.select(F.lit(table).alias("tableName"), "line")
 
     done = run_concurrently({t: (lambda t=t: dump(t)) for t in DUMP_TABLES})
     parts = [done[t] for t in DUMP_TABLES]

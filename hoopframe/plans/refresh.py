@@ -67,20 +67,21 @@ class Batches:
     page_rejects: DataFrame
     game_rejects: DataFrame
     player_rejects: DataFrame
+    null_key_rejects: DataFrame
     length_rejects: DataFrame
 
 
 def parse_pages(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Classifies every page once and returns ``(docs, rejects)``: the
     newest usable document per game, and the pages that cannot supply one
-    with the reason. Both the classified pages and the documents are
-    written to the work folder, so the parse runs once and every batch
-    reuses it; the rejects read only the small columns back."""
-    classified = reliable_checkpoint(
+    with the reason. All pages' outcomes and the chosen documents are written
+    to the work folder, so every batch reuses them; documents of older pages
+    are never written."""
+    outcomes = reliable_checkpoint(
         classify_pages(pages.select("fetchId", "gameId", "fetchedAt", "status", "html"))
-        .select("fetchId", "gameId", "fetchedAt", "outcome", "doc"), "pages")
-    docs = P.spread_for_parse(reliable_checkpoint(P.latest_docs(classified), "docs"))
-    rejects = classified.filter(F.col("outcome") != P.OK).select("fetchId", "gameId", "outcome")
+        .select("fetchId", "gameId", "fetchedAt", "outcome"), "page-outcomes")
+    docs = P.spread_for_parse(reliable_checkpoint(P.documents_of(pages, P.newest_usable(outcomes)), "docs"))
+    rejects = outcomes.filter(F.col("outcome") != P.OK).select("fetchId", "gameId", "outcome")
     return docs, rejects
 
 
@@ -92,9 +93,11 @@ def parse_documents(pages: DataFrame) -> DataFrame:
 
 def checked_batch(rows: DataFrame, keys: list[str], name: str) -> Batch:
     """Collapses identical repeats and quarantines keys whose rows differ.
+    Rows that lack part of their key can't be merged and are left out;
+    ``flatten.null_key_rejects`` reports them.
     The per-key groups are written once; the clean rows and the violations
     are both read from them."""
-    stored = reliable_checkpoint(M.key_groups(rows, keys), f"{name}-keys")
+    stored = reliable_checkpoint(M.key_groups(rows.dropna(subset=keys), keys), f"{name}-keys")
     clean = M.clean_rows(stored, rows.columns, keys)
     return Batch(clean, clean.count(), M.violation_rows(stored, keys))
 
@@ -116,6 +119,7 @@ def build_batches(docs: DataFrame, player_info: DataFrame, page_rejects: DataFra
         page_rejects=page_rejects,
         game_rejects=FL.game_fact_rejects(docs),
         player_rejects=FL.player_rejects(docs),
+        null_key_rejects=FL.null_key_rejects(docs),
         length_rejects=PR.profile_length_rejects(profiles),
     )
 
@@ -142,7 +146,8 @@ def merge_batches(spark: SparkSession, tables: dict[str, DataFrame], batches: Ba
 def _write_side_outputs(batches: Batches, out_dir: str, pending: DataFrame | None) -> None:
     side = {
         "page_rejects": batches.page_rejects, "game_rejects": batches.game_rejects,
-        "player_rejects": batches.player_rejects, "profile_length_rejects": batches.length_rejects,
+        "player_rejects": batches.player_rejects, "null_key_rejects": batches.null_key_rejects,
+        "profile_length_rejects": batches.length_rejects,
         **{f"key_violations_{k}": getattr(batches, k).violations for k in ("games", "team_box", "player_box")},
     }
     if pending is not None:

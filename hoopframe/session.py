@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,16 +10,20 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
 def build_session(master: str = "local[*]", app: str = "hoopframe",
-                  shuffle_partitions: int = 8) -> SparkSession:
+                  shuffle_partitions: int = 8, checkpoint_dir: str | None = None) -> SparkSession:
     """A session with the settings the jobs are tuned for.
 
     AQE re-plans joins and coalesces small shuffle partitions at run time and
     splits skewed join partitions; the session time zone is UTC so that fetch
     instants fall on UTC calendar days. Streaming state lives in RocksDB, so
-    per-game state does not have to fit in executor heap.
+    per-game state does not have to fit in executor heap. ``checkpoint_dir``
+    is the shared work folder where the installation doesn't set one.
     """
+    builder = SparkSession.builder
+    if checkpoint_dir:
+        builder = builder.config(CHECKPOINT_CONF, checkpoint_dir)
     spark = (
-        SparkSession.builder.master(master).appName(app)
+        builder.master(master).appName(app)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
@@ -37,30 +40,15 @@ def build_session(master: str = "local[*]", app: str = "hoopframe",
     return spark
 
 
-# Fallback work folders of local sessions without a checkpoint setting, by
-# application id.
-_LOCAL_WORK_DIRS: dict[str, str] = {}
-
-
 def work_dir(spark: SparkSession) -> str:
-    """The shared folder for checkpoints and written tables.
-
-    It is the session's ``spark.checkpoint.dir`` (a static setting, given
-    when the cluster or session starts). Only a local-mode session without
-    that setting gets a fresh folder of its own; on a cluster the setting
-    must name storage that every executor can reach.
-    """
-    sc = spark.sparkContext
+    """The shared folder for checkpoints and written tables: the session's
+    ``spark.checkpoint.dir``, a static setting given when the session starts.
+    On a cluster it must name storage that every executor can reach."""
     conf = spark.conf.get(CHECKPOINT_CONF, None)
     if not conf:
-        if not sc.master.startswith("local"):
-            raise RuntimeError(f"set {CHECKPOINT_CONF} to a shared folder before running jobs")
-        conf = _LOCAL_WORK_DIRS.get(sc.applicationId)
-        if conf is None:
-            conf = tempfile.mkdtemp(prefix="hoopframe-")
-            _LOCAL_WORK_DIRS[sc.applicationId] = conf
-    if sc.getCheckpointDir() is None:
-        sc.setCheckpointDir(conf)
+        raise RuntimeError(f"set {CHECKPOINT_CONF} to a shared folder before running jobs")
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(conf)
     return conf.rstrip("/")
 
 

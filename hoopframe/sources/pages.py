@@ -13,11 +13,20 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hoopframe.session import reliable_checkpoint
+
 OK, BAD_STATUS, NO_SCRIPT, BAD_JSON, NO_GAME = "ok", "bad_status", "no_script", "bad_json", "no_game"
 OUTCOMES = [OK, BAD_STATUS, NO_SCRIPT, BAD_JSON, NO_GAME]
 
-# Comments hide markup from an HTML parser, so they are removed first.
-_COMMENT = r"(?s)<!--.*?-->"
+# Comments hide markup from an HTML parser, so they are removed first. What
+# looks like one inside a script is text of that script and stays: a match of
+# a whole script is put back by its group.
+_COMMENT = r"(?s)(<(?i:script)\b.*?</(?i:script)\s*>)|<!--.*?-->"
+
+# Closes the array that a script's text is parsed in. The parser ignores what
+# follows a complete value, so the text is one JSON value only if this marker
+# comes right after it.
+_END = "~end"
 
 # The first script element (tag name in any case) whose type attribute is
 # exactly application/json. The group starts at the '>' closing the opening
@@ -33,12 +42,12 @@ _JSON_SCRIPT = (
 def script_match(html: Column) -> Column:
     """The first JSON script element's body behind its leading ``>``, or
     an empty string when there is none."""
-    return F.regexp_extract(F.regexp_replace(html, _COMMENT, ""), _JSON_SCRIPT, 1)
+    return F.regexp_extract(F.regexp_replace(html, _COMMENT, "$1"), _JSON_SCRIPT, 1)
 
 
 def script_body(match: Column) -> Column:
     """The body from a ``script_match`` result; NULL when there is none."""
-    return F.when(match != "", F.substring(match, 2, 1 << 30))
+    return F.when(match != "", match.substr(F.lit(2), F.length(match)))
 
 
 def script_text(html: Column) -> Column:
@@ -59,6 +68,15 @@ def spread_for_parse(pages: DataFrame) -> DataFrame:
     return pages
 
 
+def parsed_value(text: Column) -> Column:
+    """``text`` as the first element of an array, or NULL when it isn't
+    exactly one JSON value."""
+    whole = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END}"]')))
+    return F.transform(F.array(whole), lambda v: F.when(
+        F.try_variant_get(v, "$[1]", "string").eqNullSafe(F.lit(_END))
+        & (F.size(F.try_variant_get(v, "$", "array<variant>")) == 2), v))[0]
+
+
 def _non_empty_object(v: Column) -> Column:
     fields = F.try_variant_get(v, "$", "map<string,variant>")
     return F.coalesce(F.size(fields) > 0, F.lit(False))
@@ -77,12 +95,16 @@ def _once(df: DataFrame, name: str, expr: Column) -> DataFrame:
 def classify_pages(pages: DataFrame) -> DataFrame:
     """Adds ``outcome`` and ``doc`` (the game document as VARIANT, only for
     usable pages) to every page row. The first failing rule names the
-    outcome: bad_status, no_script, bad_json, no_game; otherwise ok."""
+    outcome: bad_status, no_script, bad_json, no_game; otherwise ok.
+
+    JSON objects may repeat a key, of which the last value counts; this sets
+    ``spark.sql.variant.allowDuplicateKeys`` in the session."""
+    pages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     staged = _once(spread_for_parse(pages), "_match",
                    F.when(F.col("status") == 200, script_match(F.col("html"))))
     staged = _once(staged, "_body", script_body(F.col("_match")))
-    staged = _once(staged, "_parsed", F.try_parse_json(F.col("_body")))
-    staged = staged.withColumn("_game", F.try_variant_get(F.col("_parsed"), "$.props.pageProps.game", "variant"))
+    staged = _once(staged, "_parsed", parsed_value(F.col("_body")))
+    staged = staged.withColumn("_game", F.try_variant_get(F.col("_parsed"), "$[0].props.pageProps.game", "variant"))
     outcome = (
         F.when(F.col("status") != 200, F.lit(BAD_STATUS))
         .when(F.col("_body").isNull(), F.lit(NO_SCRIPT))
@@ -107,35 +129,42 @@ def page_rejects(pages: DataFrame) -> DataFrame:
     return page_outcomes(pages).filter(F.col("outcome") != OK)
 
 
-def _latest_key() -> Column:
-    return F.struct(F.col("fetchedAt"), F.col("fetchId"))
+def newest_usable(outcomes: DataFrame) -> DataFrame:
+    """``gameId, fetchId, fetchedAt, usablePages, totalPages`` of each game's
+    newest usable page (greatest ``fetchedAt``, then greatest ``fetchId``),
+    from ``gameId, fetchId, fetchedAt, outcome`` of all pages.
 
+    Two hash aggregates with map-side combine over small columns do the pick,
+    so no document is sorted or shuffled for it and a game polled thousands
+    of times does not pile its pages onto one reducer."""
+    ok = F.col("outcome") == OK
+    at_time = outcomes.groupBy("gameId", "fetchedAt").agg(
+        F.max(F.when(ok, F.col("fetchId"))).alias("_id"), F.count_if(ok).alias("_ok"), F.count(F.lit(1)).alias("_all"))
+    usable_time = F.when(F.col("_ok") > 0, F.col("fetchedAt"))
+    return (at_time.groupBy("gameId")
+            .agg(F.max_by("_id", usable_time).alias("fetchId"), F.max(usable_time).alias("fetchedAt"),
+                 F.sum("_ok").alias("usablePages"), F.sum("_all").alias("totalPages"))
+            .filter(F.col("usablePages") > 0))
 
-def latest_docs(classified: DataFrame) -> DataFrame:
-    """From classified pages (``classify_pages``), one row per game with at
-    least one usable page: the document of its newest usable page
-    (greatest ``fetchedAt``, then greatest ``fetchId``), plus
-    ``usablePages`` and ``totalPages``.
 
-    A single hash-partitioned aggregate does the pick. Its map-side partial
-    aggregation keeps one candidate per game and task before the shuffle, so
-    a game polled thousands of times (live games) does not pile its pages
-    onto one reducer.
-    """
-    ok = F.col("outcome") == OK
-    picked = F.max_by(F.struct("fetchId", "fetchedAt", "doc"), F.when(ok, _latest_key()))
-    return (classified.groupBy("gameId")
-            .agg(picked.alias("p"), F.count_if(ok).alias("usablePages"), F.count(F.lit(1)).alias("totalPages"))
-            .filter(F.col("usablePages") > 0)
-            .select("gameId", "p.fetchId", "p.fetchedAt", "usablePages", "totalPages", "p.doc"))
+def _outcomes(pages: DataFrame) -> DataFrame:
+    return classify_pages(pages.select("fetchId", "gameId", "fetchedAt", "status", "html")) \
+        .select("fetchId", "gameId", "fetchedAt", "outcome")
+
+
+def documents_of(pages: DataFrame, picked: DataFrame) -> DataFrame:
+    """``picked`` pages (from ``newest_usable``) with their documents. Only
+    these pages are parsed for it."""
+    chosen = pages.select("fetchId", "status", "html").join(picked, "fetchId")
+    return classify_pages(chosen).select("gameId", "fetchId", "fetchedAt", "usablePages", "totalPages", "doc")
 
 
 def latest_usable_docs(pages: DataFrame) -> DataFrame:
-    """``latest_docs`` of the landed pages."""
-    return latest_docs(classify_pages(pages.select("fetchId", "gameId", "fetchedAt", "status", "html")))
+    """One row per game with at least one usable page: its newest usable
+    page's document, with the columns of ``newest_usable``."""
+    return documents_of(pages, newest_usable(reliable_checkpoint(_outcomes(pages), "page-outcomes")))
 
 
 def latest_usable_pages(pages: DataFrame) -> DataFrame:
-    """``gameId, fetchId, fetchedAt, usablePages, totalPages`` of each game's
-    newest usable page."""
-    return latest_usable_docs(pages).drop("doc")
+    """``newest_usable`` of the landed pages."""
+    return newest_usable(_outcomes(pages)).select("gameId", "fetchId", "fetchedAt", "usablePages", "totalPages")

@@ -7,13 +7,15 @@ restarted job resumes where it stopped and never applies a file twice.
 Both jobs keep, per game, the newest usable page seen so far in a streaming
 aggregation (state in the session's state store). The order is by
 ``(fetchedAt, fetchId)``, not by arrival, so a page that lands late with an
-older fetch time never moves a game back. Each micro-batch's output goes to
-a folder named by its batch id; a replayed batch finds its output complete
-and writes nothing, so a replay changes nothing.
+older fetch time never moves a game back. Each micro-batch's output counts
+only once it has a completion mark; a replayed batch that finds its mark
+writes nothing, and what a crash left half-written is never read.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +24,7 @@ from hoopframe.functions.json_fields import jint
 from hoopframe.operators import flatten as FL
 from hoopframe.operators import merge as M
 from hoopframe.schemas import GAME_FACT_COLUMNS, GAME_PAGES_COLUMNS, GAMES_COLUMNS, ddl, names
-from hoopframe.session import new_output_dir
+from hoopframe.session import new_output_dir, reliable_checkpoint
 from hoopframe.sources.pages import OK, classify_pages
 from hoopframe.sources.tables import read_table
 
@@ -49,18 +51,31 @@ def usable_pages(pages: DataFrame) -> DataFrame:
             .filter(F.col("outcome") == OK).select("gameId", "fetchId", "fetchedAt", "doc"))
 
 
-def write_batch_once(df: DataFrame, path: str) -> None:
-    """Writes a micro-batch's output to its own folder unless a complete
-    output is already there (a replay after a restart), so a replay changes
-    nothing and no earlier file is ever removed. An attempt that failed
-    before its commit left only hidden temporary files, which readers
-    ignore; the new attempt is added beside them."""
+def write_batch_once(df: DataFrame, path: str, batch_id: int) -> None:
+    """Writes a micro-batch's output below ``path`` unless that batch is
+    complete there. Every attempt has its own folder; when it is written,
+    a one-row file names it as the batch's output."""
+    spark = df.sparkSession
+    done = f"{path}/done/batch={batch_id}"
     try:
-        df.sparkSession.read.parquet(path)
-        return
-    except AnalysisException:
+        if not spark.read.parquet(done).isEmpty():
+            return
+    except AnalysisException:  # not written yet, or without a finished file
         pass
-    df.write.mode("append").parquet(path)
+    attempt = f"a-{uuid.uuid4().hex}"
+    df.write.parquet(f"{path}/data/batch={batch_id}/attempt={attempt}")
+    spark.createDataFrame([(attempt,)], "attempt string").coalesce(1).write.mode("append").parquet(done)
+
+
+def read_batches(spark: SparkSession, path: str) -> DataFrame | None:
+    """The output of all complete batches with its ``batch``; None if there
+    is none yet."""
+    try:
+        done = spark.read.parquet(f"{path}/done").groupBy("batch").agg(F.min("attempt").alias("attempt"))
+        written = spark.read.parquet(f"{path}/data")
+    except AnalysisException:
+        return None
+    return written.join(F.broadcast(done), ["batch", "attempt"]).drop("attempt")
 
 
 def _run(query_writer, checkpoint: str) -> None:
@@ -68,13 +83,11 @@ def _run(query_writer, checkpoint: str) -> None:
     q.awaitTermination()
 
 
-def _latest_batch(spark: SparkSession, path: str, key: list[str], column: str) -> DataFrame:
-    """From a folder of per-batch outputs partitioned by ``batch``, the row
-    of each key from the newest batch that wrote it."""
-    log = spark.read.parquet(path)
+def latest_rows(log: DataFrame, key: list[str]) -> DataFrame:
+    """The row of each key from the newest batch that wrote it."""
     cols = [c for c in log.columns if c not in key and c != "batch"]
-    latest = log.groupBy(*key).agg(F.max_by(F.struct(*cols), F.col("batch")).alias(column))
-    return latest.select(*key, *[F.col(f"{column}.{c}").alias(c) for c in cols])
+    latest = log.groupBy(*key).agg(F.max_by(F.struct(*cols), F.col("batch")).alias("_row"))
+    return latest.select(*key, *[F.col(f"_row.{c}").alias(c) for c in cols])
 
 
 # --------------------------------------------------------------------------
@@ -99,7 +112,7 @@ def live_score_stream(spark: SparkSession, pages_dir: str, out_dir: str | None =
     """Runs the live-score stream over all pages landed so far and returns
     the current state: one row per game with a usable page.
 
-    Each micro-batch writes the games it changed to ``updates/batch=<id>``;
+    Each micro-batch writes the games it changed to ``updates``;
     the current table is, per game, its row from the newest batch. Running
     again with the same ``out_dir`` resumes from the checkpoint and applies
     only newly landed files."""
@@ -107,11 +120,14 @@ def live_score_stream(spark: SparkSession, pages_dir: str, out_dir: str | None =
     updates = f"{out_dir}/updates"
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        write_batch_once(batch, f"{updates}/batch={batch_id}")
+        write_batch_once(batch, updates, batch_id)
 
     agg = live_scores(page_stream(spark, pages_dir, pattern, max_files_per_trigger))
     _run(agg.writeStream.outputMode("update").foreachBatch(write), f"{out_dir}/checkpoint")
-    return _latest_batch(spark, updates, ["gameId"], "_row").select(LIVE_COLUMNS)
+    log = read_batches(spark, updates)
+    if log is None:  # no page has landed yet
+        return spark.createDataFrame([], agg.schema).select(LIVE_COLUMNS)
+    return latest_rows(log, ["gameId"]).select(LIVE_COLUMNS)
 
 
 # --------------------------------------------------------------------------
@@ -123,7 +139,7 @@ def latest_facts(stream: DataFrame) -> DataFrame:
     facts = F.struct(*FL.fact_columns(F.col("doc")))
     u = usable_pages(stream).select("gameId", "fetchedAt", "fetchId", facts.alias("facts"))
     return u.groupBy("gameId").agg(F.max(F.struct("fetchedAt", "fetchId", "facts")).alias("s")) \
-        .select(F.col("s.facts").alias("facts"))
+        .select(F.col("gameId").alias("pageGameId"), "s.facts")
 
 
 def incremental_page_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None,
@@ -132,30 +148,30 @@ def incremental_page_refresh(spark: SparkSession, data_dir: str, out_dir: str |
     """Applies landed pages to the stored games table as they arrive and
     returns the table after the last batch.
 
-    The stored games of ``data_dir`` are version 0's input. Micro-batch
-    ``n`` upserts the changed games' newest facts into version ``n - 1``
-    and writes ``games/v=<n>``; the arena, game type and round columns are
-    kept. Pages come from ``pages_dir`` (default ``data_dir``)."""
+    Each micro-batch writes the newest facts of the games it changed, and
+    then a full version of the games table: the stored games of ``data_dir``
+    with the newest facts of all games landed so far. As every version starts
+    from the stored games, it doesn't matter how pages fall into batches; a
+    game whose newest page lacks facts has its stored row. The arena, game
+    type and round columns are kept. Pages come from ``pages_dir`` (default
+    ``data_dir``)."""
     out_dir = out_dir or new_output_dir(spark, "incremental_page_refresh")
-    versions = f"{out_dir}/games"
+    facts_dir, versions = f"{out_dir}/facts", f"{out_dir}/games"
     initial = read_table(spark, data_dir, "games").select(names(GAMES_COLUMNS))
     keep = ["arenaId", "gameType", "tournamentRound"]
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        prev = initial if batch_id == 0 else spark.read.parquet(f"{versions}/v={batch_id - 1}")
-        facts = batch.select("facts.*").filter(FL.facts_complete()).select(names(GAME_FACT_COLUMNS))
+        write_batch_once(batch, facts_dir, batch_id)
+        newest = latest_rows(read_batches(spark, facts_dir).filter(F.col("batch") <= batch_id), ["pageGameId"])
+        facts = newest.select("facts.*").filter(FL.facts_complete()).select(names(GAME_FACT_COLUMNS))
         clean, _ = M.resolve_batch(facts, ["gameId"])
-        clean = clean.cache()
-        merged = M.upsert(prev.select(names(GAMES_COLUMNS)), clean, ["gameId"], keep)
-        write_batch_once(merged, f"{versions}/v={batch_id}")
-        clean.unpersist()
+        merged = M.upsert(initial, reliable_checkpoint(clean, "newest-facts"), ["gameId"], keep)
+        write_batch_once(merged, versions, batch_id)
 
     agg = latest_facts(page_stream(spark, pages_dir or data_dir, pattern, max_files_per_trigger))
     _run(agg.writeStream.outputMode("update").foreachBatch(write), f"{out_dir}/checkpoint")
-    try:
-        stored = spark.read.parquet(versions)
-    except AnalysisException:
-        # No page has landed yet, so no batch has run.
+    stored = read_batches(spark, versions)
+    if stored is None:  # no page has landed yet
         return initial
-    last = stored.agg(F.max("v")).first()[0]
-    return stored.filter(F.col("v") == last).select(names(GAMES_COLUMNS))
+    last = stored.agg(F.max("batch")).first()[0]
+    return stored.filter(F.col("batch") == last).select(names(GAMES_COLUMNS))

@@ -21,13 +21,14 @@ def data_root() -> str:
 
 
 @pytest.fixture(scope="session")
-def spark():
-    from hoopframe.session import build_session, work_dir
+def spark(tmp_path_factory):
+    from pyspark import SparkConf
 
-    s = build_session("local[4]", app="hoopframe-tests", shuffle_partitions=4)
-    # Uses spark.checkpoint.dir when the installation sets it, else a fresh
-    # local folder of this session.
-    work_dir(s)
+    from hoopframe.session import CHECKPOINT_CONF, build_session
+
+    # The installation's own setting counts; a fresh folder stands in for it.
+    own = None if SparkConf().get(CHECKPOINT_CONF) else str(tmp_path_factory.mktemp("work"))
+    s = build_session("local[4]", app="hoopframe-tests", shuffle_partitions=4, checkpoint_dir=own)
     yield s
     s.stop()
 

@@ -103,6 +103,11 @@ def _long(v):
 
 
 def _team_minutes(t):
+    x = _clock_minutes(t)
+    return None if x is None else int(x)
+
+
+def _clock_minutes(t):
     if not isinstance(t, str):
         return None
     parts = t.split(":")
@@ -113,7 +118,7 @@ def _team_minutes(t):
             return None
     if t.startswith("PT") and "M" in t:
         x = _num(t[2:t.index("M")])
-        return None if x is None else int(x)
+        return None if x is None else Decimal(str(x))
     return None
 
 
@@ -188,7 +193,7 @@ def test_game_facts(spark, where):
         if None in (gid, h, a, hs, as_):
             continue
         m = _get(doc, "homeTeam", "statistics", "minutes")
-        mins = _team_minutes(doc.get("duration") if m is None or m == "" else m)
+        mins = _clock_minutes(doc.get("duration") if m is None or m == "" else m)
         dur = None if mins is None else (Decimal(mins) / 5 if mins >= 120 else Decimal(mins))
         et = doc.get("gameEt")
         et = re.sub(r"[Zz]$", "", et) if isinstance(et, str) else None

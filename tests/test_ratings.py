@@ -1,57 +1,15 @@
-"""Elo ratings against a plain sequential replay, and the win-probability
-model's held-out quality."""
+"""The win-probability model's held-out quality."""
 
 from __future__ import annotations
 
 import math
 
-import pandas as pd
 import pytest
 
 from hoopframe import jobs
 from hoopframe.operators import ratings as R
 
 
-def _replay_by_hand(games: pd.DataFrame) -> dict[int, tuple[float, int]]:
-    g = games.dropna(subset=["gameDate", "hometeamId", "awayteamId", "homeScore", "awayScore"])
-    g = g.sort_values(["gameDate", "gameId"])
-    rating, played = {}, {}
-    for r in g.itertuples():
-        h, a = int(r.hometeamId), int(r.awayteamId)
-        rh, ra = rating.get(h, 1500.0), rating.get(a, 1500.0)
-        e = 1 / (1 + 10 ** ((ra - rh - 100) / 400))
-        s = 1.0 if r.homeScore > r.awayScore else 0.0 if r.homeScore < r.awayScore else 0.5
-        rating[h], rating[a] = rh + 20 * (s - e), ra - 20 * (s - e)
-        played[h], played[a] = played.get(h, 0) + 1, played.get(a, 0) + 1
-    return {t: (rating[t], played[t]) for t in rating}
-
-
-@pytest.mark.parametrize("where", ["sf001", "odd_dir"])
-def test_elo_matches_sequential_replay(spark, request, where):
-    d = request.getfixturevalue(where)
-    want = _replay_by_hand(spark.read.parquet(f"{d}/games.parquet").toPandas())
-    got = {r["teamId"]: (r["rating"], r["games"]) for r in jobs.elo_team_ratings(spark, d).collect()}
-    assert set(got) == set(want)
-    for t, (rating, n) in want.items():
-        assert got[t][1] == n
-        assert math.isclose(got[t][0], rating, rel_tol=0, abs_tol=1e-9)
-
-
-def test_elo_chunks_give_the_same_ratings(spark, sf001):
-    games = spark.read.parquet(f"{sf001}/games.parquet")
-    whole = {r["teamId"]: r["rating"] for r in R.elo_team_ratings(games).collect()}
-    chunked = {r["teamId"]: r["rating"] for r in R.elo_team_ratings(games, max_chunk_games=25).collect()}
-    assert whole.keys() == chunked.keys()
-    for t in whole:
-        assert math.isclose(whole[t], chunked[t], abs_tol=1e-9)
-
-
-def test_season_chunks_cover_every_season_once():
-    counts = [(2000, 10), (2001, 30), (2002, 5), (2003, 5), (2004, 50)]
-    chunks = R._season_chunks(counts, 20)
-    assert chunks == [(2000, 2000), (2001, 2001), (2002, 2003), (2004, 2004)]
-
-
 def _auc(labels, scores) -> float:
     pos = [s for l, s in zip(labels, scores) if l == 1]
     neg = [s for l, s in zip(labels, scores) if l == 0]
@@ -59,7 +17,9 @@ def _auc(labels, scores) -> float:
     return wins / (len(pos) * len(neg))
 
 
-def test_win_probability_quality_on_held_out_games(spark, sf001):
+@pytest.mark.parametrize("where", ["sf0001", "sf001", "odd_dir"])
+def test_win_probability_quality_on_held_out_games(spark, request, where):
+    sf001 = request.getfixturevalue(where)
     got = jobs.win_probability_model(spark, sf001).toPandas()
     ex = R.margin_examples(spark.read.parquet(f"{sf001}/games.parquet"),
                            spark.read.parquet(f"{sf001}/team_box.parquet")).toPandas()
@@ -73,16 +33,20 @@ def test_win_probability_quality_on_held_out_games(spark, sf001):
     assert logloss <= 0.50
 
 
-def test_win_probability_rises_with_third_quarter_margin(spark, sf001):
-    from pyspark.ml.classification import LogisticRegression
-    from pyspark.ml.feature import VectorAssembler
-
-    ex = R.margin_examples(spark.read.parquet(f"{sf001}/games.parquet"),
-                           spark.read.parquet(f"{sf001}/team_box.parquet"))
-    train = VectorAssembler(inputCols=["m1", "m2", "m3"], outputCol="features").transform(ex) \
-        .filter(ex["gameId"] % 5 != 0)
-    model = LogisticRegression(labelCol="label", regParam=0.0, maxIter=100).fit(train)
-    assert model.coefficients[2] > 0
+def test_win_probability_rises_with_third_quarter_margin(spark):
+    """One-sided made-up games: every training game is a home loss."""
+    games = spark.createDataFrame([(i, 1, 2, 80, 100 - i % 3) for i in range(1, 12)]
+                                  + [(5 * i, 1, 2, 90, 80) for i in range(10, 20)],
+                                  "gameId long, hometeamId long, awayteamId long, homeScore int, awayScore int")
+    home = games.selectExpr("gameId", "hometeamId AS teamId", "true AS home", "20 AS q1Points", "20 AS q2Points",
+                            "CAST(gameId % 31 AS INT) AS q3Points")
+    away = games.selectExpr("gameId", "awayteamId AS teamId", "false AS home", "20 AS q1Points", "20 AS q2Points",
+                            "15 AS q3Points")
+    box = home.union(away)
+    margin = {r.gameId: r.gameId % 31 for r in games.collect()}
+    got = sorted((margin[r.gameId], r.homeWinProbability) for r in R.win_probability_model(games, box).collect())
+    assert len(got) > 5
+    assert all(p < q for (m, p), (n, q) in zip(got, got[1:]) if m < n)
 
 
 def test_model_trains_after_other_jobs_wrote_stages(spark, sf001):

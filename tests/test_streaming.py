@@ -3,6 +3,7 @@ with late pages that carry older fetch times, and across restarts."""
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 
@@ -94,8 +95,38 @@ def test_live_scores_ignore_batch_boundaries_and_restarts(spark, sf001):
 
 
 def test_a_replayed_batch_write_changes_nothing(spark):
-    path = f"{_fresh()}/batch=3"
+    path = _fresh()
     first = spark.createDataFrame([(1, "a")], "gameId long, v string")
-    streams.write_batch_once(first, path)
-    streams.write_batch_once(spark.createDataFrame([(1, "b"), (2, "c")], "gameId long, v string"), path)
-    assert [tuple(r) for r in spark.read.parquet(path).collect()] == [(1, "a")]
+    # What an attempt leaves that stopped before its end: files without a mark.
+    spark.createDataFrame([(9, "half")], first.schema).write.parquet(f"{path}/data/batch=3/attempt=a-0")
+    os.makedirs(f"{path}/done/batch=3/_temporary")
+    streams.write_batch_once(first, path, 3)
+    streams.write_batch_once(spark.createDataFrame([(1, "b"), (2, "c")], first.schema), path, 3)
+    assert [(r.gameId, r.v, r.batch) for r in streams.read_batches(spark, path).collect()] == [(1, "a", 3)]
+
+
+def test_live_scores_before_any_page_has_landed(spark):
+    assert streams.live_score_stream(spark, _fresh(), out_dir=_fresh()).count() == 0
+
+
+def test_a_newest_page_without_a_score_restores_the_stored_row(spark, sf001):
+    """Two made-up pages of one stored game: a complete one and a newer one
+    without a score, in one batch and in two."""
+    stored = spark.read.parquet(f"{sf001}/games.parquet").orderBy("gameId").first()
+    schema = spark.read.parquet(f"{sf001}/game_pages.parquet").schema
+    results = []
+    for files in (1, 2):
+        landing = _fresh()
+        pages = []
+        for n, score in enumerate(('"score": 3,', "")):
+            html = ('<script type="application/json">{"props": {"pageProps": {"game": {"gameId": "00%d", "homeTeam": '
+                    '{%s "teamId": %d}, "awayTeam": {"score": 2, "teamId": %d}}}}}</script>'
+                    % (stored.gameId, score, stored.hometeamId, stored.awayteamId))
+            pages.append((n, stored.gameId, 1, 200, dt.datetime(2027, 1, 8 + n), "", html))
+        frames = [pages] if files == 1 else [[p] for p in pages]
+        for n, part in enumerate(frames):
+            table = spark.createDataFrame(part, schema).toPandas()
+            table.to_parquet(f"{landing}/game_pages_{n}.parquet", coerce_timestamps="us")
+        got = streams.incremental_page_refresh(spark, sf001, out_dir=_fresh(), pages_dir=landing, max_files_per_trigger=1)
+        results.append([r for r in got.collect() if r.gameId == stored.gameId])
+    assert results[0] == results[1] == [stored]
