@@ -20,6 +20,7 @@ from hoopframe.operators import quality as Q
 from hoopframe.operators import ratings as R
 from hoopframe.operators import schedule as S
 from hoopframe.operators import views as V
+from hoopframe.session import reliable_checkpoint
 from hoopframe.sources import pages as P
 from hoopframe.sources.tables import read_table
 
@@ -92,7 +93,8 @@ def first_seen_players(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def batch_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    _, violations = M.resolve_batch(FL.player_box_scores(_docs(spark, data_dir)), ["personId", "gameId"])
+    lines = reliable_checkpoint(FL.player_box_scores(_docs(spark, data_dir)), "player-lines")
+    _, violations = M.resolve_batch(lines, ["personId", "gameId"])
     return violations
 
 

@@ -18,18 +18,31 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hoopframe.session import materialize
+from hoopframe.session import materialize, reliable_checkpoint
 
 # Batches up to this many keys are broadcast into the merge joins.
 BROADCAST_BATCH_ROWS = 5_000_000
 
 
+def repeated_keys(batch: DataFrame, keys: list[str]) -> DataFrame:
+    """The keys that ``batch`` has more than once, with their ``rowCount``.
+
+    A hash aggregate over the keys alone, with map-side combine, so that a hot
+    key costs one partial row per task."""
+    return batch.groupBy(*keys).agg(F.count(F.lit(1)).alias("rowCount")).filter("rowCount > 1")
+
+
+def _rows_with(batch: DataFrame, some: DataFrame, keys: list[str], how: str) -> DataFrame:
+    """Semi or anti join on ``keys``, in which NULL equals NULL."""
+    other = some.select(*[F.col(k).alias(f"_{k}") for k in keys])
+    return batch.join(other, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys], how)
+
+
 def key_groups(batch: DataFrame, keys: list[str]) -> DataFrame:
     """One row per batch key: ``keys``, ``rowCount``, ``identical`` (all its
     rows are equal) and, in ``_lo``, its smallest row.
 
-    One hash aggregate with map-side combine does it, so a hot key costs one
-    partial row per task rather than a skewed shuffle."""
+    Comparing whole rows sorts them, so this is for repeated keys only."""
     rest = [c for c in batch.columns if c not in keys]
     row = F.struct(*rest)
     return (batch.groupBy(*keys)
@@ -39,19 +52,13 @@ def key_groups(batch: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def clean_rows(groups: DataFrame, columns: list[str], keys: list[str]) -> DataFrame:
-    """The mergeable batch from ``key_groups``: one row per key whose rows
-    are all identical."""
+    """The mergeable rows of ``key_groups``: one row per key whose rows are
+    all identical."""
     rest = [c for c in columns if c not in keys]
     return groups.filter(F.col("identical")).select(*keys, *[F.col(f"_lo.{c}").alias(c) for c in rest]) \
         .select(columns)
 
 
-def violation_rows(groups: DataFrame, keys: list[str]) -> DataFrame:
-    """Keys seen more than once, with their row count and whether the rows
-    are identical (identical repeats collapse; differing ones are kept out)."""
-    return groups.filter(F.col("rowCount") > 1).select(*keys, "rowCount", "identical")
-
-
 def resolve_batch(batch: DataFrame, keys: list[str]) -> tuple[DataFrame, DataFrame]:
     """Split a batch into rows safe to merge and its key violations.
 
@@ -59,10 +66,15 @@ def resolve_batch(batch: DataFrame, keys: list[str]) -> tuple[DataFrame, DataFra
     quarantined: left out of the merge, so the target keeps its row.
 
     Returns ``(clean, violations)`` where violations has ``keys + rowCount,
-    identical`` for every key seen more than once.
+    identical`` for every key seen more than once. Keys are counted first and
+    written; only rows of repeated ones are compared, and in a batch without
+    any the rest costs nothing. ``batch`` is read several times and should be
+    a written table.
     """
-    groups = key_groups(batch, keys)
-    return clean_rows(groups, batch.columns, keys), violation_rows(groups, keys)
+    repeated = reliable_checkpoint(repeated_keys(batch, keys), "repeated-keys")
+    groups = key_groups(_rows_with(batch, repeated, keys, "left_semi"), keys)
+    clean = _rows_with(batch, repeated, keys, "left_anti").unionByName(clean_rows(groups, batch.columns, keys))
+    return clean, groups.select(*keys, "rowCount", "identical")
 
 
 def _maybe_broadcast(df: DataFrame, rows: int) -> DataFrame:

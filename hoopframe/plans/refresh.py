@@ -95,11 +95,10 @@ def checked_batch(rows: DataFrame, keys: list[str], name: str) -> Batch:
     """Collapses identical repeats and quarantines keys whose rows differ.
     Rows that lack part of their key can't be merged and are left out;
     ``flatten.null_key_rejects`` reports them.
-    The per-key groups are written once; the clean rows and the violations
-    are both read from them."""
-    stored = reliable_checkpoint(M.key_groups(rows.dropna(subset=keys), keys), f"{name}-keys")
-    clean = M.clean_rows(stored, rows.columns, keys)
-    return Batch(clean, clean.count(), M.violation_rows(stored, keys))
+    The rows are written once and read for the key check and the merge."""
+    stored = reliable_checkpoint(rows.dropna(subset=keys), name)
+    clean, violations = M.resolve_batch(stored, keys)
+    return Batch(clean, clean.count(), violations)
 
 
 def build_batches(docs: DataFrame, player_info: DataFrame, page_rejects: DataFrame) -> Batches:

@@ -164,8 +164,8 @@ def incremental_page_refresh(spark: SparkSession, data_dir: str, out_dir: str |
         write_batch_once(batch, facts_dir, batch_id)
         newest = latest_rows(read_batches(spark, facts_dir).filter(F.col("batch") <= batch_id), ["pageGameId"])
         facts = newest.select("facts.*").filter(FL.facts_complete()).select(names(GAME_FACT_COLUMNS))
-        clean, _ = M.resolve_batch(facts, ["gameId"])
-        merged = M.upsert(initial, reliable_checkpoint(clean, "newest-facts"), ["gameId"], keep)
+        clean, _ = M.resolve_batch(reliable_checkpoint(facts, "newest-facts"), ["gameId"])
+        merged = M.upsert(initial, clean, ["gameId"], keep)
         write_batch_once(merged, versions, batch_id)
 
     agg = latest_facts(page_stream(spark, pages_dir or data_dir, pattern, max_files_per_trigger))
