@@ -1,7 +1,8 @@
 """Document fingerprints as Merkle trees over paragraphs and sections.
 
 A paragraph is a line, and its leaves are runs of ``RUN`` characters counted
-from the line's start. A section is a group of paragraphs that ends at a blank
+from the line's start. The first ``HEAD`` characters of a text have leaves of
+``HEAD_RUN``, so that an edit leaves some of a short text alike. A section is a group of paragraphs that ends at a blank
 line or at a paragraph whose digest says so, so that an edit moves no later
 border. Each node hashes its children. Equal roots mean equal texts; where
 roots differ, only differing branches need a look to locate the edits.
@@ -24,10 +25,11 @@ from pyspark.sql import functions as F
 from hoopframe.session import new_output_dir
 
 RUN = 48
+HEAD, HEAD_RUN = 96, 8
 ROOT_DIGITS = 32
 CODE_DIGITS = 6
 
-_LEAVES = re.compile(r"[^\n]{1,%d}\n?|\n" % RUN)
+_LEAVES, _HEAD_LEAVES = (re.compile(r"[^\n]{1,%d}\n?|\n" % n) for n in (RUN, HEAD_RUN))
 
 
 def _digest(data: bytes) -> bytes:
@@ -35,7 +37,7 @@ def _digest(data: bytes) -> bytes:
 
 
 def _leaves(text: str) -> tuple[list[str], list[bytes]]:
-    runs = _LEAVES.findall(text)
+    runs = _HEAD_LEAVES.findall(text[:HEAD]) + _LEAVES.findall(text[HEAD:])
     return runs, [_digest(x.encode()) for x in runs]
 
 

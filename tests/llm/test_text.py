@@ -29,6 +29,13 @@ def test_neighbours_and_edited_texts(docs, no_docs, rows):
     assert merkle.compare_neighbours(docs).count() == len(rows)
 
 
+def test_short_texts_stay_alike_after_an_edit():
+    text = "A short note on rivers and stones."
+    edited = text[:-len(text) // 3] + "something else"
+    assert merkle.likeness(merkle.fingerprint(text), merkle.fingerprint(edited)) >= 0.4
+    assert merkle.likeness(merkle.fingerprint(text), merkle.fingerprint("Nothing in common with it at all.")) == 0
+
+
 def test_edits_are_located():
     lines = [f"Line {i} says {i * i} things about rivers and stones." for i in range(80)]
     old, new = "\n".join(lines), "\n".join([*lines[:40], "A new line.", *lines[40:]])
