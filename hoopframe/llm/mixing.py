@@ -131,9 +131,12 @@ def mix(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: float = SHAR
     no words; documents without words are never taken. A null ``source`` is a
     source of its own, the last. Rows that are equal in id and text count
     each. Reruns give the same result. Other columns are ignored."""
-    rows = reliable_checkpoint(docs.select(
+    sizes = reliable_checkpoint(docs.select(
         F.col("doc_id").cast("long").alias("id"), text_hash().alias("text_hash"), "source",
-        F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size")), "sizes")
+        F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
+    ).groupBy("id", "text_hash", "source", "size").count(), "sizes")
+    # Equal rows are numbered, so that very many of them spread over buckets.
+    rows = sizes.withColumn("nth", F.explode(F.sequence(F.lit(1), "count"))).drop("count")
     sources = reliable_checkpoint(
         rows.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("_docs")), "source-sizes")
     targets = source_targets(sources.select("source", "source_size"), weights, share, most)
@@ -153,7 +156,7 @@ def mix(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: float = SHAR
     item = F.struct("id", "text_hash", "size", p.alias("p"))
     level_rows = each.filter(open_rows).select(
         "source", "source_size", "target", "_times", "_buckets",
-        F.pmod(F.xxhash64("id", "text_hash"), "_buckets").alias("_bucket"), item.alias("item"))
+        F.pmod(F.xxhash64("id", "text_hash", "nth"), "_buckets").alias("_bucket"), item.alias("item"))
     levels, most_buckets = 0, plan.agg(F.max("_buckets")).first()[0] or 0
     while most_buckets:
         order = F.struct((-F.col("item.size")).alias("by"), F.xxhash64("item").alias("tie"), "item")
