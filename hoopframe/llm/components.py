@@ -27,11 +27,11 @@ def connected(links: DataFrame) -> DataFrame:
 
     ``links`` has two columns of one comparable type; direction, repeats and
     self-links don't matter. Large-star and small-star steps alternate until
-    they change nothing, so that long chains take few passes. Every pass is a
-    written table."""
+    they change nothing, so that long chains take few passes. The links, which
+    are read several times, and every pass are written tables."""
     a, b = links.columns
-    links = links.filter(F.col(a) != F.col(b)).select(
-        F.greatest(a, b).alias("a"), F.least(a, b).alias("b")).distinct()
+    links = reliable_checkpoint(links.filter(F.col(a) != F.col(b)).select(
+        F.greatest(a, b).alias("a"), F.least(a, b).alias("b")).distinct(), "links")
     state = None
     while True:
         links = reliable_checkpoint(_small_star(_large_star(links)), "links")
