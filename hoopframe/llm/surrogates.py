@@ -4,7 +4,11 @@ A surrogate comes from a keyed permutation of all values of the same shape:
 digits become digits, letters letters of the same script and case, and
 separators stay. The same value always gets the same surrogate, so mentions
 still refer to each other, and two values never share one. Any task can
-compute them without a table of what others replaced.
+compute them without a table of what others replaced. Phone numbers, cards and
+IBANs are the same value however their characters are grouped.
+
+A name is known by what stands before it. Its parts are then replaced wherever
+else the text has them as whole words.
 
 Given names of known gender are permuted among names of that gender. Other
 names keep the places of their vowels and their last letter, and are permuted
@@ -14,6 +18,7 @@ again while they land on a known name, so that they can't collide with those.
 from __future__ import annotations
 
 import re
+from bisect import bisect
 from hashlib import blake2b
 from math import prod
 
@@ -39,9 +44,21 @@ for _vowels, _first, _last in (("aeiou", "a", "z"), ("аеиоуыэюя", "а",
 _CLASSES += ["áéíóúàèìòùâêîôûäëïöü", "ÁÉÍÓÚÀÈÌÒÙÂÊÎÔÛÄËÏÖÜ"]
 _CLASS = {c: chars for chars in _CLASSES for c in chars}
 
-_HONORIFIC = r"(?:Mr|Mrs|Ms|Miss|Dr|Herr|Frau|Monsieur|Madame|Señora?|Don|Doña)\.?"
+_TITLE = r"(?:Mr|Mrs|Ms|Miss|Dr|Herr|Frau|Monsieur|Madame|Señora?)\b\.?"
+_HONORIFIC = rf"(?:{_TITLE}|Don|Doña)"
 _SAID = r"(?:[Mm]y name is|[Ii]ch heiße|[Jj]e m'appelle|[Mm]e llamo)"
-_WORD = r"[^\W\d_]+(?:['’-][^\W\d_]+)*"
+#: Small words inside names, which surrogates keep.
+_PARTICLES = "van von der den de del la las los di da dos du le ten ter zu y bin al".split()
+#: Words that follow a name only as the start of another sentence.
+_OPENERS = ("I The This That These Then There He She It We They You His Her And But When If Is Was Ich Er Sie Es Wir Der "
+            "Die Das Und Aber Je Il Elle Nous Et Mais Yo Ella Pero").split()
+_CAPITAL = "[" + "".join(c for c in map(chr, range(1 << 16)) if c.isupper()) + "]"
+_NAME = rf"{_CAPITAL}[^\W\d_]*(?:(?!['’](?:s|d|ll|ve)\b)['’-][^\W\d_]+)*"
+#: A run of capitalised words, with initials and particles between them.
+_NAMES = (rf"{_NAME}(?:(?:(?<=\b{_CAPITAL})\.)? (?:(?:{'|'.join(_PARTICLES)}) ){{0,3}}"
+          rf"(?!{_TITLE}|(?:{'|'.join(_OPENERS)})\b){_NAME})*")
+#: Calling codes, none of which starts another.
+_CALLING = r"\+(?:1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
 
 #: What is looked for, in this order. Group 1 is replaced, what stands around
 #: it only says what it is.
@@ -53,12 +70,13 @@ PATTERNS = {
     "iban": r"\b[A-Z]{2}(\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?)\b",
     "card": r"(?<![\d-])(\d{4}[ -]?\d{4}[ -]?\d{4}[ -]?\d{1,7})(?![\d-])",
     "ssn": r"(?<![\d-])(\d{3}-\d{2}-\d{4})(?![\d-])",
-    "phone": r"(?<![\w.])(?:\+\d{1,3}[ .-]?)?(\(?\d{2,4}\)?[ .-]\d{3,4}[ .-]?\d{3,4}|\d{9,12})(?![\w-])",
-    "name": rf"\b(?:{_HONORIFIC}|{_SAID}) ({_WORD}(?: {_WORD})?)",
+    "phone": rf"(?<![\w.])(?:{_CALLING}[ .-]?)?(\(?\d{{2,4}}\)?[ .-]\d{{3,4}}[ .-]?\d{{3,4}}|\d{{9,12}})(?![\w-])",
+    "name": rf"\b(?:{_HONORIFIC}|{_SAID}) (?:{_TITLE} )*({_NAMES})",
 }
 _DIGIT_KINDS = {"ip", "iban", "card", "ssn", "phone"}
 _COMPILED = {kind: re.compile(p) for kind, p in PATTERNS.items()}
-_LETTERS = re.compile(_WORD)
+_LETTERS = re.compile(r"[^\W\d_]+")
+_WHOLE_WORD = re.compile(r"\b[^\W\d_]+\b")
 
 
 def _permuted(value: int, size: int, tweak: bytes, key: bytes) -> int:
@@ -110,6 +128,16 @@ def _luhn(digits: str) -> int:
     return -total % 10
 
 
+def _bare(text: str) -> str:
+    return "".join(filter(str.isalnum, text))
+
+
+def _grouped(bare: str, like: str) -> str:
+    """``bare`` with the separators of ``like``."""
+    fresh = iter(bare)
+    return "".join(next(fresh) if c.isalnum() else c for c in like)
+
+
 def surrogate(text: str, kind: str, key: bytes) -> str:
     """What stands for ``text`` wherever it occurs as an entity of ``kind``."""
     if kind == "name":
@@ -122,23 +150,48 @@ def surrogate(text: str, kind: str, key: bytes) -> str:
         host, top = domain.rsplit(".", 1)
         return f"{_same_shape(local, 'email', key)}@{_same_shape(host, 'domain', key)}.{top}"
     if kind == "card":  # a valid check digit stays valid
-        digits = re.sub(r"\D", "", text)
+        digits = _bare(text)
         body = _same_shape(digits[:-1], kind, key)
         check = (int(digits[-1]) - _luhn(digits[:-1]) + _luhn(body)) % 10
-        fresh = iter(f"{body}{check}")
-        return "".join(next(fresh) if c.isdigit() else c for c in text)
+        return _grouped(f"{body}{check}", text)
+    if kind in ("phone", "iban"):
+        return _grouped(_same_shape(_bare(text), kind, key), text)
     return _same_shape(text, kind, key)
 
 
 def _name(word: str, key: bytes) -> str:
+    if word in _PARTICLES:
+        return word
     if word in _GENDERS:
         names = _GENDERS[word]
         return names[_permuted(names.index(word), len(names), names[0].encode(), key)]
-    while (word := _same_shape(word, "name", key, fixed=1)) in _GENDERS:
+    while (word := _same_shape(word, "name", key, fixed=1)) in _GENDERS or word in _PARTICLES:
         pass
     return word
 
 
+def _mentions(text: str, found: list[tuple[int, int, str]]) -> list[tuple[int, int, str]]:
+    """Where else the text has parts of the names in ``found``."""
+    parts = set()
+    for a, b, kind in found:
+        if kind == "name":
+            words = {w for w in _LETTERS.findall(text[a:b]) if len(w) > 1 and w[0].isupper()}
+            parts |= {w for w in words if w.lower() not in _PARTICLES} or words
+    if not parts:
+        return []
+    taken, mentions = sorted(found), []
+    starts = [x[0] for x in taken]
+    for m in _WHOLE_WORD.finditer(text):
+        if m[0] in parts:
+            a, b = m.span()
+            i = bisect(starts, a)
+            if (not i or taken[i - 1][1] <= a) and (i == len(taken) or b <= starts[i]):
+                if mentions and text[mentions[-1][1]:a] == " ":  # first and last name are one mention
+                    a = mentions.pop()[0]
+                mentions.append((a, b, "name"))
+    return mentions
+
+
 def replace_entities(text: str, key: bytes) -> tuple[str, list[dict]]:
     """The text with surrogates, and kind, start and length of each in it.
 
@@ -150,11 +203,9 @@ def replace_entities(text: str, key: bytes) -> tuple[str, list[dict]]:
             continue
         for m in pattern.finditer(text):
             a, b = m.span(1)
-            if kind == "name":
-                words = [w for w in m[1].split(" ") if w[0].isupper()]
-                b = a + len(" ".join(words)) if words and m[1].startswith(words[0]) else a
             if a < b and all(b <= x or y <= a for x, y, _ in found):
                 found.append((a, b, kind))
+    found += _mentions(text, found)
     parts, entities, at, length = [], [], 0, 0
     for a, b, kind in sorted(found):
         new = surrogate(text[a:b], kind, key)

@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+import re
 from collections import defaultdict
 
 from hoopframe.llm import merkle, surrogates, transcripts
@@ -79,6 +80,36 @@ def test_all_personal_data_goes(docs, rows):
     assert len(same) == len(rows) and all(r.c.text == r.text for r in same if not r.c.entities)
 
 
+def test_every_mention_of_a_name_goes():
+    # Invented people.
+    for text, parts in {
+        "Weber is in. Dr. Anna Weber called. Weber said Anna's car broke; Anna Weber's, not Webern's.": ("Anna", "Weber"),
+        "Mr. John Paul Smith left. The Smith house is empty.": ("John", "Paul", "Smith"),
+        "Frau Dr. Lena van der Holt and Mr. J. F. Kern met. I saw Holt, then Kern.": ("Lena", "Holt", "Kern"),
+        "My name is Zora Smith-Kern. The Kern family knows Mrs. O'Malley. Malley waits.": ("Zora", "Smith", "Kern", "Malley"),
+    }.items():
+        clean, found = surrogates.replace_entities(text, KEY)
+        want = text
+        for part in parts:
+            want = re.sub(rf"\b{part}\b", surrogates.surrogate(part, "name", KEY), want)
+            assert not re.search(rf"\b{part}\b", clean)
+        assert clean == want
+        assert all(clean[e["start"]].isupper() and e["kind"] == "name" for e in found)
+
+
+def test_numbers_are_the_same_however_they_are_grouped():
+    # Invented numbers.
+    for kind, forms in {
+        "phone": ["(743) 555-3824", "743-555-3824", "+1 743 555 3824", "+17435553824", "7435553824"],
+        "iban": ["DE89 3704 0044 0532 0130 00", "DE89370400440532013000"],
+    }.items():
+        cleaned = [surrogates.replace_entities(f"It is {x}.", KEY) for x in forms]
+        assert all([e["kind"] for e in found] == [kind] for _, found in cleaned)
+        bare = {re.sub(r"\W", "", text[e["start"]:e["start"] + e["length"]]) for text, (e,) in cleaned}
+        assert len(bare) == 1 and not bare & {"7435553824", "89370400440532013000"}
+        assert [re.sub(r"\d", "0", text) for text, _ in cleaned] == [re.sub(r"\d", "0", f"It is {x}.") for x in forms]
+
+
 def test_roles_of_unseen_transcripts(spark, docs):
     """Chats made up for the test, with a marker missing now and then."""
     rng = random.Random(9)
