@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import math
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -45,6 +46,23 @@ def line_symbols(lines: list[str]) -> list[str]:
     return symbols
 
 
+def _signed_marker(line: str) -> re.Match | None:
+    """The marker a line starts with; a word without any sign is none."""
+    marker = _MARKER.match(line)
+    return marker if marker and marker[0].strip() != marker[marker.lastgroup] else None
+
+
+def _other_speakers(markers: list[re.Match | None], begun: list[str | None]) -> dict[str, str]:
+    """Roles of the speakers that go by another name. ``begun`` has the role
+    of each line that begins a turn. A speaker's name recurs, and always
+    begins a turn of the same role; words like 'Note' don't."""
+    roles = defaultdict(list)
+    for marker, role in zip(markers, begun):
+        if marker and marker["other"]:
+            roles[marker["other"]].append(role)
+    return {name: found[0] for name, found in roles.items() if len(found) > 1 and found[0] and len({*found}) == 1}
+
+
 class RoleModel:
     """Start, transition and emission log-probabilities from counts."""
 
@@ -77,14 +95,17 @@ class RoleModel:
         return path[::-1]
 
     def turns(self, text: str) -> list[dict]:
-        """Role and text of each turn, without markers."""
+        """Role and text of each turn, without the markers that name its
+        speaker. Other words that look like markers belong to the text."""
         lines, turns = text.splitlines(), []
-        symbols = line_symbols(lines)
-        for line, symbol, state in zip(lines, symbols, self.states(symbols)):
-            role, begins = STATES[state]
-            if begins or not turns or turns[-1]["role"] != role:
-                if symbol[0] != "-":
-                    line = line[_MARKER.match(line).end():]
+        path = [STATES[state] for state in self.states(line_symbols(lines))]
+        starts = [begins or not i or path[i - 1][0] != role for i, (role, begins) in enumerate(path)]
+        markers = [_signed_marker(line) for line in lines]
+        speakers = _other_speakers(markers, [role if start else None for (role, _), start in zip(path, starts)])
+        for line, marker, (role, _), start in zip(lines, markers, path, starts):
+            if start:
+                if marker and (marker.lastgroup == role or speakers.get(marker["other"]) == role):
+                    line = line[marker.end():]
                 turns.append({"role": role, "text": line})
             else:
                 turns[-1]["text"] += "\n" + line

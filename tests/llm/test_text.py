@@ -133,3 +133,21 @@ def test_roles_of_unseen_transcripts(spark, docs):
     right = [[t.asDict() for t in r.turns] == held[r.conv_id][2] for r in found if r.turns]
     assert len(found) == 102 and len(right) == 100 and sum(right) >= 95
     assert found[0].chat.startswith("<|user|>\n")
+
+
+def test_no_text_is_lost_with_markers():
+    """Chats made up for the test, read by a model in which any marker or
+    single word begins a turn and speakers take turns."""
+    user, bot = (transcripts.STATES.index((role, True)) for role in ("user", "assistant"))
+    emissions = {(state, f"{kind}0{first}"): 50 for state, own in ((user, "user"), (bot, "assistant"))
+                 for kind in (own, "other", "-") for first in ("", "^")}
+    model = transcripts.RoleModel(emissions, {(-1, user): 99, (user, bot): 99, (bot, user): 99})
+    for text, said in {
+        "Thanks\nBot: Welcome": ["Thanks", "Welcome"],
+        "Thanks": ["Thanks"],
+        "User: Hi\nNote: see below\nUser: Fine\nAnswer": ["Hi", "Note: see below", "Fine", "Answer"],
+        "Anna: Hi\nOtto: Hello\nAnna: Bye\nOtto: Ciao": ["Hi", "Hello", "Bye", "Ciao"],
+    }.items():
+        turns = model.turns(text)
+        assert [t["text"] for t in turns] == said
+        assert [t["role"] for t in turns] == ["user", "assistant", "user", "assistant"][:len(said)]
