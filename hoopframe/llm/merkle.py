@@ -1,11 +1,12 @@
 """Document fingerprints as Merkle trees over paragraphs and sections.
 
-A paragraph is a line, and its leaves are runs of ``RUN`` characters counted
-from the line's start. The first ``HEAD`` characters of a text have leaves of
-``HEAD_RUN``, so that an edit leaves some of a short text alike. A section is a group of paragraphs that ends at a blank
-line or at a paragraph whose digest says so, so that an edit moves no later
-border. Each node hashes its children. Equal roots mean equal texts; where
-roots differ, only differing branches need a look to locate the edits.
+A paragraph is a line. Its leaves end where the last few characters say so,
+so that neither an edit in it nor a new line before it moves other borders. Up
+to its first wide border a paragraph also has narrow ones, so that an edit
+leaves some of a short text alike. A section is a group of paragraphs that
+ends at a blank line or at a paragraph whose digest says so. Each node hashes
+its children. Equal roots mean equal texts; where roots differ, only differing
+branches need a look to locate the edits.
 
 A fingerprint is the root followed by a short code of every leaf, so that the
 likeness of two texts can be told from their fingerprints.
@@ -13,10 +14,10 @@ likeness of two texts can be told from their fingerprints.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from hashlib import blake2b, sha256
 
+import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -24,20 +25,51 @@ from pyspark.sql import functions as F
 
 from hoopframe.session import new_output_dir
 
-RUN = 48
-HEAD, HEAD_RUN = 96, 8
+#: One in how many places may be a border, and how many characters before it
+#: must have no such place.
+WIDE, NARROW = (28, 16), (5, 3)
+#: Characters that decide about a border after them.
+GRAM = 3
 ROOT_DIGITS = 32
 CODE_DIGITS = 6
 
-_LEAVES, _HEAD_LEAVES = (re.compile(r"[^\n]{1,%d}\n?|\n" % n) for n in (RUN, HEAD_RUN))
-
 
 def _digest(data: bytes) -> bytes:
     return blake2b(data, digest_size=ROOT_DIGITS // 2).digest()
 
 
+def _borders(text: str) -> list[int]:
+    """Where the leaves of a text end."""
+    codes = np.frombuffer(text.encode("utf-32-le"), np.uint32)
+    ends = np.flatnonzero(codes == ord("\n")) + 1
+    starts = np.concatenate([[0], ends])
+    mixed = np.zeros(max(len(codes) - GRAM, 0), np.uint32)
+    for k in range(GRAM):
+        mixed = (mixed + codes[k:k + len(mixed)]) * np.uint32(0x9E3779B1)
+        mixed ^= mixed >> np.uint32(15)
+    mixed *= np.uint32(0x85EBCA6B)
+
+    def chosen(one_in: int, apart: int) -> tuple[np.ndarray, np.ndarray]:
+        at = np.flatnonzero(mixed < np.uint32((1 << 32) // one_in)) + GRAM
+        line = np.searchsorted(ends, at, "right")
+        inside = at - starts[line] >= GRAM
+        at, line = at[inside], line[inside]
+        first = np.ones(len(at), bool)
+        first[1:] = (line[1:] > line[:-1]) | (at[1:] - at[:-1] > apart)
+        first &= codes[at] != ord("\n")  # a line's end goes with its last leaf
+        return at[first], line[first]
+
+    wide, wide_lines = chosen(*WIDE)
+    narrow, narrow_lines = chosen(*NARROW)
+    until = np.full(len(starts), len(codes))
+    until[wide_lines[::-1]] = wide[::-1]  # the first of each line is written last
+    narrow = narrow[narrow < until[narrow_lines]]
+    return sorted({*wide.tolist(), *narrow.tolist(), *ends.tolist(), len(codes)})
+
+
 def _leaves(text: str) -> tuple[list[str], list[bytes]]:
-    runs = _HEAD_LEAVES.findall(text[:HEAD]) + _LEAVES.findall(text[HEAD:])
+    ends = _borders(text) if text else []
+    runs = [text[a:b] for a, b in zip([0, *ends], ends)]
     return runs, [_digest(x.encode()) for x in runs]
 
 

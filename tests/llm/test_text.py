@@ -44,6 +44,17 @@ def test_edits_are_located():
     assert merkle.changed_spans(old, old) == [] and merkle.changed_spans("", "") == []
 
 
+def test_edits_of_long_lines_stay_local():
+    rng = random.Random(2)
+    line = " ".join("".join(rng.choices("abcdeinorst", k=rng.randint(2, 9))) for _ in range(1700))
+    for new, start, end in ((f"A heading of a text\n{line}", 0, 20), (f"{line[:3000]}X{line[3000:]}", 3000, 3001),
+                            (f"X{line}", 0, 1)):
+        assert merkle.likeness(merkle.fingerprint(line), merkle.fingerprint(new)) > 0.95
+        spans = merkle.changed_spans(line, new)
+        assert spans and all(start - 250 < a and b < end + 250 for a, b in spans)
+        assert any(a <= start < b for a, b in spans)
+
+
 def test_surrogates_keep_type_format_and_distinctness():
     rng = random.Random(5)
     cards = []
