@@ -15,11 +15,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hoopframe.llm.sampling import DRAWS, class_quotas, drawn, within_quotas
+
 WIDTHS = (2, 3, 4)
 FILTERS = 12
 WINDOW = 128
-#: A model is fitted on about this many rows at most, drawn by a hash of their
-#: ids, and on up to SAMPLE_WINDOWS windows of each.
+#: A model is fitted on this many rows at most, shared among the languages and
+#: drawn by a hash of their ids, and on up to SAMPLE_WINDOWS windows of each.
 SAMPLE_ROWS = 4_000
 SAMPLE_WINDOWS = 6
 #: Windows that go through the network at once.
@@ -112,13 +114,16 @@ def fit_languages(docs: DataFrame) -> ByteNetwork | None:
     """A network from the rows of ``docs`` with ``text`` and ``lang``; None if
     there are no such rows."""
     known = docs.filter("text <> '' AND lang IS NOT NULL").select("text", "lang", F.xxhash64("doc_id").alias("_draw"))
-    share = SAMPLE_ROWS / max(docs.filter("lang IS NOT NULL").count(), 1)
+    counts = dict(known.groupBy("lang").count().collect())
+    if not counts:
+        return None
+    quotas = class_quotas(counts, SAMPLE_ROWS)
     start = F.pmod("_draw", F.greatest(F.length("text") - SAMPLE_WINDOWS * WINDOW, F.lit(0)) + 1).cast("int") + 1
-    table = known.filter(F.pmod("_draw", F.lit(1 << 30)) < share * (1 << 30)).select(
-        F.substring("text", start, F.lit(SAMPLE_WINDOWS * WINDOW)).alias("text"), "lang").toArrow().sort_by(
+    table = known.filter(drawn(F.col("_draw"), F.col("lang"), counts, quotas)).select(
+        F.substring("text", start, F.lit(SAMPLE_WINDOWS * WINDOW)).alias("text"), "lang",
+        F.pmod("_draw", F.lit(DRAWS)).alias("_draw")).toArrow()
+    table = within_quotas(table.sort_by([("_draw", "ascending"), ("text", "ascending")]), "lang", quotas).sort_by(
         [("lang", "ascending"), ("text", "ascending")])
-    if not len(table):
-        return None
     languages = sorted(set(table["lang"].to_pylist()))
     parts = [windows(t)[:SAMPLE_WINDOWS] for t in table["text"].to_pylist()]
     labels = np.repeat([languages.index(x) for x in table["lang"].to_pylist()], [len(p) for p in parts])

@@ -18,6 +18,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hoopframe.llm.sampling import class_quotas, drawn
+
 GRAMS = (3, 4, 5, 6)
 TABLE_BITS = 20
 DIMENSIONS = 8
@@ -25,8 +27,9 @@ DIMENSIONS = 8
 LEAST_DOCS = 3
 #: Bytes of half a passage; each passage overlaps the next by half.
 HALF = 96
-#: A model is fitted on about this many labelled rows at most, drawn by a hash
-#: of their ids, with texts of up to SAMPLE_CHARS characters.
+#: A model is fitted on about this many labelled documents at most, shared among
+#: the labels and drawn by a hash of their ids, with texts of up to SAMPLE_CHARS
+#: characters.
 SAMPLE_ROWS = 6_000
 SAMPLE_CHARS = 16_000
 #: Bytes of text whose n-grams are held at once.
@@ -168,12 +171,14 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS)
 
     A document with several labels is toxic if one says so; null ids, labels
     and texts teach nothing."""
-    known = labels.filter("doc_id IS NOT NULL AND toxic IS NOT NULL")
-    share = rows / max(known.count(), 1)
+    known = labels.filter("doc_id IS NOT NULL AND toxic IS NOT NULL").groupBy("doc_id").agg(F.max("toxic").alias("_toxic"))
+    counts = dict(known.groupBy("_toxic").count().collect())
+    if not counts:
+        return [], []
+    quotas = class_quotas(counts, rows)
     # At most about `rows` ids, so they can be sent to every task.
-    drawn = known.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < share * (1 << 30)).groupBy("doc_id").agg(
-        F.max("toxic").alias("_toxic"))
-    found = docs.select("doc_id", "text").filter(F.length("text") <= SAMPLE_CHARS).join(F.broadcast(drawn), "doc_id")
+    chosen = known.filter(drawn(F.xxhash64("doc_id"), F.col("_toxic"), counts, quotas))
+    found = docs.select("doc_id", "text").filter(F.length("text") <= SAMPLE_CHARS).join(F.broadcast(chosen), "doc_id")
     table = found.select("doc_id", "text", "_toxic").toArrow().sort_by([("doc_id", "ascending"), ("text", "ascending")])
     return table["text"].to_pylist(), table["_toxic"].to_pylist()
 

@@ -77,3 +77,15 @@ def test_pair_tables_give_the_same_responses():
     logits = np.maximum(features, 0) @ network.weights + network.bias
     p = np.exp(logits) / np.exp(logits).sum(1, keepdims=True)
     assert np.allclose(p, network.probabilities(rows, network.tables()), atol=1e-5)
+
+
+def test_rare_classes_are_learnt_in_large_tables(spark, monkeypatch):
+    """Three rows in 20,000 are of another class; the samples are small."""
+    monkeypatch.setattr(language, "SAMPLE_ROWS", 60)
+    rare = F.col("id").isin(5, 7000, 19000)
+    docs = spark.range(20000).select(
+        F.col("id").alias("doc_id"), F.when(rare, "река и дом").otherwise("the river and the house").alias("text"),
+        F.when(rare, "cc").otherwise("aa").alias("lang"), rare.cast("int").alias("toxic"))
+    assert language.fit_languages(docs).languages == ["aa", "cc"]
+    texts, toxic = toxicity.labelled_sample(docs.drop("toxic"), docs.select("doc_id", "toxic"), rows=60)
+    assert sum(toxic) == 3 and 40 < len(texts) < 130
