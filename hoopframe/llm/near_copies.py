@@ -129,7 +129,8 @@ def near_copy_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> Dat
     """For every row its ``fingerprint`` and ``component_id``, the smallest
     ``doc_id`` that links reach from it.
 
-    Also ``text_hash`` and ``row``, which number the row. Null ids are never
+    Also ``root``, a fingerprint that stands for the component, and
+    ``text_hash`` and ``row``, which number the row. Null ids are never
     the smallest; a component without other ids has a null one. Other columns
     are ignored."""
     rows = reliable_checkpoint(
@@ -141,7 +142,7 @@ def near_copy_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> Dat
     least = named.groupBy("root").agg(F.min("least_id").alias("component_id"))
     # Written first, so that both sides of the last join are shuffled for it
     # alone and a fingerprint with very many rows can be split over tasks.
-    groups = reliable_checkpoint(named.join(least, "root").select("fingerprint", "component_id"), "print-groups")
+    groups = reliable_checkpoint(named.join(least, "root").select("fingerprint", "root", "component_id"), "print-groups")
     return rows.join(groups, "fingerprint")
 
 
@@ -150,9 +151,9 @@ def without_near_copies(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) ->
     ``doc_id``, columns unchanged. Of rows that share this id, and of groups
     without ids, one row stays."""
     rows = reliable_checkpoint(near_copy_groups(docs, shingle_words), "near-copies")
-    # A group without ids is known by its fingerprints alone.
+    # A group without ids is known by its root alone.
     ids = rows.filter(F.col("doc_id").eqNullSafe(F.col("component_id")))
-    kept = ids.groupBy("component_id", F.when(F.col("component_id").isNull(), F.col("fingerprint")).alias("of")).agg(
+    kept = ids.groupBy("component_id", F.when(F.col("component_id").isNull(), F.col("root")).alias("of")).agg(
         F.min(F.struct("text_hash", "row")).alias("first"))
     keys = kept.select(F.col("component_id").alias("doc_id"), "first.text_hash")
     repeated = not rows.groupBy("doc_id", "text_hash").count().filter("count > 1").isEmpty()

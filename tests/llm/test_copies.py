@@ -118,3 +118,13 @@ def test_one_near_copy_stays_with_its_columns(docs, no_docs):
     ids = sorted(r.doc_id for r in kept.collect() if r.doc_id is not None)
     assert ids == sorted(r[0] for r in groups.select("component_id").distinct().collect() if r[0] is not None)
     assert near_copies.without_near_copies(no_docs).count() == 0
+
+
+def test_one_row_stays_of_near_copies_without_ids(spark):
+    words = [f"word{i}" for i in range(400)]
+    base = near_copies.simhash(" ".join(words))
+    texts = [" ".join([*words, f"end{i}"]) for i in range(60)]
+    texts = [t for t in texts if 1 <= (near_copies.simhash(t) ^ base).bit_count() <= 3]
+    assert len({near_copies.simhash(t) for t in texts}) > 1
+    docs = spark.createDataFrame([(None, t) for t in [" ".join(words), *texts]] + [(None, "other")], "doc_id long, text string")
+    assert near_copies.without_near_copies(docs).count() == 2
