@@ -159,3 +159,8 @@ def winner_id(home_id: Column, away_id: Column, home_score: Column, away_score:
 def side_win(own_score: Column, other_score: Column) -> Column:
     """True when the side scored more, false when less, NULL on a tie."""
     return F.when(own_score > other_score, F.lit(True)).when(own_score < other_score, F.lit(False))
+
+
+def utc_day(instant: Column | str) -> Column:
+    """The UTC calendar date of an instant, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(_col(instant)) / F.lit(86_400_000_000)).cast("int"))

@@ -25,7 +25,7 @@ SIDES = {"home": "homeTeam", "away": "awayTeam"}
 
 def _game_id(doc: Column) -> Column:
     # Page ids carry a zero prefix ("0022600002"); the number drops it.
-    return jtext(doc, "$.gameId").try_cast("bigint")
+    return jlong(doc, "$.gameId")
 
 
 def _game_time(doc: Column) -> Column:

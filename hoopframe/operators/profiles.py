@@ -9,7 +9,9 @@ are counted per id before the join, so duplicates can never fan it out.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hoopframe.functions.cleaning import (
@@ -111,8 +113,8 @@ def profile_length_rejects(profiles: DataFrame) -> DataFrame:
 
 def mergeable_profiles(profiles: DataFrame) -> DataFrame:
     """Profiles without length rejects, ready for the players merge."""
-    bad = profile_length_rejects(profiles).select("personId").distinct()
-    return profiles.join(bad, "personId", "left_anti").select(names(PLAYERS_COLUMNS))
+    fits = [F.coalesce(F.char_length(c) <= n, F.lit(True)) for c, n in PLAYER_TEXT_LIMITS.items()]
+    return profiles.filter(reduce(Column.__and__, fits)).select(names(PLAYERS_COLUMNS))
 
 
 DUPLICATE_BIOGRAPHIES_SQL = """

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hoopframe.functions.cleaning import utc_day
 from hoopframe.schemas import BOX_FIELDS, GAME_FACT_COLUMNS, names
 from hoopframe.sources.pages import OK, OUTCOMES, classify_pages
 from hoopframe.sources.tables import bounded_broadcast
@@ -253,9 +254,8 @@ def fetch_run_report(pages: DataFrame) -> DataFrame:
     """One row per nightly run (UTC calendar day of the fetch): pages landed,
     outcomes by kind, games touched and games left without a usable page.
     Pages are first reduced per (day, game), so no distinct is needed."""
-    day = F.date_from_unix_date(F.floor(F.unix_micros("fetchedAt") / F.lit(86_400_000_000)).cast("int"))
     c = classify_pages(pages.select("fetchId", "gameId", "fetchedAt", "status", "html")) \
-        .withColumn("runDate", day)
+        .withColumn("runDate", utc_day("fetchedAt"))
     per_game = c.groupBy("runDate", "gameId").agg(
         F.count(F.lit(1)).alias("_pages"),
         *[F.count_if(F.col("outcome") == o).alias(f"_{o}") for o in OUTCOMES])

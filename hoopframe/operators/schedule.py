@@ -8,7 +8,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hoopframe.functions.cleaning import game_id_text
+from hoopframe.functions.cleaning import game_id_text, utc_day
 from hoopframe.session import reliable_checkpoint
 from hoopframe.sources.pages import OK, classify_pages
 from hoopframe.sources.tables import bounded_broadcast, restrict_to_keys
@@ -69,7 +69,7 @@ def page_retry_list(schedule: DataFrame, pages: DataFrame) -> DataFrame:
     (``retry``); after ``MAX_ATTEMPTS`` the run gives the game up."""
     fetched = reliable_checkpoint(
         classify_pages(pages.select("fetchId", "gameId", "attempt", "status", "fetchedAt", "html"))
-        .select(F.to_date("fetchedAt").alias("runDate"), "gameId", "attempt", "status", "fetchedAt", "fetchId", "outcome"),
+        .select(utc_day("fetchedAt").alias("runDate"), "gameId", "attempt", "status", "fetchedAt", "fetchId", "outcome"),
         "fetches")
     played = F.to_date("gameDateTimeEst")
     wanted = schedule.select("gameId", F.explode(F.array(*[F.date_add(played, n) for n in (1, 2, 3)])).alias("runDate"))

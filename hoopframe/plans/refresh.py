@@ -34,7 +34,6 @@ from hoopframe.schemas import (
 )
 from hoopframe.session import materialize, new_output_dir, reliable_checkpoint, run_concurrently
 from hoopframe.sources import pages as P
-from hoopframe.sources.pages import classify_pages
 from hoopframe.sources.tables import bounded_broadcast, read_table, restrict_to_keys
 
 # Stored tables in merge order, with their keys and the columns a merge keeps.
@@ -72,17 +71,12 @@ class Batches:
 
 
 def parse_pages(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Classifies every page once and returns ``(docs, rejects)``: the
-    newest usable document per game, and the pages that cannot supply one
-    with the reason. All pages' outcomes and the chosen documents are written
-    to the work folder, so every batch reuses them; documents of older pages
-    are never written."""
-    outcomes = reliable_checkpoint(
-        classify_pages(pages.select("fetchId", "gameId", "fetchedAt", "status", "html"))
-        .select("fetchId", "gameId", "fetchedAt", "outcome"), "page-outcomes")
-    docs = P.spread_for_parse(reliable_checkpoint(P.documents_of(pages, P.newest_usable(outcomes)), "docs"))
-    rejects = outcomes.filter(F.col("outcome") != P.OK).select("fetchId", "gameId", "outcome")
-    return docs, rejects
+    """Parses every page once and returns ``(docs, rejects)``: the newest
+    usable document per game, and the pages that cannot supply one with the
+    reason. Both come from written tables, so every batch reuses them."""
+    parsed = P.parsed_pages(pages)
+    docs = P.spread_for_parse(reliable_checkpoint(P.latest_docs(parsed), "docs"))
+    return docs, parsed.filter(F.col("outcome") != P.OK).select("fetchId", "gameId", "outcome")
 
 
 def parse_documents(pages: DataFrame) -> DataFrame:

@@ -57,25 +57,24 @@ def new_output_dir(spark: SparkSession, job: str) -> str:
     return f"{work_dir(spark)}/{job}-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(df: DataFrame, name: str = "stage") -> tuple[DataFrame, int]:
+def reliable_checkpoint(df: DataFrame, name: str = "stage") -> DataFrame:
     """Writes ``df`` once as Parquet under the shared work folder and returns
-    the written table and its row count.
-
-    This cuts the lineage like a reliable checkpoint, so a lost executor
-    never forces the upstream parse or joins to rerun. Unlike an RDD
-    checkpoint it computes the frame only once, stores it columnar and
-    compressed, and later reads prune columns and push filters into the
-    scan. The row count is read back from the written files' footers."""
-    spark = df.sparkSession
-    path = new_output_dir(spark, name)
+    the written table.
+
+    This cuts the lineage like a checkpoint, so a lost executor never forces
+    the upstream parse or joins to rerun. Unlike an RDD checkpoint it computes
+    the frame only once, stores it columnar and compressed, and later reads
+    prune columns and push filters into the scan."""
+    path = new_output_dir(df.sparkSession, name)
     df.write.parquet(path)
-    written = spark.read.parquet(path)
-    return written, written.count()
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def reliable_checkpoint(df: DataFrame, name: str = "stage") -> DataFrame:
-    """``materialize`` without the row count."""
-    return materialize(df, name)[0]
+def materialize(df: DataFrame, name: str = "stage") -> tuple[DataFrame, int]:
+    """``reliable_checkpoint`` with the row count, which is read back from the
+    written files' footers."""
+    written = reliable_checkpoint(df, name)
+    return written, written.count()
 
 
 def run_concurrently(tasks: dict, max_workers: int = 4) -> dict:

@@ -147,24 +147,31 @@ def newest_usable(outcomes: DataFrame) -> DataFrame:
             .filter(F.col("usablePages") > 0))
 
 
-def _outcomes(pages: DataFrame) -> DataFrame:
-    return classify_pages(pages.select("fetchId", "gameId", "fetchedAt", "status", "html")) \
-        .select("fetchId", "gameId", "fetchedAt", "outcome")
+def parsed_pages(pages: DataFrame) -> DataFrame:
+    """Every page with its outcome and, if it is usable, its document:
+    ``gameId, fetchId, fetchedAt, outcome, doc``, as a written table.
 
+    Pages are parsed here and nowhere else. Later steps pick pages by the
+    narrow columns and then read the documents, never the HTML again."""
+    return reliable_checkpoint(
+        classify_pages(pages.select("gameId", "fetchId", "fetchedAt", "status", "html"))
+        .select("gameId", "fetchId", "fetchedAt", "outcome", "doc"), "parsed-pages")
 
-def documents_of(pages: DataFrame, picked: DataFrame) -> DataFrame:
-    """``picked`` pages (from ``newest_usable``) with their documents. Only
-    these pages are parsed for it."""
-    chosen = pages.select("fetchId", "status", "html").join(picked, "fetchId")
-    return classify_pages(chosen).select("gameId", "fetchId", "fetchedAt", "usablePages", "totalPages", "doc")
+
+def latest_docs(parsed: DataFrame) -> DataFrame:
+    """One row per game with at least one usable page among ``parsed_pages``:
+    its newest usable page's document, with the columns of ``newest_usable``."""
+    docs = parsed.filter(F.col("outcome") == OK).select("fetchId", "doc")
+    return docs.join(newest_usable(parsed), "fetchId").select(
+        "gameId", "fetchId", "fetchedAt", "usablePages", "totalPages", "doc")
 
 
 def latest_usable_docs(pages: DataFrame) -> DataFrame:
-    """One row per game with at least one usable page: its newest usable
-    page's document, with the columns of ``newest_usable``."""
-    return documents_of(pages, newest_usable(reliable_checkpoint(_outcomes(pages), "page-outcomes")))
+    """``latest_docs`` of the landed pages."""
+    return latest_docs(parsed_pages(pages))
 
 
 def latest_usable_pages(pages: DataFrame) -> DataFrame:
     """``newest_usable`` of the landed pages."""
-    return newest_usable(_outcomes(pages)).select("gameId", "fetchId", "fetchedAt", "usablePages", "totalPages")
+    outcomes = classify_pages(pages.select("fetchId", "gameId", "fetchedAt", "status", "html"))
+    return newest_usable(outcomes).select("gameId", "fetchId", "fetchedAt", "usablePages", "totalPages")
