@@ -12,6 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from hoopframe.operators import analytics as A
+from hoopframe.operators import corrections as C
 from hoopframe.operators import flatten as FL
 from hoopframe.operators import live as L
 from hoopframe.operators import merge as M
@@ -19,6 +20,7 @@ from hoopframe.operators import profiles as PR
 from hoopframe.operators import quality as Q
 from hoopframe.operators import ratings as R
 from hoopframe.operators import schedule as S
+from hoopframe.operators import strength as ST
 from hoopframe.operators import views as V
 from hoopframe.session import reliable_checkpoint
 from hoopframe.sources import pages as P
@@ -308,3 +310,30 @@ def franchise_era_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def player_rejects_by_game(spark: SparkSession, data_dir: str) -> DataFrame:
     return FL.player_rejects_by_game(_docs(spark, data_dir))
+
+
+def schedule_adjusted_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ST.schedule_adjusted_ratings(_t(spark, data_dir, "games"))
+
+
+def pregame_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ST.pregame_features(_t(spark, data_dir, "games"))
+
+
+def stat_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    return C.stat_corrections(_t(spark, data_dir, "game_pages"))
+
+
+def stat_coverage_by_season(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Q.stat_coverage_by_season(
+        _t(spark, data_dir, "team_box"), _t(spark, data_dir, "player_box"), _t(spark, data_dir, "games"))
+
+
+def coach_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The coach history table, written under the work folder."""
+    return reliable_checkpoint(A.coach_history(
+        _t(spark, data_dir, "team_box"), _t(spark, data_dir, "games"), _t(spark, data_dir, "coaches")), "coach-history")
+
+
+def team_efficiency_by_season(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.team_efficiency_by_season(_t(spark, data_dir, "team_box"), _t(spark, data_dir, "games"))

@@ -550,3 +550,65 @@ SELECT personId, stintNo, any_value(teamId) AS teamId,
        min(gameDate) AS firstGameDate, max(gameDate) AS lastGameDate, count(*) AS games
 FROM s GROUP BY personId, stintNo
 """
+
+
+def coach_history(team_box: DataFrame, games: DataFrame, coaches: DataFrame) -> DataFrame:
+    """Each coach's spells with a team: maximal runs of the team's games under
+    one coach, across seasons, with first and last game and record. Games
+    without a known coach end no spell."""
+    rows = team_box.filter("coachId IS NOT NULL").select("teamId", "gameId", "coachId", "win").join(_dated_games(games), "gameId")
+    led = _chunk_lag(rows, "teamId", ["coachId"])
+    led = _chunk_running(led, "teamId", {"spell": ~F.col("coachId").eqNullSafe(F.col("prev_coachId"))})
+    spells = led.groupBy("teamId", F.col("run_spell").cast("int").alias("spellNo")).agg(
+        F.max("coachId").alias("coachId"), F.min("gameDate").alias("firstGameDate"), F.max("gameDate").alias("lastGameDate"),
+        F.count("*").alias("games"), F.count_if("win").alias("wins"), F.count_if(~F.col("win")).alias("losses"))
+    names = bounded_broadcast(coaches.select("coachId", "firstName", "lastName"))
+    return spells.join(names, "coachId", "left").select(
+        "teamId", "spellNo", "coachId", "firstName", "lastName", "firstGameDate", "lastGameDate", "games", "wins", "losses")
+
+
+COACH_HISTORY_SQL = """
+WITH r AS (SELECT t.teamId, t.coachId, t.win, g.gameDate, g.gameId,
+                  lag(t.coachId) OVER (PARTITION BY t.teamId ORDER BY g.gameDate, g.gameId) AS before
+           FROM team_box t JOIN games g ON g.gameId = t.gameId WHERE t.coachId IS NOT NULL AND g.gameDate IS NOT NULL),
+s AS (SELECT *, CAST(sum(CASE WHEN coachId IS DISTINCT FROM before THEN 1 ELSE 0 END)
+                     OVER (PARTITION BY teamId ORDER BY gameDate, gameId ROWS UNBOUNDED PRECEDING) AS INT) AS spellNo FROM r)
+SELECT s.teamId, s.spellNo, s.coachId, c.firstName, c.lastName, min(s.gameDate) AS firstGameDate, max(s.gameDate) AS lastGameDate,
+       count(*) AS games, count(*) FILTER (WHERE win) AS wins, count(*) FILTER (WHERE NOT win) AS losses
+FROM s LEFT JOIN coaches c ON c.coachId = s.coachId GROUP BY s.teamId, s.spellNo, s.coachId, c.firstName, c.lastName
+"""
+
+
+def team_efficiency_by_season(team_box: DataFrame, games: DataFrame) -> DataFrame:
+    """Pace and points scored and allowed per 100 possessions of every team
+    and season. Both sides of a game have the mean of their estimated
+    possessions; games without exactly two complete lines are left out."""
+    needed = ["points", "numMinutes", "fieldGoalsAttempted", "reboundsOffensive", "turnovers", "freeThrowsAttempted"]
+    complete = F.lit(True)
+    for c in needed:
+        complete = complete & F.col(c).isNotNull()
+    used = F.expr("fieldGoalsAttempted - reboundsOffensive + turnovers + 0.44D * freeThrowsAttempted")
+    pairs = team_box.groupBy("gameId").agg(
+        F.count("*").alias("_lines"), F.bool_and(complete).alias("_complete"), F.avg(used).alias("possessions"),
+        F.sum("points").alias("_all"), F.collect_list(F.struct("teamId", "points", "numMinutes")).alias("_sides")
+    ).filter("_lines = 2 AND _complete")
+    lines = pairs.select("gameId", "possessions", "_all", F.inline("_sides")).join(_dated_games(games), "gameId")
+    total = lines.groupBy("teamId", "season").agg(
+        F.count("*").alias("games"), F.sum("possessions").alias("_poss"), F.sum("numMinutes").alias("_minutes"),
+        F.sum("points").alias("_own"), F.sum(F.col("_all") - F.col("points")).alias("_allowed"))
+    per_100 = 100 / F.nullif("_poss", F.lit(0.0))
+    return total.select(
+        "teamId", "season", "games", (240 * F.col("_poss") / F.nullif("_minutes", F.lit(0))).alias("pace"),
+        (F.col("_own") * per_100).alias("offensiveRating"), (F.col("_allowed") * per_100).alias("defensiveRating"))
+
+
+TEAM_EFFICIENCY_BY_SEASON_SQL = """
+WITH p AS (SELECT *, fieldGoalsAttempted - reboundsOffensive + turnovers + 0.44 * freeThrowsAttempted AS used FROM team_box),
+k AS (SELECT gameId, CAST(avg(used) AS DOUBLE) AS poss, sum(points) AS total FROM p GROUP BY gameId
+      HAVING count(*) = 2 AND count(points) = 2 AND count(numMinutes) = 2 AND count(used) = 2)
+SELECT teamId, CAST(CASE WHEN month(gameDate) >= 7 THEN year(gameDate) ELSE year(gameDate) - 1 END AS INT) AS season,
+       count(*) AS games, 240 * sum(poss) / NULLIF(sum(numMinutes), 0) AS pace,
+       100 * sum(points) / NULLIF(sum(poss), 0) AS offensiveRating,
+       100 * sum(total - points) / NULLIF(sum(poss), 0) AS defensiveRating
+FROM p JOIN k USING (gameId) JOIN games g USING (gameId) WHERE gameDate IS NOT NULL GROUP BY 1, 2
+"""

@@ -163,6 +163,17 @@ def _person_id(entry: Column) -> tuple[Column, Column]:
     return raw, F.when(valid, raw.try_cast("bigint"))
 
 
+def person_id(entry: Column) -> Column:
+    """A roster entry's person id; NULL if the entry can't be loaded."""
+    return _person_id(entry)[1]
+
+
+def players_of(doc: Column | str) -> Column:
+    """The roster entries of both sides of a document in one array."""
+    return F.concat(*[F.coalesce(jarray(doc, f"$.{key}.players"), F.array().cast("array<variant>"))
+                      for key in SIDES.values()])
+
+
 def roster_union(docs: DataFrame) -> DataFrame:
     """One row per roster entry of both sides (union all, order kept), with
     the person id as a number when it is an integer or digit text."""
@@ -220,9 +231,7 @@ def null_key_rejects(docs: DataFrame) -> DataFrame:
         game, F.when(jlong(d, f"$.{key}.teamId").isNull(), F.lit("teamId"))).alias("missing")) for key in SIDES.values()]
     whole = docs.select("fetchId", "gameId", F.inline(F.array(
         F.struct(F.lit("games").alias("tableName"), F.array(game).alias("missing")), *sides)))
-    players = F.concat(*[F.coalesce(jarray(d, f"$.{key}.players"), F.array().cast("array<variant>"))
-                         for key in SIDES.values()])
-    entries = docs.select("fetchId", "gameId", game.alias("_game"), F.explode(players).alias("entry")).select(
+    entries = docs.select("fetchId", "gameId", game.alias("_game"), F.explode(players_of(d)).alias("entry")).select(
         "fetchId", "gameId", F.lit("player_box").alias("tableName"),
         F.array("_game", F.when(_person_id(F.col("entry"))[1].isNull(), F.lit("personId"))).alias("missing"))
     lacking = whole.unionByName(entries).withColumn("missing", F.array_compact("missing")).filter(F.size("missing") > 0)

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hoopframe.functions.cleaning import utc_day
+from hoopframe.functions.seasons import season_of
 from hoopframe.schemas import BOX_FIELDS, GAME_FACT_COLUMNS, names
 from hoopframe.sources.pages import OK, OUTCOMES, classify_pages
 from hoopframe.sources.tables import bounded_broadcast
@@ -266,3 +267,41 @@ def fetch_run_report(pages: DataFrame) -> DataFrame:
         *[F.sum(f"_{o}").alias(label[o]) for o in OUTCOMES],
         F.count(F.lit(1)).alias("games"),
         F.count_if(F.col(f"_{OK}") == 0).alias("gamesWithoutUsable"))
+
+
+def _column_counts(name: str, table: DataFrame, games: DataFrame) -> DataFrame:
+    ids = {"gameId", "teamId", "personId", "coachId"}
+    columns = [c for c, kind in table.dtypes if kind in ("int", "double") and c not in ids]
+    dated = games.filter("gameDate IS NOT NULL").select("gameId", season_of("gameDate").alias("season"))
+    filled = {c: F.col(c).isNotNull() & ~F.isnan(c) for c in columns}
+    counts = table.join(dated, "gameId").groupBy("season").agg(
+        F.count("*").alias("rowCount"), *[F.count_if(filled[c]).alias(f"{c}_filled") for c in columns],
+        *[F.count_if(filled[c] & (F.col(c) != 0)).alias(f"{c}_nonZero") for c in columns])
+    rows = F.array(*[F.struct(F.lit(c).alias("columnName"), F.col(f"{c}_filled").alias("filled"),
+                              F.col(f"{c}_nonZero").alias("nonZero")) for c in columns])
+    return counts.select(F.lit(name).alias("tableName"), "season", "rowCount", F.inline(rows)).select(
+        "tableName", "columnName", "season", "rowCount", "filled", "nonZero")
+
+
+def stat_coverage_by_season(team_box: DataFrame, player_box: DataFrame, games: DataFrame) -> DataFrame:
+    """How many values of each box figure are filled, and how many are not
+    zero, per season: from which season on a figure was recorded.
+
+    All columns are counted in one pass over a table and become rows after
+    that. NaN counts as no value."""
+    return _column_counts("team_box", team_box, games).unionAll(_column_counts("player_box", player_box, games))
+
+
+def _coverage_sql(table: str) -> str:
+    return f"""
+SELECT '{table}' AS tableName, columnName, season, count(*) AS rowCount,
+       count(*) FILTER (WHERE value IS NOT NULL AND NOT isnan(value)) AS filled,
+       count(*) FILTER (WHERE value <> 0 AND NOT isnan(value)) AS nonZero
+FROM (SELECT CAST(CASE WHEN month(gameDate) >= 7 THEN year(gameDate) ELSE year(gameDate) - 1 END AS INT) AS season,
+             CAST(COLUMNS(t.* EXCLUDE (gameId, teamId, {'coachId, home, win' if table == 'team_box' else 'personId'})) AS DOUBLE)
+      FROM {table} t JOIN games g ON g.gameId = t.gameId WHERE gameDate IS NOT NULL) x
+UNPIVOT INCLUDE NULLS (value FOR columnName IN (COLUMNS(* EXCLUDE (season))))
+GROUP BY columnName, season"""
+
+
+STAT_COVERAGE_BY_SEASON_SQL = f"{_coverage_sql('team_box')} UNION ALL {_coverage_sql('player_box')}"

@@ -10,6 +10,7 @@ from hoopframe.operators import analytics as A
 from hoopframe.operators import profiles as PR
 from hoopframe.operators import quality as Q
 from hoopframe.operators import schedule as S
+from hoopframe.operators import strength as ST
 from hoopframe.operators import views as V
 from tests.oracle import assert_same
 
@@ -32,6 +33,10 @@ CASES = {
     "rest_days_split": A.REST_DAYS_SPLIT_SQL,
     "comeback_wins": A.COMEBACK_WINS_SQL,
     "player_team_stints": A.PLAYER_TEAM_STINTS_SQL,
+    "pregame_features": ST.PREGAME_FEATURES_SQL,
+    "coach_history": A.COACH_HISTORY_SQL,
+    "team_efficiency_by_season": A.TEAM_EFFICIENCY_BY_SEASON_SQL,
+    "stat_coverage_by_season": Q.STAT_COVERAGE_BY_SEASON_SQL,
     "team_history_coverage": Q.TEAM_HISTORY_COVERAGE_SQL,
     "franchise_era_gaps": Q.FRANCHISE_ERA_GAPS_SQL,
     "box_score_consistency": Q.BOX_SCORE_CONSISTENCY_SQL,
