@@ -7,12 +7,13 @@ from string import punctuation
 
 import numpy as np
 
+
 def tokenizer_file(name: str = "byte_bpe_50k.json") -> str:
     """The path of a tokenizer in the folder that TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
-def _byte_letters() -> dict[int, int]:
+def unprintable_letters() -> dict[int, int]:
     """Byte-level vocabularies write each byte as one printable character:
     the printable Latin-1 bytes as themselves, the others from U+0100 on."""
     kept = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
@@ -39,7 +40,7 @@ class _Pieces(dict):
 
     def __init__(self, tokenizer, before: str, bare: _Pieces | None, max_size: int):
         self._tokenizer, self._model = tokenizer, tokenizer.model
-        self._letters = _byte_letters()
+        self._letters = unprintable_letters()
         self._before, self._mark = before, before.translate(self._letters)
         self._bare, self._max_size = self if bare is None else bare, max_size
 
@@ -70,7 +71,7 @@ def _spaced(left: str, right: str) -> bool:
     return not left or not right or left[-1].isspace() or right[0].isspace()
 
 
-def _single_spaced(text: str) -> bool:
+def single_spaced(text: str) -> bool:
     """Whether line breaks and spaces are the only white space and no space
     stands beside another or beside a line break."""
     return not ("  " in text or " \n" in text or "\n " in text) and text.replace("\n", "").isprintable()
@@ -100,7 +101,7 @@ class WordEncoder:
         self._words = _Pieces(tokenizer, " ", self._first, max_words)
 
     def encode(self, text: str) -> bytes:
-        if not _single_spaced(text):
+        if not single_spaced(text):
             return self._first.whole(text)
         first, *words = text.split(" ")
         return self._first[first] + b"".join(map(self._words.__getitem__, words))
