@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from hashlib import sha256
-from itertools import accumulate
+from itertools import chain, count
 from typing import NamedTuple
 
 import numpy as np
@@ -23,12 +23,12 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hoopframe.llm.encoding import single_spaced, tokenizer_file, unprintable_letters
+from hoopframe.llm.encoding import WordEncoder, single_spaced, tokenizer_file, unprintable_letters
 from hoopframe.session import reliable_checkpoint
 
 #: Words remembered at most, and bytes of text whose words are looked up
 #: together.
-MAX_WORDS = 250_000
+MAX_WORDS = 400_000
 SLICE = 1 << 20
 
 
@@ -53,6 +53,8 @@ class Aligner:
 
         self._a, self._b = Tokenizer.from_file(a_path), SentencePieceProcessor(model_file=b_path)
         self._a.encode_special_tokens = True  # their strings in a text are plain text
+        # Its own memory is small, as words are remembered here.
+        self._a_words = WordEncoder(a_path, max_words=1 << 12)
         letters = {chr(c): b for b, c in unprintable_letters().items()}
         self.a_bytes = [b""] * self._a.get_vocab_size()
         for token, i in self._a.get_vocab().items():
@@ -60,31 +62,49 @@ class Aligner:
         pieces = [self._b.id_to_piece(i) for i in range(self._b.vocab_size())]
         self.b_bytes = [bytes([int(p[3:-1], 16)]) if self._b.is_byte(i) else p.replace("▁", " ").encode()
                         for i, p in enumerate(pieces)]
+        self._lengths = np.array([*map(len, self.a_bytes)]), np.array([*map(len, self.b_bytes)])
+        self._numbers = [str(i) for i in range(max(map(len, self._lengths)))]
         self._by_words = not any("▁" in p.lstrip("▁") for p in pieces)
         self.code = np.dtype("<u4" if len(self.a_bytes) * len(pieces) <= 1 << 32 else "<u8")
         self._words: dict[str, Aligned | None] = {}
         self._max_words = max_words
 
-    def _align(self, text: str, a_ids: list[int], b_ids: list[int]) -> Aligned | None:
-        """The alignment of a space and ``text``; None if the tokens' bytes
-        aren't those of the text."""
-        a_parts, b_parts = [self.a_bytes[i] for i in a_ids], [self.b_bytes[i] for i in b_ids]
-        whole = b" " + text.encode()
-        if b"".join(a_parts) != whole or b"".join(b_parts) != whole:
+    def _align(self, texts: list[str], a_ids: np.ndarray, b_ids: np.ndarray) -> list[Aligned] | None:
+        """The alignment of each text, from the ids of all of them, each after
+        a space; None if the tokens' bytes aren't those of the texts."""
+        whole = "".join([f" {t}" for t in texts]).encode()
+        a_list, b_list = a_ids.tolist(), b_ids.tolist()
+        if b"".join([self.a_bytes[i] for i in a_list]) != whole or b"".join([self.b_bytes[i] for i in b_list]) != whole:
             return None
-        a_at = {end: i for i, end in enumerate(accumulate(map(len, a_parts)), 1)}
-        b_at = {end: i for i, end in enumerate(accumulate(map(len, b_parts)), 1)}
-        groups, links, i, j = [], [], 0, 0
-        for end in sorted(a_at.keys() & b_at.keys()):
-            a, b = a_ids[i:a_at[end]], b_ids[j:b_at[end]]
-            groups.append(f"{','.join(map(str, a))}|{','.join(map(str, b))}")
-            links.append(a[-1] * len(self.b_bytes) + b[-1])
-            i, j = a_at[end], b_at[end]
-        return Aligned(len(a_ids), len(b_ids), ";".join(groups), np.array(links, self.code).tobytes())
-
-    def _align_all(self, texts: list[str]) -> list[Aligned | None]:
-        a = self._a.encode_batch([" " + t for t in texts], add_special_tokens=False)
-        return [self._align(t, x.ids, y) for t, x, y in zip(texts, a, self._b.encode(texts, num_threads=1))]
+        a_lengths, b_lengths = self._lengths
+        a_at = dict(zip(np.cumsum(a_lengths[a_ids]).tolist(), count(1)))
+        b_at = dict(zip(np.cumsum(b_lengths[b_ids]).tolist(), count(1)))
+        common = sorted(a_at.keys() & b_at.keys())
+        a_cuts, b_cuts = [0, *map(a_at.__getitem__, common)], [0, *map(b_at.__getitem__, common)]
+        a_texts, b_texts = [self._numbers[i] for i in a_list], [self._numbers[i] for i in b_list]
+        groups = [
+            f"{a_texts[i] if j - i == 1 else ','.join(a_texts[i:j])}|{b_texts[k] if m - k == 1 else ','.join(b_texts[k:m])}"
+            for i, j, k, m in zip(a_cuts, a_cuts[1:], b_cuts, b_cuts[1:])]
+        a_ends, b_ends = np.array(a_cuts), np.array(b_cuts)
+        links = (a_ids[a_ends[1:] - 1].astype(np.int64) * len(b_lengths) + b_ids[b_ends[1:] - 1]).astype(self.code).tobytes()
+        # A text's end is one of the common ends.
+        at = np.searchsorted(common, np.cumsum([len(t.encode()) + 1 for t in texts])) + 1
+        n_a, n_b = (np.diff(ends[at], prepend=0).tolist() for ends in (a_ends, b_ends))
+        size, last = self.code.itemsize, at.tolist()
+        return [Aligned(a, b, ";".join(groups[i:j]), links[i * size:j * size])
+                for a, b, i, j in zip(n_a, n_b, [0, *last], last)]
+
+    def _align_words(self, words: list[str]) -> list[Aligned | None]:
+        a, b = np.frombuffer(self._a_words.words(words), "<u4"), self._b.encode(words, num_threads=1)
+        found = self._align(words, a, np.fromiter(chain.from_iterable(b), np.int64))
+        if found is None:  # some word is to blame
+            return [None] if len(words) == 1 else self._align_words(words[:len(words) // 2]) + self._align_words(words[len(words) // 2:])
+        return found
+
+    def _align_text(self, text: str) -> Aligned | None:
+        a, b = self._a.encode(" " + text, add_special_tokens=False).ids, self._b.encode(text)
+        found = self._align([text], np.array(a, np.int64), np.array(b, np.int64))
+        return found[0] if found else None
 
     def align(self, texts: list[str | None]) -> list[Aligned]:
         """The alignment of each text. Null and empty texts, and those that
@@ -94,15 +114,16 @@ class Aligner:
         if len(self._words) + len(new) > self._max_words:
             self._words.clear()
             new = list({w for words in split if words for w in words})
-        self._words.update(zip(new, self._align_all(new)))
+        if new:
+            self._words.update(zip(new, self._align_words(new)))
         out = []
         for text, words in zip(texts, split):
-            found = [self._words[w] for w in words] if words else [None]
+            found = list(map(self._words.__getitem__, words)) if words else [None]
             if None not in found:
                 n_a, n_b, groups, links = zip(*found)
                 out.append(Aligned(sum(n_a), sum(n_b), ";".join(groups), b"".join(links)))
             else:
-                out.append(self._align_all([text])[0] or _NOTHING if text else _NOTHING)
+                out.append(self._align_text(text) or _NOTHING if text else _NOTHING)
         return out
 
 

@@ -105,3 +105,7 @@ class WordEncoder:
             return self._first.whole(text)
         first, *words = text.split(" ")
         return self._first[first] + b"".join(map(self._words.__getitem__, words))
+
+    def words(self, words: list[str]) -> bytes:
+        """The ids of words that each stand after a space."""
+        return b"".join(map(self._words.__getitem__, words))
