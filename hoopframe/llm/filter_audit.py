@@ -84,9 +84,9 @@ def _counters(hashes: np.ndarray, bits: int) -> np.ndarray:
     return np.stack(rows, 1).astype(np.int64)
 
 
-def raised_twice(hashes: DataFrame, texts: int) -> np.ndarray:
-    """The merged filter over ``text_hash``, as one bit for each counter: whether
-    more than one text raised it.
+def raised(hashes: DataFrame, texts: int, least: int = 2) -> np.ndarray:
+    """The merged filter over the one column of ``hashes``, as one bit for each
+    counter: whether at least ``least`` (1 or 2) of them raised it.
 
     Every task counts its own texts up to 2 and passes on the counters it
     touched, by blocks; tasks then add up a block each."""
@@ -94,7 +94,7 @@ def raised_twice(hashes: DataFrame, texts: int) -> np.ndarray:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found, times = np.unique(batch["text_hash"].to_numpy(), return_counts=True)
+            found, times = np.unique(batch[0].to_numpy(), return_counts=True)
             at = _counters(found, bits).ravel()
             order = np.argsort(at, kind="stable")
             at, firsts = np.unique(at[order], return_index=True)
@@ -112,24 +112,29 @@ def raised_twice(hashes: DataFrame, texts: int) -> np.ndarray:
         for places, raised in zip(block["places"].to_pylist(), block["raised"].to_pylist()):
             at = np.frombuffer(places, np.int32)
             total[at] = np.minimum(total[at] + np.frombuffer(raised, np.uint8), 2)
-        return pa.table({"block": block["block"][:1], "twice": pa.array([np.packbits(total > 1).tobytes()], pa.binary())})
+        return pa.table({"block": block["block"][:1], "bits": pa.array([np.packbits(total >= least).tobytes()], pa.binary())})
 
-    merged = hashes.select("text_hash").mapInArrow(count, "block long, places binary, raised binary").groupBy("block").applyInArrow(
-        merge, "block long, twice binary").toArrow()
-    twice = np.zeros((1 << bits - BLOCK_BITS, (1 << BLOCK_BITS) // 8), np.uint8)
-    for block, row in zip(merged["block"].to_pylist(), merged["twice"].to_pylist()):
-        twice[block] = np.frombuffer(row, np.uint8)
-    return twice.ravel()
+    merged = hashes.mapInArrow(count, "block long, places binary, raised binary").groupBy("block").applyInArrow(
+        merge, "block long, bits binary").toArrow()
+    whole = np.zeros((1 << bits - BLOCK_BITS, (1 << BLOCK_BITS) // 8), np.uint8)
+    for block, row in zip(merged["block"].to_pylist(), merged["bits"].to_pylist()):
+        whole[block] = np.frombuffer(row, np.uint8)
+    return whole.ravel()
+
+
+def may_hold(whole: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Which hashes the merged filter may hold; False is certain."""
+    at = _counters(hashes, len(whole).bit_length() + 2)
+    return (whole[at >> 3] >> (7 - (at & 7)) & 1).all(1)
 
 
 def may_repeat(spark: SparkSession, twice: np.ndarray, text_hash: Column) -> Column:
     """Whether other documents may have the text; False is certain."""
-    shared, bits = spark.sparkContext.broadcast(twice), len(twice).bit_length() + 2
+    shared = spark.sparkContext.broadcast(twice)
 
     @F.arrow_udf("boolean")
     def repeat(hashes: pa.Array) -> pa.Array:
-        at = _counters(hashes.to_numpy(zero_copy_only=False), bits)
-        return pa.array((shared.value[at >> 3] >> (7 - (at & 7)) & 1).all(1))
+        return pa.array(may_hold(shared.value, hashes.to_numpy(zero_copy_only=False)))
 
     return repeat(text_hash)
 
@@ -142,7 +147,7 @@ def failed_filters(docs: DataFrame) -> DataFrame:
     Other columns are ignored."""
     spark = docs.sparkSession
     rows = reliable_checkpoint(text_masks(docs), "text-masks")
-    twice = raised_twice(rows, rows.count())
+    twice = raised(rows.select("text_hash"), rows.count())
     texts = docs.select(F.col("doc_id").cast("long").alias("first_id"), _text().alias("text"), F.xxhash64(_text()).alias("first_hash"))
     firsts = texts.filter(may_repeat(spark, twice, F.col("first_hash"))).groupBy("text").agg(F.min("first_id").alias("first_id")).select(
         "first_id", F.xxhash64("text").alias("first_hash"), F.lit(True).alias("is_first"))

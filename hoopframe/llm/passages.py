@@ -24,6 +24,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hoopframe.llm.filter_audit import may_hold, raised
 from hoopframe.session import materialize, reliable_checkpoint
 
 WINDOW = 13
@@ -143,9 +144,10 @@ def _words(text: pa.Scalar) -> list[bytes]:
     return text.as_buffer().to_pybytes().split() if text.is_valid else []  # on bytes, at ASCII white space only
 
 
-def shared_anchors(docs: DataFrame, window: int = WINDOW) -> DataFrame:
-    """For every document its anchors that others have too: ``doc``, ``keys``,
-    and those of them that are ``common``."""
+def shared_anchors(docs: DataFrame, window: int = WINDOW) -> tuple[np.ndarray, np.ndarray]:
+    """Bloom filters of the anchors that several documents have, and of those
+    that are ``COMMON``. Their size is bounded; a filter that is too full for
+    its anchors lets others pass, which costs time but loses nothing."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = _Hashes()
@@ -154,28 +156,28 @@ def shared_anchors(docs: DataFrame, window: int = WINDOW) -> DataFrame:
             yield pa.RecordBatch.from_arrays(
                 [pa.array(np.concatenate(keys)), pa.array(np.repeat(batch["doc"].to_numpy(), [len(k) for k in keys]))], ["key", "doc"])
 
-    found = docs.select(_key()[0], "text").mapInArrow(find, "key long, doc long")
-    shared = reliable_checkpoint(
-        found.groupBy("key").agg(F.min("doc").alias("least"), F.max("doc").alias("most"), F.count("*").alias("docs"))
-        .filter("least < most").select("key", (F.col("docs") > COMMON).alias("common")), "shared-anchors")
-    return found.join(shared, "key").groupBy("doc").agg(
-        F.collect_list("key").alias("keys"), F.collect_list(F.when(F.col("common"), F.col("key"))).alias("common"))
+    holders = docs.select(_key()[0], "text").mapInArrow(find, "key long, doc long").groupBy("key").agg(
+        F.min("doc").alias("least"), F.max("doc").alias("most"), F.count("*").alias("docs"))
+    shared, n = materialize(holders.filter("least < most").select("key", "docs"), "shared-anchors")
+    common = shared.filter(F.col("docs") > COMMON)
+    return raised(shared.select("key"), n, least=1), raised(common.select("key"), common.count(), least=1)
 
 
 def passages_of(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     """The stretches of text around shared anchors: ``doc``, ``text_hash``,
     ``start`` (in words), ``anchor`` and ``passage``."""
+    filters = docs.sparkSession.sparkContext.broadcast(shared_anchors(docs, window))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = _Hashes()
+        hashes, (shared, common) = _Hashes(), filters.value
         for batch in batches:
             rows: list[list] = [[], [], [], [], []]
-            for doc, text_hash, text, shared, common in zip(
-                    batch["doc"].to_pylist(), batch["text_hash"].to_pylist(), batch["text"], batch["keys"], batch["common"]):
+            for doc, text_hash, text in zip(batch["doc"].to_pylist(), batch["text_hash"].to_pylist(), batch["text"]):
                 words = _words(text)
                 keys, starts, ends = anchors(words, hashes, window)
-                wanted, often = np.isin(keys, shared.values.to_numpy()), np.isin(keys, common.values.to_numpy())
-                for key, start, end, alone in zip(keys[wanted].tolist(), starts[wanted].tolist(), ends[wanted].tolist(), often[wanted]):
+                wanted = may_hold(shared, keys)
+                keys, starts, ends = keys[wanted], starts[wanted], ends[wanted]
+                for key, start, end, alone in zip(keys.tolist(), starts.tolist(), ends.tolist(), may_hold(common, keys)):
                     for a, b in [(i, i + 1) for i in range(start, end)] if alone else [(start, end)]:
                         passage = b" ".join(words[a:b + window - 1])
                         anchor = xxhash.xxh3_64_intdigest(passage) - (1 << 63) if alone else key
@@ -185,7 +187,7 @@ def passages_of(docs: DataFrame, window: int = WINDOW) -> DataFrame:
             columns = [pa.array(c, k) for c, k in zip(rows, kinds)]
             yield pa.RecordBatch.from_arrays([*columns[:4], columns[4].cast(pa.string())], ["doc", "text_hash", "start", "anchor", "passage"])
 
-    return docs.select(*_key(), "text").join(shared_anchors(docs, window), "doc").mapInArrow(
+    return docs.select(*_key(), "text").mapInArrow(
         cut, "doc long, text_hash long, start int, anchor long, passage string")
 
 

@@ -124,7 +124,7 @@ def test_interactions_of_filters(spark, docs, rows, no_docs):
 def test_sketch_never_clears_a_repeat(spark):
     hashes = spark.range(40000).selectExpr("xxhash64(id % 30000) AS text_hash").repartition(5)
     for texts in (40000, 10):  # the second filter is far too small
-        twice = filter_audit.raised_twice(hashes, texts)
+        twice = filter_audit.raised(hashes, texts)
         marked = spark.range(30000).selectExpr("id", "xxhash64(id) AS h")
         marked = marked.select("id", filter_audit.may_repeat(spark, twice, marked.h).alias("r")).collect()
         assert all(r.r for r in marked if r.id < 10000)
