@@ -54,7 +54,7 @@ class Aligner:
         self._a, self._b = Tokenizer.from_file(a_path), SentencePieceProcessor(model_file=b_path)
         self._a.encode_special_tokens = True  # their strings in a text are plain text
         # Its own memory is small, as words are remembered here.
-        self._a_words = WordEncoder(a_path, max_words=1 << 12)
+        self._a_words = WordEncoder(a_path, max_words=1 << 12, plain=True)
         letters = {chr(c): b for b, c in unprintable_letters().items()}
         self.a_bytes = [b""] * self._a.get_vocab_size()
         for token, i in self._a.get_vocab().items():

@@ -88,20 +88,22 @@ class WordEncoder:
     memory is emptied.
 
     Ids come as little-endian unsigned 32-bit integers in one bytes object.
-    Strings of special tokens in a text are ordinary text.
+    Strings of special tokens in a text get their ids, as by default in the
+    tokenizers library; with ``plain`` they are ordinary text.
     """
 
-    def __init__(self, path: str, max_words: int = 600_000):
+    def __init__(self, path: str, max_words: int = 600_000, plain: bool = False):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
         tokenizer = Tokenizer.from_file(path)
-        tokenizer.encode_special_tokens = True
+        tokenizer.encode_special_tokens = plain
+        self._special = [] if plain else [t.content for t in tokenizer.get_added_tokens_decoder().values()]
         self._first = _Pieces(tokenizer, "", None, max_words // 4)
         self._words = _Pieces(tokenizer, " ", self._first, max_words)
 
     def encode(self, text: str) -> bytes:
-        if not single_spaced(text):
+        if not single_spaced(text) or any(s in text for s in self._special):
             return self._first.whole(text)
         first, *words = text.split(" ")
         return self._first[first] + b"".join(map(self._words.__getitem__, words))

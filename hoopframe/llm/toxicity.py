@@ -11,6 +11,7 @@ text are not averaged away, and has the score of its worst passage.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -19,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hoopframe.llm.sampling import class_quotas, drawn
+from hoopframe.session import reliable_checkpoint
 
 GRAMS = (3, 4, 5, 6)
 TABLE_BITS = 20
@@ -28,10 +30,10 @@ LEAST_DOCS = 3
 #: Bytes of half a passage; each passage overlaps the next by half.
 HALF = 96
 #: A model is fitted on about this many labelled documents at most, shared among
-#: the labels and drawn by a hash of their ids, with texts of up to SAMPLE_CHARS
-#: characters.
+#: the labels and drawn by a hash of their ids. If the texts of a label have more
+#: than SAMPLE_CHARS characters together, the shortest of them are taken.
 SAMPLE_ROWS = 6_000
-SAMPLE_CHARS = 16_000
+SAMPLE_CHARS = 12_000_000
 #: Bytes of text whose n-grams are held at once.
 SLICE = 1 << 20
 
@@ -169,24 +171,36 @@ class ToxicityModel:
 def labelled_sample(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS) -> tuple[list[str], list[int]]:
     """Texts and labels to learn from, from ``labels`` (``doc_id``, ``toxic``).
 
-    A document with several labels is toxic if one says so; null ids, labels
-    and texts teach nothing."""
+    Only labels of documents in ``docs`` count. A document with several labels
+    is toxic if one says so; null ids, labels and texts teach nothing. Both
+    labels are in the sample wherever documents have them."""
     known = labels.filter("doc_id IS NOT NULL AND toxic IS NOT NULL").groupBy("doc_id").agg(F.max("toxic").alias("_toxic"))
-    counts = dict(known.groupBy("_toxic").count().collect())
+    present = reliable_checkpoint(
+        docs.filter("text IS NOT NULL").select("doc_id", F.length("text").alias("_size")).join(known, "doc_id"), "labelled")
+    counts = dict(present.groupBy("_toxic").count().collect())
     if not counts:
         return [], []
-    quotas = class_quotas(counts, rows)
-    # At most about `rows` ids, so they can be sent to every task.
-    chosen = known.filter(drawn(F.xxhash64("doc_id"), F.col("_toxic"), counts, quotas))
-    found = docs.select("doc_id", "text").filter(F.length("text") <= SAMPLE_CHARS).join(F.broadcast(chosen), "doc_id")
+    # At most about `rows` ids, so they can be gathered and sent to every task.
+    drawn_ids = present.filter(drawn(F.xxhash64("doc_id"), F.col("_toxic"), counts, class_quotas(counts, rows)))
+    chosen, used = [], Counter()
+    for row in sorted(drawn_ids.collect(), key=lambda r: (r["_size"], r["doc_id"])):
+        if not used[row["_toxic"]] or used[row["_toxic"]] + row["_size"] <= SAMPLE_CHARS:
+            used[row["_toxic"]] += max(row["_size"], 1)
+            chosen.append((row["doc_id"], row["_toxic"], row["_size"]))
+    wanted = docs.sparkSession.createDataFrame(chosen, present.select("doc_id", "_toxic", "_size").schema).distinct()
+    found = docs.select("doc_id", "text", F.length("text").alias("_size")).join(F.broadcast(wanted), ["doc_id", "_size"])
     table = found.select("doc_id", "text", "_toxic").toArrow().sort_by([("doc_id", "ascending"), ("text", "ascending")])
     return table["text"].to_pylist(), table["_toxic"].to_pylist()
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel | None:
-    """A model from labelled documents; None if they don't show both classes."""
+    """A model from labelled documents; None without documents or if the labels
+    don't show both classes. Labels that belong to other documents are an
+    error, because without a model nothing would be found toxic."""
     texts, toxic = labelled_sample(docs, labels)
     if len({*toxic}) < 2:
+        if labels.filter("toxic IS NOT NULL").select("toxic").distinct().count() > 1 and not docs.isEmpty():
+            raise ValueError("labels show both classes, but the labelled documents don't")
         return None
     model = ToxicityModel()
     model.fit(texts, toxic)

@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pytest
 
 from hoopframe.llm import language, toxicity
 from pyspark.sql import functions as F
@@ -89,3 +90,16 @@ def test_rare_classes_are_learnt_in_large_tables(spark, monkeypatch):
     assert language.fit_languages(docs).languages == ["aa", "cc"]
     texts, toxic = toxicity.labelled_sample(docs.drop("toxic"), docs.select("doc_id", "toxic"), rows=60)
     assert sum(toxic) == 3 and 40 < len(texts) < 130
+
+
+def test_labels_of_other_documents_take_no_share(spark, monkeypatch):
+    docs = made_up_documents(spark, 400)
+    others = spark.range(10 ** 6, 10 ** 6 + 300_000).selectExpr("id AS doc_id", "CAST(id % 4 = 0 AS INT) AS toxic")
+    texts, toxic = toxicity.labelled_sample(docs.drop("toxic"), docs.select("doc_id", "toxic").union(others), rows=200)
+    assert 150 < len(texts) < 330 and 80 < sum(toxic) <= 100
+    with pytest.raises(ValueError):
+        toxicity.fit_toxicity(docs.drop("toxic"), others)
+    # Long texts alone still give a sample of both classes.
+    monkeypatch.setattr(toxicity, "SAMPLE_CHARS", 100)
+    texts, toxic = toxicity.labelled_sample(docs.drop("toxic"), docs.select("doc_id", "toxic"))
+    assert {*toxic} == {0, 1} and len(texts) == 2

@@ -16,7 +16,6 @@ from hoopframe.llm.encoding import WordEncoder, tokenizer_file
 @pytest.fixture(scope="module")
 def encode():
     tokenizer = Tokenizer.from_file(tokenizer_file())
-    tokenizer.encode_special_tokens = True
     return lambda text: tokenizer.encode(text or "", add_special_tokens=False).ids
 
 
