@@ -79,21 +79,30 @@ _LETTERS = re.compile(r"[^\W\d_]+")
 _WHOLE_WORD = re.compile(r"\b[^\W\d_]+\b")
 
 
-def _permuted(value: int, size: int, tweak: bytes, key: bytes) -> int:
-    """A keyed permutation of the numbers below ``size``: a Feistel network,
-    run again while it leaves the range."""
+def _feistel(value: int, size: int, tweak: bytes, key: bytes, back: bool = False) -> int:
+    """A keyed permutation of the numbers below ``size``, or its inverse: a
+    Feistel network, run again while it leaves the range."""
     half = max(1, ((size - 1).bit_length() + 1) // 2)
     mask = (1 << half) - 1
+
+    def mixed(turn: int, part: int) -> int:
+        return int.from_bytes(blake2b(b"%d:%x:" % (turn, part) + tweak, key=key, digest_size=16).digest(), "big") & mask
+
     while True:
         left, right = value >> half, value & mask
-        for turn in range(8):
-            mixed = blake2b(b"%d:%x:" % (turn, right) + tweak, key=key, digest_size=16).digest()
-            left, right = right, left ^ int.from_bytes(mixed, "big") & mask
+        for turn in reversed(range(8)) if back else range(8):
+            left, right = (right ^ mixed(turn, left), left) if back else (right, left ^ mixed(turn, right))
         value = left << half | right
         if value < size:
             return value
 
 
+def _permuted(value: int, size: int, tweak: bytes, key: bytes) -> int:
+    """A keyed permutation that leaves no number in place, unless it is the only
+    one: each goes to the next in a secret order."""
+    return _feistel((_feistel(value, size, tweak, key) + 1) % size, size, tweak, key, back=True)
+
+
 def _same_shape(text: str, kind: str, key: bytes, fixed: int = 0) -> str:
     """Another text of the same shape; the last ``fixed`` letters stay."""
     end = len(text) - fixed
@@ -203,8 +212,9 @@ def replace_entities(text: str, key: bytes) -> tuple[str, list[dict]]:
             continue
         for m in pattern.finditer(text):
             a, b = m.span(1)
-            if a < b and all(b <= x or y <= a for x, y, _ in found):
-                found.append((a, b, kind))
+            at = bisect(found, (a,))  # what is found stays in order
+            if a < b and (not at or found[at - 1][1] <= a) and (at == len(found) or b <= found[at][0]):
+                found.insert(at, (a, b, kind))
     found += _mentions(text, found)
     parts, entities, at, length = [], [], 0, 0
     for a, b, kind in sorted(found):

@@ -97,7 +97,7 @@ class RoleModel:
     def turns(self, text: str) -> list[dict]:
         """Role and text of each turn, without the markers that name its
         speaker. Other words that look like markers belong to the text."""
-        lines, turns = text.splitlines(), []
+        lines, turns = text.split("\n"), []
         path = [STATES[state] for state in self.states(line_symbols(lines))]
         starts = [begins or not i or path[i - 1][0] != role for i, (role, begins) in enumerate(path)]
         markers = [_signed_marker(line) for line in lines]
@@ -106,10 +106,10 @@ class RoleModel:
             if start:
                 if marker and (marker.lastgroup == role or speakers.get(marker["other"]) == role):
                     line = line[marker.end():]
-                turns.append({"role": role, "text": line})
-            else:
-                turns[-1]["text"] += "\n" + line
-        return [t | {"text": t["text"].strip()} for t in turns if t["text"].strip()]
+                turns.append((role, []))
+            turns[-1][1].append(line)
+        said = [(role, "\n".join(lines).strip()) for role, lines in turns]
+        return [{"role": role, "text": text} for role, text in said if text]
 
 
 def render(turns: list[dict]) -> str:
@@ -121,15 +121,17 @@ def fit_roles(labelled: DataFrame) -> RoleModel:
     """A model from transcripts whose lines are labelled.
 
     ``labelled`` has ``text`` and ``states``, an index into ``STATES`` for
-    every line. Only counts of symbols and transitions are gathered; their
+    every line; a transcript with a null state teaches nothing. Only counts of symbols and transitions are gathered; their
     number doesn't grow with the input."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
             for row in batch.to_pylist():
-                before = -1
-                for symbol, state in zip(line_symbols((row["text"] or "").splitlines()), row["states"] or []):
+                before, states = -1, row["states"] or []
+                if None in states:
+                    continue
+                for symbol, state in zip(line_symbols((row["text"] or "").split("\n")), states):
                     rows += [("emits", state, symbol, -1), ("moves", before, "", state)]
                     before = state
             columns = zip(*rows) if rows else ([], [], [], [])

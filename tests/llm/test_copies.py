@@ -21,7 +21,7 @@ def digest(text):
 def test_exact_copies_and_a_second_batch(spark, docs, rows):
     table = "digests_of_a_test"
     digest_index.open_index(spark, table, new_output_dir(spark, "index"), buckets=4)
-    found = digest_index.deduplicate(docs, table, buckets=4).collect()
+    found = digest_index.deduplicate(docs, table, "a", buckets=4).collect()
     groups = defaultdict(list)
     for row in rows:
         groups[digest(row[1])].append(row[0])
@@ -34,8 +34,10 @@ def test_exact_copies_and_a_second_batch(spark, docs, rows):
     assert all(r.doc_id == r.keep_id for r in found if r.kept)
 
     more = spark.createDataFrame([(-5, "twice"), (-4, "not seen yet"), (-3, "not  seen yet")], "doc_id long, text string")
-    second = {r.doc_id: (r.keep_id, r.kept) for r in digest_index.deduplicate(more, table, buckets=4).collect()}
-    assert second == {-5: (502, False), -4: (-4, True), -3: (-4, False)}
+    for _ in range(2):  # a batch that is run again gives the same result
+        second = {r.doc_id: (r.keep_id, r.kept) for r in digest_index.deduplicate(more, table, "b", buckets=4).collect()}
+        assert second == {-5: (502, False), -4: (-4, True), -3: (-4, False)}
+    assert spark.table(table).count() == len(groups) + 1
 
 
 def test_one_row_of_each_text_stays_with_its_columns(docs, no_docs, rows):

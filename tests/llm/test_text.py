@@ -4,6 +4,7 @@ import hashlib
 import random
 import re
 from collections import defaultdict
+from itertools import product
 
 from hoopframe.llm import merkle, surrogates, transcripts
 from pyspark.sql import functions as F
@@ -162,3 +163,34 @@ def test_no_text_is_lost_with_markers():
         turns = model.turns(text)
         assert [t["text"] for t in turns] == said
         assert [t["role"] for t in turns] == ["user", "assistant", "user", "assistant"][:len(said)]
+
+
+def test_only_line_feeds_end_a_line_and_unknown_roles_teach_nothing(spark):
+    """Made-up chats, one with a role that the model doesn't have."""
+    rows = [(f"User: how is it\fgoing {i}?\nAssistant: fine\x85thanks", [2, 4]) for i in range(30)] + [("Tool: 7\nUser: ok", [None, 2])]
+    model = transcripts.fit_roles(spark.createDataFrame(rows, "text string, states array<int>"))
+    assert model.turns(rows[0][0]) == [{"role": "user", "text": "how is it\fgoing 0?"}, {"role": "assistant", "text": "fine\x85thanks"}]
+
+
+def test_the_likeliest_of_all_paths_is_found(spark):
+    rng = random.Random(2)
+    kinds = ["user0", "assistant0", "-0", "-1?"]
+    emissions = {(s, k): rng.randint(0, 9) for s in range(len(transcripts.STATES)) for k in kinds}
+    moves = {(i, j): rng.randint(0, 9) for i in range(-1, len(transcripts.STATES)) for j in range(len(transcripts.STATES))}
+    model = transcripts.RoleModel(emissions, moves)
+
+    def chance(path, symbols):
+        return sum(model.moves[i, j] + model.emits[j, k] for i, j, k in zip((-1, *path), path, symbols))
+
+    for _ in range(20):
+        symbols = rng.choices(kinds, k=4)
+        best = max(chance(p, symbols) for p in product(range(len(transcripts.STATES)), repeat=4))
+        assert abs(chance(model.states(symbols), symbols) - best) < 1e-9
+
+
+def test_no_known_name_stays_whatever_the_key():
+    for key in range(40):
+        for name in surrogates.FEMALE + surrogates.MALE:
+            assert surrogates.surrogate(name, "name", b"%d" % key) != name
+    for names in (surrogates.FEMALE, surrogates.MALE):
+        assert {surrogates.surrogate(n, "name", b"k") for n in names} == {*names}
