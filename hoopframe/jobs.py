@@ -16,6 +16,7 @@ from hoopframe.operators import corrections as C
 from hoopframe.operators import flatten as FL
 from hoopframe.operators import live as L
 from hoopframe.operators import merge as M
+from hoopframe.operators import names as N
 from hoopframe.operators import profiles as PR
 from hoopframe.operators import quality as Q
 from hoopframe.operators import ratings as R
@@ -337,3 +338,7 @@ def coach_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def team_efficiency_by_season(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.team_efficiency_by_season(_t(spark, data_dir, "team_box"), _t(spark, data_dir, "games"))
+
+
+def biography_name_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    return N.biography_name_matches(_first_seen(spark, data_dir), _t(spark, data_dir, "player_info"))

@@ -78,7 +78,8 @@ def read_batches(spark: SparkSession, path: str) -> DataFrame | None:
     return written.join(F.broadcast(done), ["batch", "attempt"]).drop("attempt")
 
 
-def _run(query_writer, checkpoint: str) -> None:
+def run_available(query_writer, checkpoint: str) -> None:
+    """Runs a stream over all that has landed and then stops it."""
     q = query_writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     q.awaitTermination()
 
@@ -123,7 +124,7 @@ def live_score_stream(spark: SparkSession, pages_dir: str, out_dir: str | None =
         write_batch_once(batch, updates, batch_id)
 
     agg = live_scores(page_stream(spark, pages_dir, pattern, max_files_per_trigger))
-    _run(agg.writeStream.outputMode("update").foreachBatch(write), f"{out_dir}/checkpoint")
+    run_available(agg.writeStream.outputMode("update").foreachBatch(write), f"{out_dir}/checkpoint")
     log = read_batches(spark, updates)
     if log is None:  # no page has landed yet
         return spark.createDataFrame([], agg.schema).select(LIVE_COLUMNS)
@@ -169,7 +170,7 @@ def incremental_page_refresh(spark: SparkSession, data_dir: str, out_dir: str |
         write_batch_once(merged, versions, batch_id)
 
     agg = latest_facts(page_stream(spark, pages_dir or data_dir, pattern, max_files_per_trigger))
-    _run(agg.writeStream.outputMode("update").foreachBatch(write), f"{out_dir}/checkpoint")
+    run_available(agg.writeStream.outputMode("update").foreachBatch(write), f"{out_dir}/checkpoint")
     stored = read_batches(spark, versions)
     if stored is None:  # no page has landed yet
         return initial
