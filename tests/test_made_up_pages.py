@@ -140,3 +140,22 @@ def test_large_counts_and_teams_of_the_future(spark, sf001):
     assert "points_sum" in {r.rule for r in Q.stat_sanity_violations(box).collect()}
     eras = spark.createDataFrame([(1, 2030, None)], "teamId long, yearFounded int, yearActiveTill int")
     assert Q.franchise_era_gaps(eras, spark.read.parquet(f"{sf001}/games.parquet")).count() == 0
+
+
+def test_game_ids_as_decimal_text(spark):
+    docs = P.latest_usable_docs(pages_of(spark, script(document(GAME | {"gameId": "22600002.0"}))))
+    assert [r.gameId for r in FL.game_facts(docs).collect()] == [22600002]
+    assert FL.null_key_rejects(docs).collect() == []
+
+
+def test_runs_are_utc_dates_in_any_time_zone(spark):
+    pages = pages_of(spark, script("{}"))
+    schedule = spark.createDataFrame([(100, dt.datetime(2027, 1, 7, 19))], "gameId long, gameDateTimeEst timestamp_ntz")
+    runs = {}
+    for zone in ("UTC", "America/Los_Angeles", "Asia/Tokyo"):
+        spark.conf.set("spark.sql.session.timeZone", zone)
+        try:
+            runs[zone] = [str(r.runDate) for r in S.page_retry_list(schedule, pages).collect()]
+        finally:
+            spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert runs["UTC"] and len({*map(tuple, runs.values())}) == 1
