@@ -342,3 +342,8 @@ def team_efficiency_by_season(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def biography_name_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     return N.biography_name_matches(_first_seen(spark, data_dir), _t(spark, data_dir, "player_info"))
+
+
+def season_load_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    return S.season_load_gaps(_t(spark, data_dir, "league_schedule"), _t(spark, data_dir, "game_pages"),
+                              _t(spark, data_dir, "games"), AS_OF)

@@ -84,6 +84,22 @@ def page_retry_list(schedule: DataFrame, pages: DataFrame) -> DataFrame:
                     (attempts < MAX_ATTEMPTS).alias("retry")))
 
 
+def season_load_gaps(schedule: DataFrame, pages: DataFrame, games: DataFrame, as_of: dt.date) -> DataFrame:
+    """Scheduled games before ``as_of`` that aren't stored, and where each was
+    lost: ``not_fetched``, ``no_usable_page`` or ``not_loaded``.
+
+    A postponed game counts by its newest slot. Only the pages of lost games
+    are parsed."""
+    due = schedule.groupBy("gameId").agg(F.max("gameDateTimeEst").alias("scheduledAt")).filter(F.to_date("scheduledAt") < F.lit(as_of))
+    lost = reliable_checkpoint(due.join(games.select("gameId"), "gameId", "left_anti"), "lost-games")
+    mine = restrict_to_keys(pages.select("fetchId", "gameId", "fetchedAt", "status", "html"), lost.select("gameId"), "gameId")
+    fetched = classify_pages(mine).groupBy("gameId").agg(
+        F.count("*").alias("pages"), F.max("fetchedAt").alias("lastFetchedAt"), F.count_if(F.col("outcome") == OK).alias("_usable"))
+    stage = F.when(F.col("pages").isNull(), "not_fetched").when(F.col("_usable") == 0, "no_usable_page").otherwise("not_loaded")
+    return lost.join(fetched, "gameId", "left").select(
+        "gameId", "scheduledAt", F.coalesce("pages", F.lit(0).cast("bigint")).alias("pages"), "lastFetchedAt", stage.alias("stage"))
+
+
 def schedule_conflicts(schedule: DataFrame) -> DataFrame:
     """Game ids with repeated, rescheduled or untimed entries. Exact copies
     are found by grouping on every column first (NULLs equal)."""

@@ -159,3 +159,16 @@ def test_runs_are_utc_dates_in_any_time_zone(spark):
         finally:
             spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert runs["UTC"] and len({*map(tuple, runs.values())}) == 1
+
+
+def test_lost_games_by_stage(spark):
+    """Pages 100 to 102 are a game, a broken script and another game."""
+    pages = pages_of(spark, script(document(GAME)), script("{"), script(document(GAME)))
+    day = lambda n: dt.datetime(2027, 1, n, 19)
+    schedule = spark.createDataFrame(
+        [(100, day(7)), (100, day(7)), (101, day(5)), (102, day(7)), (103, day(6)), (104, None), (105, day(6)), (105, day(9))],
+        "gameId long, gameDateTimeEst timestamp_ntz")
+    games = spark.createDataFrame([(102,)], "gameId long")
+    got = S.season_load_gaps(schedule, pages, games, dt.date(2027, 1, 9)).collect()
+    assert sorted((r.gameId, r.pages, r.stage) for r in got) == [
+        (100, 1, "not_loaded"), (101, 1, "no_usable_page"), (103, 0, "not_fetched")]
