@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from hoopframe.operators import analytics as A
 from hoopframe.operators import corrections as C
 from hoopframe.operators import flatten as FL
+from hoopframe.operators import forecasts as FC
+from hoopframe.operators import lineups as LU
 from hoopframe.operators import live as L
 from hoopframe.operators import merge as M
 from hoopframe.operators import names as N
@@ -347,3 +349,23 @@ def biography_name_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 def season_load_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.season_load_gaps(_t(spark, data_dir, "league_schedule"), _t(spark, data_dir, "game_pages"),
                               _t(spark, data_dir, "games"), AS_OF)
+
+
+def daily_standings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.daily_standings(_t(spark, data_dir, "games"), _t(spark, data_dir, "teams"))
+
+
+def player_starts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return LU.player_starts(_docs(spark, data_dir))
+
+
+def frequent_lineups(spark: SparkSession, data_dir: str) -> DataFrame:
+    return LU.frequent_lineups(_t(spark, data_dir, "player_box"))
+
+
+def teammate_distance(spark: SparkSession, data_dir: str) -> DataFrame:
+    return LU.teammate_distance(_t(spark, data_dir, "player_box"), _t(spark, data_dir, "games"))
+
+
+def game_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return FC.game_forecasts(_t(spark, data_dir, "games"))

@@ -70,6 +70,54 @@ FROM a GROUP BY teamId, season
 """
 
 
+def daily_standings(games: DataFrame, teams: DataFrame) -> DataFrame:
+    """Conference standings after every day with a regular-season game: each
+    team's record so far, its rank and how many games it is behind.
+
+    A team's record holds until the day of its next game. The days in between
+    come from one array of dates per season, which a calendar year bounds."""
+    a = team_appearances(games).filter(F.col("gameType") == REGULAR_SEASON).withColumn("day", F.to_date("gameDate"))
+    daily = a.groupBy("season", "teamId", "day").agg(
+        F.count_if(F.col("own") > F.col("opp")).alias("w"), F.count_if(F.col("own") < F.col("opp")).alias("l"),
+        F.count_if(F.col("own") == F.col("opp")).alias("t"))
+    days = daily.groupBy("season").agg(F.collect_set("day").alias("days"))
+    own = Window.partitionBy("season", "teamId").orderBy("day")
+    records = daily.select(
+        "season", "teamId", "day", F.lead("day").over(own).alias("until"),
+        *[F.sum(c).over(own).alias(name) for c, name in (("w", "wins"), ("l", "losses"), ("t", "ties"))])
+    holds = F.filter("days", lambda d: (d >= F.col("day")) & (F.col("until").isNull() | (d < F.col("until"))))
+    table = (
+        records.join(days, "season").select("season", F.explode(holds).alias("standingsDate"), "teamId", "wins", "losses", "ties")
+        .join(teams.select("teamId", "conference"), "teamId", "left")
+        .withColumn("winPct", F.col("wins") / F.nullif(F.col("wins") + F.col("losses"), F.lit(0))))
+    group = Window.partitionBy("season", "standingsDate", "conference")
+    lead = F.col("wins") - F.col("losses")
+    return table.select(
+        "season", "standingsDate", "teamId", "conference", "wins", "losses", "ties", "winPct",
+        F.when(F.col("winPct").isNotNull(), F.rank().over(group.orderBy(F.desc_nulls_last("winPct")))).alias("rank"),
+        ((F.max(lead).over(group) - lead) / 2).alias("gamesBehind"))
+
+
+DAILY_STANDINGS_SQL = """
+WITH g AS (SELECT *, CAST(CASE WHEN month(gameDate) >= 7 THEN year(gameDate) ELSE year(gameDate) - 1 END AS INT) AS season,
+                  CAST(gameDate AS DATE) AS day FROM games
+           WHERE gameType = 'Regular Season' AND gameDate IS NOT NULL AND hometeamId IS NOT NULL AND awayteamId IS NOT NULL
+             AND homeScore IS NOT NULL AND awayScore IS NOT NULL),
+a AS (SELECT season, day, hometeamId AS teamId, homeScore - awayScore AS margin FROM g
+      UNION ALL SELECT season, day, awayteamId, awayScore - homeScore FROM g),
+r AS (SELECT d.season, d.day AS standingsDate, a.teamId, count(*) FILTER (WHERE margin > 0) AS wins,
+             count(*) FILTER (WHERE margin < 0) AS losses, count(*) FILTER (WHERE margin = 0) AS ties
+      FROM (SELECT DISTINCT season, day FROM g) d JOIN a ON a.season = d.season AND a.day <= d.day GROUP BY ALL),
+c AS (SELECT r.*, conference, CAST(wins AS DOUBLE) / NULLIF(wins + losses, 0) AS winPct FROM r LEFT JOIN teams USING (teamId))
+SELECT season, standingsDate, teamId, conference, wins, losses, ties, winPct,
+       CASE WHEN winPct IS NOT NULL THEN CAST(1 + (SELECT count(*) FROM c o WHERE o.season = c.season AND o.standingsDate = c.standingsDate
+         AND o.conference IS NOT DISTINCT FROM c.conference AND o.winPct > c.winPct) AS INT) END AS rank,
+       ((SELECT max(o.wins - o.losses) FROM c o WHERE o.season = c.season AND o.standingsDate = c.standingsDate
+         AND o.conference IS NOT DISTINCT FROM c.conference) - (wins - losses)) / 2.0 AS gamesBehind
+FROM c
+"""
+
+
 def home_advantage_by_season(games: DataFrame) -> DataFrame:
     """How often and by how much home teams won, per season."""
     g = games.filter(F.col("gameDate").isNotNull() & F.col("homeScore").isNotNull()

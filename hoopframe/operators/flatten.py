@@ -28,7 +28,8 @@ def _game_id(doc: Column) -> Column:
     return jlong(doc, "$.gameId")
 
 
-def _game_time(doc: Column) -> Column:
+def game_time(doc: Column) -> Column:
+    """The start of a document's game, as Eastern wall-clock time."""
     # gameEt is Eastern wall-clock time; a trailing Z is not a zone here.
     t = F.regexp_replace(jtext(doc, "$.gameEt"), r"[Zz]$", "")
     return t.try_cast("timestamp_ntz")
@@ -40,7 +41,7 @@ def fact_columns(d: Column) -> list[Column]:
     home_score, away_score = jint(d, "$.homeTeam.score"), jint(d, "$.awayTeam.score")
     return [
         _game_id(d).alias("gameId"),
-        _game_time(d).alias("gameDate"),
+        game_time(d).alias("gameDate"),
         game_duration(jtext(d, "$.homeTeam.statistics.minutes"), jtext(d, "$.duration")).alias("gameDuration"),
         home_id.alias("hometeamId"), away_id.alias("awayteamId"),
         home_score.alias("homeScore"), away_score.alias("awayScore"),

@@ -16,6 +16,7 @@ from tests.oracle import assert_same
 
 CASES = {
     "team_season_records": A.TEAM_SEASON_RECORDS_SQL,
+    "daily_standings": A.DAILY_STANDINGS_SQL,
     "home_advantage_by_season": A.HOME_ADVANTAGE_BY_SEASON_SQL,
     "head_to_head": A.HEAD_TO_HEAD_SQL,
     "overtime_by_season": A.OVERTIME_BY_SEASON_SQL,
