@@ -23,6 +23,7 @@ from hoopframe.operators import profiles as PR
 from hoopframe.operators import quality as Q
 from hoopframe.operators import ratings as R
 from hoopframe.operators import schedule as S
+from hoopframe.operators import similar as SI
 from hoopframe.operators import strength as ST
 from hoopframe.operators import views as V
 from hoopframe.session import reliable_checkpoint
@@ -369,3 +370,7 @@ def teammate_distance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def game_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     return FC.game_forecasts(_t(spark, data_dir, "games"))
+
+
+def similar_player_seasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    return SI.similar_player_seasons(_t(spark, data_dir, "player_box"), _t(spark, data_dir, "games"))
