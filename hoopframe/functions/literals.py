@@ -61,8 +61,12 @@ def sql_literal(c: Column, dtype: T.DataType) -> Column:
     return F.when(c.isNull(), F.lit("NULL")).otherwise(text)
 
 
+def insert_prefix(table: str, schema_name: str = "dbo") -> str:
+    """What every statement that fills ``table`` begins with."""
+    return f"INSERT INTO [{schema_name}].[{table}] VALUES ("
+
+
 def insert_statement(table: str, schema: T.StructType, schema_name: str = "dbo") -> Column:
     """``INSERT INTO [schema].[table] VALUES (...);`` for each row."""
     values = [sql_literal(F.col(f.name), f.dataType) for f in schema.fields]
-    return F.concat(F.lit(f"INSERT INTO [{schema_name}].[{table}] VALUES ("),
-                    F.concat_ws(", ", *values), F.lit(");"))
+    return F.concat(F.lit(insert_prefix(table, schema_name)), F.concat_ws(", ", *values), F.lit(");"))

@@ -374,3 +374,7 @@ def game_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def similar_player_seasons(spark: SparkSession, data_dir: str) -> DataFrame:
     return SI.similar_player_seasons(_t(spark, data_dir, "player_box"), _t(spark, data_dir, "games"))
+
+
+def season_projection(spark: SparkSession, data_dir: str) -> DataFrame:
+    return FC.season_projection(_t(spark, data_dir, "games"), _t(spark, data_dir, "league_schedule"), _t(spark, data_dir, "teams"))

@@ -14,6 +14,7 @@ from hoopframe.operators import views as V
 from hoopframe.session import new_output_dir, reliable_checkpoint, run_concurrently
 from hoopframe.sources.csv_export import write_csv
 from hoopframe.sources.layout import layout_summary, recency_layout_write
+from hoopframe.sources.sql_restore import read_inserts
 from hoopframe.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -88,6 +89,40 @@ def sql_insert_dump(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return out
 
 
+def restore_differences(stored: DataFrame, restored: DataFrame) -> DataFrame:
+    """``restoredRows, missingRows, extraRows``: how many rows of either table
+    the other lacks, repeated rows counted as often as they occur.
+
+    Equal rows are counted before they move, so only distinct ones are shuffled."""
+    both = stored.select("*", F.lit(1).alias("_stored"), F.lit(0).alias("_restored")).unionByName(
+        restored.select("*", F.lit(0).alias("_stored"), F.lit(1).alias("_restored")))
+    per_row = both.groupBy(*stored.columns).agg(F.sum("_stored").alias("_stored"), F.sum("_restored").alias("_restored"))
+    more = F.col("_restored") - F.col("_stored")
+    return per_row.agg(*[F.coalesce(F.sum(n), F.lit(0)).cast("bigint").alias(name) for name, n in (
+        ("restoredRows", F.col("_restored")), ("missingRows", F.greatest(-more, F.lit(0))), ("extraRows", F.greatest(more, F.lit(0))))])
+
+
+def check_dump(spark: SparkSession, data_dir: str, dump_dir: str) -> DataFrame:
+    """Restores every table from its statement files in ``dump_dir`` alone,
+    writes it, and compares it with the stored one."""
+    def restore(table):
+        stored = read_table(spark, data_dir, table)
+        restored = reliable_checkpoint(read_inserts(spark, f"{dump_dir}/{table}.sql", table, stored.schema), f"{table}-restored")
+        return restore_differences(stored, restored).select(F.lit(table).alias("tableName"), "*").first()
+
+    done = run_concurrently({t: (lambda t=t: restore(t)) for t in DUMP_TABLES})
+    return spark.createDataFrame(
+        [done[t] for t in DUMP_TABLES], "tableName string, restoredRows bigint, missingRows bigint, extraRows bigint")
+
+
+def restore_sql_dump(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Dumps every table and proves that the dump restores: one row per table,
+    with no missing and no extra rows if it does."""
+    out_dir = out_dir or new_output_dir(spark, "sql_insert_dump")
+    sql_insert_dump(spark, data_dir, out_dir)
+    return check_dump(spark, data_dir, out_dir)
+
+
 def games_recency_layout(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Writes the games table by year, newest first, and summarises what was
     written by reading it back."""

@@ -121,3 +121,41 @@ def test_forecasts_beat_plain_ones_and_know_no_results(spark):
     assert forecasts.game_forecasts(few).collect() == []
     one_sided = forecasts.game_forecasts(games.withColumn("homeScore", games.awayScore - 1)).collect()
     assert all(0 < r.homeWinProbability < 1 for r in one_sided) and len(one_sided) == len(got)
+
+
+def test_projection_equals_all_possible_endings(spark):
+    first = 22600000
+    games = spark.createDataFrame(
+        [(first + i, h, a, x, y) for i, (h, a, x, y) in enumerate([(1, 2, 9, 5), (3, 1, 5, 9), (2, 3, 7, 7), (4, 5, 8, 3), (2, 2, 8, 3)])]
+        + [(first - 1, 1, 9, 5, 4), (first + 20, 1, 2, None, None)],
+        "gameId long, hometeamId long, awayteamId long, homeScore int, awayScore int")
+    left = [(1, 2), (2, 3), (3, 1), (4, 5), (5, 1), (2, 4), (6, 3)]
+    schedule = [(first + 20 + i, h, a) for i, (h, a) in enumerate(left)]
+    schedule += [schedule[2], (first, 1, 2), (first + 50, 1, 2), (first + 50, 2, 1), (first + 51, 1, None), (first + 52, 3, 3), (first + 100000, 7, 8)]
+    teams = {1: "East", 2: "East", 3: "East", 4: None, 5: "West"}
+    got = {r.teamId: r for r in forecasts.season_projection(
+        games, spark.createDataFrame(schedule, "gameId long, hometeamId long, awayteamId long"),
+        spark.createDataFrame(list(teams.items()), "teamId long, conference string")).collect()}
+    wins, losses = Counter({1: 2, 4: 1}), Counter({2: 1, 3: 1, 5: 1})
+    strength = {t: (wins[t] + 1) / (wins[t] + losses[t] + 2) for t in range(1, 7)}
+    chance = [strength[h] * (1 - strength[a]) / (strength[h] * (1 - strength[a]) + strength[a] * (1 - strength[h])) for h, a in left]
+    expected, places = Counter(), Counter()
+    for ending in range(2 ** len(left)):
+        total, p = Counter(wins), 1.0
+        for i, (h, a) in enumerate(left):
+            won = ending >> i & 1
+            total[h if won else a] += 1
+            p *= chance[i] if won else 1 - chance[i]
+        for group in ((1, 2, 3), (4, 6), (5,)):
+            best = [t for t in group if total[t] == max(total[x] for x in group)]
+            for t in best:
+                places[t] += p / len(best)
+        for t in range(1, 7):
+            expected[t] += p * total[t]
+    assert set(got) == set(range(1, 7))
+    for t, r in got.items():
+        assert (r.wins, r.losses, r.remaining, r.conference) == (wins[t], losses[t], sum(t in g for g in left), teams.get(t))
+        assert r.expectedWins == pytest.approx(expected[t]) and r.firstPlaceChance == pytest.approx(places[t], abs=0.01)
+    none = forecasts.season_projection(games.limit(0), spark.createDataFrame([], "gameId long, hometeamId long, awayteamId long"),
+                                       spark.createDataFrame(list(teams.items()), "teamId long, conference string"))
+    assert none.collect() == []
