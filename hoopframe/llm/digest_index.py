@@ -13,7 +13,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hoopframe.llm.rows import rows_of, text_hash
+from hoopframe.llm.rows import rows_without, text_hash
 from hoopframe.session import new_output_dir, reliable_checkpoint
 
 #: White space other than a single space, which needs no change.
@@ -43,8 +43,7 @@ def deduplicate(docs: DataFrame, table: str, batch: str, buckets: int = 32) -> D
 
     Returns one row per document: ``doc_id``, ``text_hash``, ``digest``,
     ``keep_id`` (the document that stands for the text), ``group_size`` (rows
-    of this batch with the text), ``kept``, and ``repeats`` (a dropped row
-    with the id and text of the kept one).
+    of this batch with the text) and ``kept``.
 
     Of equal texts the smallest ``doc_id`` stays, null ids last; of rows equal
     in both, one stays. A text that the index has from another batch keeps none
@@ -73,8 +72,7 @@ def deduplicate(docs: DataFrame, table: str, batch: str, buckets: int = 32) -> D
         .join(spark.table(table).drop("batch"), "digest").join(fresh.select("digest", "keep_row"), "digest", "left"), "kept-digests")
     kept = F.coalesce(F.col("row") == F.col("keep_row"), F.lit(False))
     return rows.join(chosen, "digest").select(
-        "doc_id", "text_hash", "digest", "keep_id", "group_size", kept.alias("kept"),
-        (~kept & F.col("keep_row").isNotNull() & F.col("doc_id").eqNullSafe(F.col("keep_id"))).alias("repeats"))
+        "doc_id", "text_hash", "digest", "keep_id", "group_size", kept.alias("kept"))
 
 
 def _with_new_index(docs: DataFrame) -> DataFrame:
@@ -88,9 +86,8 @@ def _with_new_index(docs: DataFrame) -> DataFrame:
 
 def without_exact_copies(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` without the copies of texts, columns unchanged."""
-    decided = reliable_checkpoint(_with_new_index(docs), "exact-copies")
-    keys = decided.filter("kept").select("doc_id", "text_hash")
-    return rows_of(docs, keys, repeated=not decided.filter("repeats").isEmpty())
+    return rows_without(docs, _with_new_index(docs).groupBy("doc_id", "text_hash").agg(
+        F.bool_or("kept").alias("kept"), F.count("*").alias("count")))
 
 
 def exact_copies(spark: SparkSession, tables_dir: str) -> DataFrame:

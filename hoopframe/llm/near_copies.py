@@ -5,7 +5,8 @@ their 8 bytes, so they share at least 5 bytes by position. An index by single
 bytes would bring together one in 256 of all fingerprints. Its postings are
 therefore kept for four positions at once, for the 14 sets of positions whose
 numbers cancel out under exclusive or: any 5 positions contain one of these
-sets, so no link is lost. Within a posting the shared bytes are tallied, pairs
+sets, so no link is lost. A posting with very many fingerprints is split by a
+fifth position, once for each of the other four, which loses none either. Within a posting the shared bytes are tallied, pairs
 with fewer than 5 are dropped, and the rest are verified bit by bit.
 
 Equal fingerprints count once, and a posting gives a tree of links rather
@@ -24,13 +25,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hoopframe.llm.components import connected
-from hoopframe.llm.rows import rows_of, text_hash
+from hoopframe.llm.rows import rows_without, text_hash
 from hoopframe.session import reliable_checkpoint
 
 SHINGLE_WORDS = 3
 MAX_BITS = 3
 SHARED_BYTES = 8 - MAX_BITS
 
+#: Fingerprints in a posting beyond which it is split.
+LARGE_POSTING = 20_000
+
 POSITIONS = [s for s in combinations(range(8), 4) if s[0] ^ s[1] ^ s[2] ^ s[3] == 0]
 
 
@@ -89,13 +93,31 @@ def link_tree(prints: np.ndarray, max_bits: int = MAX_BITS) -> list[tuple[int, i
     return links
 
 
+def _posting(positions: tuple[int, ...]) -> F.Column:
+    """Where a fingerprint stands in the index by these byte positions: their
+    set as bits, and the bytes."""
+    mask = int.from_bytes(bytes(0xFF if i in positions else 0 for i in range(8)), "little", signed=True)
+    return F.struct(F.lit(sum(1 << i for i in positions)).alias("positions"),
+                    F.col("fingerprint").bitwiseAND(F.lit(mask).cast("long")).alias("shared"))
+
+
+def postings(prints: DataFrame) -> DataFrame:
+    """``positions, shared, fingerprint`` of every posting, large ones split."""
+    found = prints.select("fingerprint", F.inline(F.array(*map(_posting, POSITIONS))))
+    large = reliable_checkpoint(
+        found.groupBy("positions", "shared").count().filter(F.col("count") > LARGE_POSTING).drop("count"), "large-postings")
+    if large.isEmpty():
+        return found
+    finer = F.coalesce(*[
+        F.when(F.col("positions") == sum(1 << i for i in s), F.array(*[_posting((*s, i)) for i in range(8) if i not in s]))
+        for s in POSITIONS])
+    split = found.join(large, ["positions", "shared"], "left_semi").select("fingerprint", F.inline(finer))
+    return found.join(large, ["positions", "shared"], "left_anti").unionByName(split)
+
+
 def near_links(prints: DataFrame) -> DataFrame:
     """Links between distinct fingerprints (column ``fingerprint``) that join
     all that are within ``MAX_BITS`` bits, directly or through others."""
-    masks = [int.from_bytes(bytes(0xFF if i in s else 0 for i in range(8)), "little", signed=True) for s in POSITIONS]
-    postings = F.explode(F.array(*[
-        F.struct(F.lit(i).alias("positions"), F.col("fingerprint").bitwiseAND(F.lit(m).cast("long")).alias("shared"))
-        for i, m in enumerate(masks)]))
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def links_of(keys: np.ndarray, found: np.ndarray) -> pa.RecordBatch:
@@ -120,7 +142,7 @@ def near_links(prints: DataFrame) -> DataFrame:
             yield links_of(keys, found)
 
     return (
-        prints.select("fingerprint", postings.alias("posting")).select("posting.*", "fingerprint")
+        postings(prints).select("positions", "shared", "fingerprint")
         .repartition("positions", "shared").sortWithinPartitions("positions", "shared")
         .mapInArrow(link, "a long, b long"))
 
@@ -155,9 +177,9 @@ def without_near_copies(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) ->
     ids = rows.filter(F.col("doc_id").eqNullSafe(F.col("component_id")))
     kept = ids.groupBy("component_id", F.when(F.col("component_id").isNull(), F.col("root")).alias("of")).agg(
         F.min(F.struct("text_hash", "row")).alias("first"))
-    keys = kept.select(F.col("component_id").alias("doc_id"), "first.text_hash")
-    repeated = not rows.groupBy("doc_id", "text_hash").count().filter("count > 1").isEmpty()
-    return rows_of(docs, keys, repeated)
+    first = kept.select("first.row", F.lit(True).alias("kept"))
+    keys = rows.groupBy("doc_id", "text_hash").agg(F.min("row").alias("row"), F.count("*").alias("count"))
+    return rows_without(docs, keys.join(first, "row", "left").fillna(False, ["kept"]))
 
 
 def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ from collections import defaultdict
 from itertools import combinations
 
 import numpy as np
+import pytest
 import xxhash
 
 from hoopframe.llm import digest_index, near_copies
@@ -48,6 +49,13 @@ def test_one_row_of_each_text_stays_with_its_columns(docs, no_docs, rows):
     assert digest_index.without_exact_copies(no_docs).count() == 0
 
 
+def test_equal_rows_and_ids_with_several_texts(spark):
+    rows = [(1, "a b", 1), (1, "a b", 1), (1, "a  b", 2), (2, "a b", 3), (None, "c", 4), (None, "c", 4), (3, "d", 5), (3, "e", 6)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, _key_hash long")
+    kept = sorted(digest_index.without_exact_copies(docs).collect(), key=lambda r: r._key_hash)
+    assert [r.text for r in kept[1:]] == ["c", "d", "e"] and kept[0].doc_id == 1 and kept[0].text in ("a b", "a  b")
+
+
 def plain_simhash(text):
     words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
     shingles = [" ".join(words[i:i + 3]) for i in range(max(1, len(words) - 2))] if words else []
@@ -90,7 +98,9 @@ def test_any_five_positions_hold_a_posting():
     assert all(any(set(s) <= set(five) for s in near_copies.POSITIONS) for five in combinations(range(8), 5))
 
 
-def test_links_join_chains_and_large_groups(spark):
+@pytest.mark.parametrize("large", [near_copies.LARGE_POSTING, 3])
+def test_links_join_chains_and_large_groups(spark, monkeypatch, large):
+    monkeypatch.setattr(near_copies, "LARGE_POSTING", large)
     rng = random.Random(4)
     prints = {rng.getrandbits(64) for _ in range(300)}
     for _ in range(20):  # chains whose ends are far apart
