@@ -1,6 +1,6 @@
 """The most similar seasons of other players, found exactly.
 
-Profiles are cut into boxes of a few hundred points. A first pass finds, within
+Profiles are cut into boxes of about a thousand points. A first pass finds, within
 its own box, how far a profile has to look; a second one visits only boxes that
 come that near. So work grows with the number of profiles, not with its square.
 """
@@ -8,6 +8,7 @@ come that near. So work grows with the number of profiles, not with its square.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pandas as pd
@@ -20,9 +21,11 @@ from hoopframe.session import reliable_checkpoint
 FIGURES = ["points", "reboundsTotal", "assists", "steals", "blocks", "turnovers"]
 NEAREST = 10
 #: Profiles in a box, and the most that are sampled to place the boxes.
-BOX_SIZE = 300
+BOX_SIZE = 1000
 SAMPLE = 200_000
-_NEAR = "vector array<double>, distance double, personId bigint, season int"
+#: Distances that are held at a time.
+PAIRS = 1 << 17
+_POINT = "point bigint, " + ", ".join(f"{f} double" for f in FIGURES)
 
 
 def season_profiles(player_box: DataFrame, games: DataFrame) -> DataFrame:
@@ -38,61 +41,99 @@ def season_profiles(player_box: DataFrame, games: DataFrame) -> DataFrame:
         *[F.col(f) / spread[f] if spread[f] else F.lit(0.0) for f in FIGURES]).alias("vector"))
 
 
-def _boxes(points: np.ndarray, size: float) -> tuple[np.ndarray, np.ndarray]:
-    """Lower and upper corners of boxes that fill all of space and hold at most
-    ``size`` of the distinct ``points`` each."""
-    width = points.shape[1]
-    todo, low, high = [(np.full(width, -np.inf), np.full(width, np.inf), points)], [], []
+def box_tree(points: np.ndarray, size: float, numbers: Iterator[int]):
+    """Cuts all of space into boxes that hold at most ``size`` of the distinct
+    ``points`` each. A cut is (side, value, what is below, the rest); a box is
+    its number."""
+    if len(points) <= max(size, 1):
+        return next(numbers)
+    side = int(np.argmax(np.ptp(points, axis=0)))
+    values = np.unique(points[:, side])
+    cut = np.median(points[:, side])
+    cut = cut if cut > values[0] else values[1]
+    below = points[:, side] < cut
+    return side, cut, box_tree(points[below], size, numbers), box_tree(points[~below], size, numbers)
+
+
+def own_boxes(tree, points: np.ndarray) -> np.ndarray:
+    """The number of the box that each point lies in."""
+    boxes, todo = np.zeros(len(points), np.int64), [(tree, np.arange(len(points)))]
+    while todo:
+        node, rows = todo.pop()
+        if isinstance(node, tuple):
+            side, cut, lower, upper = node
+            below = points[rows, side] < cut
+            todo += [(lower, rows[below]), (upper, rows[~below])]
+        else:
+            boxes[rows] = node
+    return boxes
+
+
+def boxes_within(tree, points: np.ndarray, reach: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places of points and numbers of boxes, for each box that comes as near
+    to the point as its ``reach``. Only cuts near a point are followed."""
+    none = np.zeros(0, np.int64)
+    found, todo = [(none, none)], [(tree, np.arange(len(points)), np.zeros(points.shape))]
     while todo:
-        lo, hi, inside = todo.pop()
-        if len(inside) <= max(size, 1):
-            low.append(lo)
-            high.append(hi)
-            continue
-        side = int(np.argmax(np.ptp(inside, axis=0)))
-        values = np.unique(inside[:, side])
-        cut = np.median(inside[:, side])
-        cut = cut if cut > values[0] else values[1]
-        upper, lower = lo.copy(), hi.copy()
-        upper[side] = lower[side] = cut
-        todo += [(lo, lower, inside[inside[:, side] < cut]), (upper, hi, inside[inside[:, side] >= cut])]
-    return np.array(low), np.array(high)
-
-
-def _gaps(points: np.ndarray, boxes: tuple[np.ndarray, np.ndarray]) -> Iterator[tuple[slice, np.ndarray]]:
-    """Distances of points to boxes, a block of points at a time."""
-    low, high = boxes
-    step = max(1, 2_000_000 // len(low))
-    for start in range(0, len(points), step):
-        block = points[start:start + step]
-        total = np.zeros((len(block), len(low)))
-        for side in range(points.shape[1]):
-            at = block[:, side, None]
-            total += np.maximum(np.maximum(low[:, side] - at, at - high[:, side]), 0) ** 2
-        yield slice(start, start + len(block)), np.sqrt(total)
-
-
-def _enough(persons: np.ndarray) -> int | None:
+        node, rows, gaps = todo.pop()
+        if not isinstance(node, tuple):
+            found.append((rows, np.full(len(rows), node)))
+        elif len(rows):
+            side, cut, lower, upper = node
+            past = points[rows, side] - cut
+            for child, gap in ((lower, past), (upper, -past)):
+                wider = gaps.copy()
+                wider[:, side] = np.maximum(gaps[:, side], gap)
+                near = (wider ** 2).sum(axis=1) <= reach[rows] ** 2
+                todo.append((child, rows[near], wider[near]))
+    rows, boxes = zip(*found)
+    return np.concatenate(rows), np.concatenate(boxes)
+
+
+def _squares(asked: np.ndarray, vectors: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
+    """Squared distances of all ``vectors`` to a block of points at a time."""
+    step = max(1, PAIRS // len(vectors))
+    for start in range(0, len(asked), step):
+        block = asked[start:start + step]
+        total = np.zeros((len(block), len(vectors)))
+        for side in range(vectors.shape[1]):
+            apart = block[:, side, None] - vectors[:, side]
+            total += np.multiply(apart, apart, out=apart)
+        yield slice(start, start + len(block)), total
+
+
+def _enough(rows: pd.DataFrame) -> int:
     """How many of the nearest rows hold ``NEAREST`` of other players, whoever
-    of them asks; None if all rows are too few."""
-    seen: dict[int, int] = {}
-    for n, person in enumerate(persons.tolist(), 1):
-        seen[person] = seen.get(person, 0) + 1
-        if n - max(seen.values()) >= NEAREST:
-            return n
-    return None
-
-
-def _nearest(asked: np.ndarray, limits: np.ndarray, rows: pd.DataFrame) -> Iterator[tuple[int, np.ndarray, np.ndarray, bool]]:
-    """For each point in ``asked``: the places of its nearest ``rows`` within
-    its limit, their distances, and whether they are enough."""
-    vectors, persons = np.stack(rows["vector"]), rows["personId"].to_numpy()
-    for i, (point, limit) in enumerate(zip(asked, limits)):
-        distance = np.sqrt(((vectors - point) ** 2).sum(axis=1))
-        order = np.flatnonzero(distance <= limit)
-        order = order[np.argsort(distance[order], kind="stable")]
-        n = _enough(persons[order])
-        yield i, order[:n], distance[order[:n]], n is not None
+    of them asks."""
+    return NEAREST + int(rows["personId"].value_counts().iloc[0])
+
+
+def _reach(rows: pd.DataFrame) -> pd.DataFrame:
+    """How far each point of a box has to look; without end if the box has too
+    few other players."""
+    points, n = rows.drop_duplicates("point")[["point", *FIGURES]], _enough(rows)
+    far = np.full(len(points), np.inf)
+    if n <= len(rows):
+        for part, squares in _squares(points[FIGURES].to_numpy(), rows[FIGURES].to_numpy()):
+            far[part] = np.sqrt(np.partition(squares, n - 1, axis=1)[:, n - 1])
+    # A little more, so that rounding hides no row.
+    return points.assign(reach=far * (1 + 1e-9) + 1e-12)
+
+
+def _look(asking: pd.DataFrame, rows: pd.DataFrame) -> pd.DataFrame:
+    """The rows of a box that each asking point can need."""
+    if asking.empty or rows.empty:
+        return pd.DataFrame({"point": [], "distance": [], "personId": [], "season": []})
+    found, n = [], _enough(rows)
+    points, reach = asking["point"].to_numpy(), asking["reach"].to_numpy()
+    for part, squares in _squares(asking[FIGURES].to_numpy(), rows[FIGURES].to_numpy()):
+        limit = reach[part] ** 2
+        many = np.flatnonzero(np.count_nonzero(squares <= limit[:, None], axis=1) > n)
+        if len(many):
+            limit[many] = np.partition(squares[many], n - 1, axis=1)[:, n - 1]
+        at, row = np.nonzero(squares <= limit[:, None])
+        found.append(rows[["personId", "season"]].iloc[row].assign(point=points[part][at], distance=np.sqrt(squares[at, row])))
+    return pd.concat(found)[["point", "distance", "personId", "season"]]
 
 
 def similar_player_seasons(player_box: DataFrame, games: DataFrame) -> DataFrame:
@@ -102,50 +143,40 @@ def similar_player_seasons(player_box: DataFrame, games: DataFrame) -> DataFrame
     Equal profiles are looked up once. Of very many equal ones, only as many are
     offered as similar as can be needed: ten seasons each of eleven players."""
     profiles = reliable_checkpoint(season_profiles(player_box, games), "season-profiles")
-    offered = (
-        profiles.withColumn("_n", F.row_number().over(Window.partitionBy("vector", "personId").orderBy("season")))
-        .filter(F.col("_n") <= NEAREST)
-        .withColumn("_n", F.dense_rank().over(Window.partitionBy("vector").orderBy("personId")))
-        .filter(F.col("_n") <= NEAREST + 1).drop("_n"))
-    points = reliable_checkpoint(profiles.select("vector").distinct(), "points")
-    count = points.count()
-    share = min(1.0, SAMPLE / max(count, 1))
-    drawn = [r.vector for r in (points if share == 1 else points.sample(share, seed=1)).collect()]
-    boxes = _boxes(np.array(drawn).reshape(-1, len(FIGURES)), max(BOX_SIZE * share, 20 * (share < 1)))
-
-    def own_box(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    points = reliable_checkpoint(
+        profiles.select("vector").distinct().withColumn("point", F.monotonically_increasing_id()), "points")
+    share = min(1.0, SAMPLE / max(points.count(), 1))
+    drawn = [r.vector for r in (points if share == 1 else points.sample(share, seed=1)).select("vector").collect()]
+    numbers = count()
+    tree = box_tree(np.array(drawn).reshape(-1, len(FIGURES)), max(BOX_SIZE * share, 20 * (share < 1)), numbers)
+    boxes = next(numbers)
+    # Boxes are small but take long, so their number sets that of the tasks.
+    tasks = min(boxes, max(200, boxes // 20))
+
+    def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
-            if len(rows):
-                gaps = _gaps(np.stack(rows["vector"]), boxes)
-                yield rows.assign(box=np.concatenate([g.argmin(axis=1) for _, g in gaps]))
+            yield rows.assign(box=own_boxes(tree, rows[FIGURES].to_numpy()))
 
-    def reach(rows: pd.DataFrame) -> pd.DataFrame:
-        asked = np.unique(np.stack(rows["vector"]), axis=0)
-        far = [d[-1] if enough else np.inf for _, _, d, enough in _nearest(asked, np.full(len(asked), np.inf), rows)]
-        return pd.DataFrame({"vector": list(asked), "reach": far})
-
-    def boxes_in_reach(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def visit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
-            if len(rows):
-                # A little more, so that rounding hides no box.
-                limit = rows["reach"].to_numpy() * (1 + 1e-9) + 1e-12
-                for part, gaps in _gaps(np.stack(rows["vector"]), boxes):
-                    row, box = np.nonzero(gaps <= limit[part, None])
-                    yield rows.iloc[part].iloc[row].assign(box=box)
-
-    def look(asking: pd.DataFrame, rows: pd.DataFrame) -> pd.DataFrame:
-        if asking.empty or rows.empty:
-            return pd.DataFrame({"vector": [], "distance": [], "personId": [], "season": []})
-        found = [rows.iloc[at][["personId", "season"]].assign(distance=d, vector=[asking["vector"].iloc[i]] * len(at))
-                 for i, at, d, _ in _nearest(np.stack(asking["vector"]), asking["reach"].to_numpy() * (1 + 1e-9) + 1e-12, rows)]
-        return pd.concat(found)[["vector", "distance", "personId", "season"]]
-
-    boxed = reliable_checkpoint(offered.mapInPandas(own_box, "personId bigint, season int, vector array<double>, box bigint"), "boxed")
-    asked = boxed.groupBy("box").applyInPandas(reach, "vector array<double>, reach double").mapInPandas(
-        boxes_in_reach, "vector array<double>, reach double, box bigint")
-    near = asked.groupBy("box").cogroup(boxed.groupBy("box")).applyInPandas(look, _NEAR)
-    lists = near.groupBy("vector").agg(F.sort_array(F.collect_list(F.struct("distance", "personId", "season"))).alias("near"))
+            at, box = boxes_within(tree, rows[FIGURES].to_numpy(), rows["reach"].to_numpy())
+            yield rows.iloc[at].assign(box=box)
+
+    profiles = reliable_checkpoint(profiles.join(points, "vector"), "numbered-profiles")
+    offered = (
+        profiles.filter("personId IS NOT NULL").withColumn("_n", F.row_number().over(Window.partitionBy("point", "personId").orderBy("season")))
+        .filter(F.col("_n") <= NEAREST)
+        .withColumn("_n", F.dense_rank().over(Window.partitionBy("point").orderBy("personId")))
+        .filter(F.col("_n") <= NEAREST + 1)
+        .select("personId", "season", "point", *[F.col("vector")[i].alias(f) for i, f in enumerate(FIGURES)]))
+    boxed = reliable_checkpoint(
+        offered.mapInPandas(place, f"personId bigint, season int, {_POINT}, box bigint"), "boxed").repartition(tasks, "box")
+    asking = boxed.groupBy("box").applyInPandas(_reach, f"{_POINT}, reach double").mapInPandas(
+        visit, f"{_POINT}, reach double, box bigint").repartition(tasks, "box")
+    near = asking.groupBy("box").cogroup(boxed.groupBy("box")).applyInPandas(
+        _look, "point bigint, distance double, personId bigint, season int")
+    lists = near.groupBy("point").agg(F.sort_array(F.collect_list(F.struct("distance", "personId", "season"))).alias("near"))
     others = F.slice(F.filter("near", lambda n: n.personId != F.col("personId")), 1, NEAREST)
-    return profiles.join(lists, "vector").select("personId", "season", F.posexplode(others).alias("at", "other")).select(
+    return profiles.join(lists, "point").select("personId", "season", F.posexplode(others).alias("at", "other")).select(
         "personId", "season", (F.col("at") + 1).alias("rank"), F.col("other.personId").alias("similarPersonId"),
         F.col("other.season").alias("similarSeason"), "other.distance")

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+import time
+from itertools import count
 
 import numpy as np
 import pytest
@@ -47,6 +49,33 @@ def test_nearest_seasons_are_exact(spark, monkeypatch):
     assert similar.similar_player_seasons(few.filter("false"), days).collect() == []
 
 
+def test_only_boxes_in_reach_are_visited():
+    rng = np.random.default_rng(2)
+    points, numbers = rng.integers(0, 40, (3000, 6)).astype(float), count()
+    tree = similar.box_tree(np.unique(points, axis=0), 50, numbers)
+    own, boxes = similar.own_boxes(tree, points), next(numbers)
+    assert set(own) == set(range(boxes))
+    reach = rng.uniform(0, 12, 200)
+    visited = set(zip(*(x.tolist() for x in similar.boxes_within(tree, points[:200], reach))))
+    apart = np.sqrt(((points[:200, None] - points) ** 2).sum(axis=2))
+    assert visited >= {(i, own[j]) for i, j in zip(*np.nonzero(apart <= reach[:, None]))}
+    assert len(visited) < 200 * boxes / 3
+    assert all(len(x) == 0 for x in similar.boxes_within(tree, points[:0], reach[:0]))
+
+
+def test_thousands_of_seasons_take_seconds(spark):
+    """Each box is searched for all its visitors at once, in a task of its own;
+    one visitor after another took minutes."""
+    rng = random.Random(7)
+    days = spark.createDataFrame([(g, dt.datetime(2000 + g, 11, 1)) for g in range(16)], "gameId long, gameDate timestamp_ntz")
+    box = spark.createDataFrame(
+        [(p, g, 20, *[rng.randint(0, 40) for _ in range(6)]) for p in range(750) for g in range(16)],
+        "personId long, gameId long, numMinutes int, " + ", ".join(f"{f} int" for f in similar.FIGURES))
+    start = time.monotonic()
+    assert similar.similar_player_seasons(box, days).count() == 750 * 16 * 10
+    assert time.monotonic() - start < 25
+
+
 @pytest.mark.parametrize("where", ["sf001", "odd_dir"])
 def test_similar_seasons_of_stored_games(spark, request, where):
     tables = request.getfixturevalue(where)
