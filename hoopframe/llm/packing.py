@@ -33,24 +33,28 @@ PIECE_SCHEMA = (
 )
 
 
-def fullest_choice(counts: dict[int, int], capacity: int) -> dict[int, int]:
+def fullest_choice(counts: dict[int, int], capacity: int, lengths: int | None = None) -> dict[int, int]:
     """How many pieces of each length fill ``capacity`` with the least slack.
 
-    ``counts`` has the number of pieces there are of each length. Longer
-    lengths are tried first, and the search ends as soon as some choice fills
-    the capacity. Ties go to the choice with more of the longer pieces."""
-    within = (1 << (capacity + 1)) - 1
-    reach, steps = 1, []
-    for length in sorted((x for x in counts if 0 < x <= capacity), reverse=True):
-        before = reach
+    ``counts`` has the number of pieces there are of each length; ``lengths``
+    are those lengths as the bits of one integer, if the caller has them.
+    Longer lengths are tried first, and the search ends as soon as some choice
+    fills the capacity. Ties go to the choice with more of the longer pieces."""
+    if lengths is None:
+        lengths = sum(1 << x for x, n in counts.items() if x > 0 and n)
+    within, half = (1 << (capacity + 1)) - 1, (1 << (capacity // 2 + 1)) - 1
+    # No two pieces longer than half the capacity fit together, so what these
+    # reach is their own lengths.
+    reach, shorter, steps = 1 | lengths & within & ~half, lengths & half, []
+    while shorter and not reach >> capacity & 1:
+        length, before = shorter.bit_length() - 1, reach
+        shorter ^= 1 << length
         for _ in range(min(counts[length], capacity // length)):
             wider = reach | (reach << length) & within
             if wider == reach:
                 break
             reach = wider
         steps.append((length, before))
-        if reach >> capacity & 1:
-            break
     total, chosen = reach.bit_length() - 1, {}
     for length, before in reversed(steps):
         n = 0
@@ -58,6 +62,8 @@ def fullest_choice(counts: dict[int, int], capacity: int) -> dict[int, int]:
             total, n = total - length, n + 1
         if n:
             chosen[length] = n
+    if total:
+        chosen[total] = 1
     return chosen
 
 
@@ -70,6 +76,8 @@ class Packer:
     def __init__(self, capacity: int, first_sequence: int):
         self.capacity, self.sequence = capacity, first_sequence
         self.pool: dict[int, list] = defaultdict(list)
+        self.counts: dict[int, int] = defaultdict(int)
+        self.lengths = 0  # those in the pool, as bits
         self.tokens = 0
         self.out: list[tuple] = []
 
@@ -83,13 +91,18 @@ class Packer:
                 self._keep((doc, at // 4, piece))
 
     def _keep(self, piece: tuple) -> None:
-        self.pool[len(piece[2]) // 4].append(piece)
-        self.tokens += len(piece[2]) // 4
+        length = len(piece[2]) // 4
+        self.pool[length].append(piece)
+        self.counts[length] += 1
+        self.lengths |= 1 << length
+        self.tokens += length
 
     def _take(self, length: int) -> tuple:
         piece = self.pool[length].pop()
+        self.counts[length] -= 1
         if not self.pool[length]:
             del self.pool[length]
+            self.lengths ^= 1 << length
         self.tokens -= length
         return piece
 
@@ -103,7 +116,7 @@ class Packer:
     def _fill(self, room: int) -> None:
         """One sequence of ``room`` tokens. Where no choice fills it, the next
         piece is cut; its rest goes back to the pool."""
-        chosen = fullest_choice({k: len(v) for k, v in self.pool.items()}, room)
+        chosen = fullest_choice(self.counts, room, self.lengths)
         pieces = [self._take(length) for length, n in chosen.items() for _ in range(n)]
         slack = room - sum(len(p[2]) // 4 for p in pieces)
         if slack:

@@ -71,6 +71,19 @@ def test_fullest_choice_against_all_choices():
         assert all(n <= counts[k] for k, n in chosen.items())
 
 
+def test_long_pieces_are_not_tried_one_by_one():
+    class Counts(dict):
+        asked = 0
+
+        def __getitem__(self, length):
+            self.asked += 1
+            return super().__getitem__(length)
+
+    counts = Counts({length: 1 for length in range(1, 1024)})
+    assert packing.fullest_choice(counts, 1024) == {511: 1, 513: 1}
+    assert counts.asked < 5
+
+
 def test_packed_pieces_are_all_ids_once_without_padding(docs, rows, encode):
     pieces = packing.pack_documents(docs, tokenizer_file(), end_id=0).collect()
     sequences, bytes_of = defaultdict(list), defaultdict(list)
