@@ -126,13 +126,15 @@ def _look(asking: pd.DataFrame, rows: pd.DataFrame) -> pd.DataFrame:
         return pd.DataFrame({"point": [], "distance": [], "personId": [], "season": []})
     found, n = [], _enough(rows)
     points, reach = asking["point"].to_numpy(), asking["reach"].to_numpy()
-    for part, squares in _squares(asking[FIGURES].to_numpy(), rows[FIGURES].to_numpy()):
+    asked, vectors = asking[FIGURES].to_numpy(), rows[FIGURES].to_numpy()
+    for part, squares in _squares(asked, vectors):
         limit = reach[part] ** 2
         many = np.flatnonzero(np.count_nonzero(squares <= limit[:, None], axis=1) > n)
         if len(many):
             limit[many] = np.partition(squares[many], n - 1, axis=1)[:, n - 1]
         at, row = np.nonzero(squares <= limit[:, None])
-        found.append(rows[["personId", "season"]].iloc[row].assign(point=points[part][at], distance=np.sqrt(squares[at, row])))
+        distance = np.sqrt(((vectors[row] - asked[part][at]) ** 2).sum(axis=1))
+        found.append(rows[["personId", "season"]].iloc[row].assign(point=points[part][at], distance=distance))
     return pd.concat(found)[["point", "distance", "personId", "season"]]
 
 
